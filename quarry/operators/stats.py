@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.session import shuffle_partitions
+from quarry.session import shared_dir, shuffle_partitions
 
 # Largest side we broadcast after counting it.
 BROADCAST_ROW_LIMIT = 2_000_000
@@ -55,22 +55,31 @@ def global_positions(df: DataFrame, order: Sequence, weight: str | None = None,
     """Give each row its 1-based span of positions in a total order.
 
     Without ``weight`` every row takes one position (``lo == hi``), which is a
-    gap-free row number.  With ``weight`` a row stands for that many rows (for
-    example a distinct value and its count) and spans ``[lo, hi]``.
-
-    Rows are range-partitioned on ``order`` into ``buckets`` ranges (sampled,
-    so a value holding many rows still spreads when ``order`` ends in a
-    tie-breaker), numbered inside each range by a window over that range only,
-    then shifted by the total of all earlier ranges.
+    gap-free row number when ``order`` has no ties.  With ``weight`` a row
+    stands for that many rows (for example a distinct value and its count)
+    and spans ``[lo, hi]``.
+
+    Rows are range-partitioned on ``order`` into ``buckets`` ranges and the
+    result is checkpointed, so the range bounds are fixed once (the range
+    sampler is not repeatable across evaluations) and the lineage is cut.
+    Rows are then numbered inside each range, and each range is shifted by
+    the total of all earlier ranges (one small row per range).
     """
     spark = df.sparkSession
+    shared_dir(spark)
     n = buckets or shuffle_partitions(spark)
     keys = [_c(c) for c in order]
     wt = F.lit(1).cast("bigint") if weight is None else F.col(weight).cast("bigint")
-    parted = df.repartitionByRange(n, *keys).withColumn("__bucket", F.spark_partition_id())
-    in_range = Window.partitionBy("__bucket").orderBy(*keys).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    local = parted.withColumn("__run", F.sum(wt).over(in_range))
+    parted = df.repartitionByRange(n, *keys).withColumn("__bucket", F.spark_partition_id()).checkpoint()
+    if weight is None:
+        # After a local sort, the low bits of monotonically_increasing_id are
+        # the row's index inside its partition, which is one range.
+        local = parted.sortWithinPartitions(*keys).withColumn(
+            "__run", (F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))) + 1)
+    else:
+        in_range = Window.partitionBy("__bucket").orderBy(*keys).rowsBetween(
+            Window.unboundedPreceding, Window.currentRow)
+        local = parted.withColumn("__run", F.sum(wt).over(in_range))
     totals = parted.groupBy("__bucket").agg(F.sum(wt).alias("__total"))
     before = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     # One row per range: bounded by the partition count, so it is broadcast.
