@@ -118,9 +118,21 @@ def conditional(cond: Column, if_true, if_false) -> Column:
     return F.when(cond, if_true).when(~cond, if_false)
 
 
+_INTEGRAL = {"int", "integer", "bigint", "long", "smallint", "short", "tinyint", "byte"}
+
+
 def lenient_cast(col, data_type: str | DataType) -> Column:
-    """Cast that yields null instead of failing on bad input."""
-    return _col(col).try_cast(data_type)
+    """Cast that yields null instead of failing on bad input.
+
+    Text bound for an integer type that is not an integer literal but reads
+    as a number (``34.0``, ``3.4e1``) is truncated towards zero, as the
+    classic loaders do.
+    """
+    c = _col(col)
+    name = data_type if isinstance(data_type, str) else data_type.simpleString()
+    if name.lower() in _INTEGRAL:
+        return F.coalesce(c.try_cast(data_type), c.try_cast("double").try_cast(data_type))
+    return c.try_cast(data_type)
 
 
 def reformat_date(col, in_format: str, out_format: str) -> Column:
