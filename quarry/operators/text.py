@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from quarry.functions import tokenize
 from quarry.functions.porter import stem
 from quarry.operators.stats import assign_row_ids, maybe_broadcast
+from quarry.session import ship_package
 
 # ASCII punctuation, ASCII whitespace and ASCII digits.
 CLEAN_PATTERN = r"[!-/:-@\[-`{-~ \t\n\x0B\f\r0-9]"
@@ -60,6 +61,7 @@ def stem_words(words: DataFrame, word: str = "word", out: str = "stem") -> DataF
     The stemmer runs once per distinct word; the (word, stem) table is
     joined back, broadcast when a bounded count shows it small.
     """
+    ship_package(words.sparkSession)
     vocab = words.select(word).distinct().withColumn(out, porter_stem(F.col(word)))
     return words.join(maybe_broadcast(vocab), word)
 
