@@ -11,6 +11,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from quarry.functions import tokenize
 from quarry.functions.porter import stem
@@ -24,7 +25,7 @@ PLACEHOLDER = "dummy string"
 TERM_PATTERN = r"[\p{L}\p{Nd}]+"
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def porter_stem(words: pd.Series) -> pd.Series:
     """Vectorised Porter stemmer (Arrow batches, one Python call per batch)."""
     return words.map(stem, na_action="ignore")

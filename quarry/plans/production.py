@@ -38,9 +38,10 @@ def production_integration(spark: SparkSession, base_dir: str, out_dir: str | No
     path = out_dir or output_dir(spark, "production_integration")
     write_parquet(report, path + "/table")
     out = spark.read.parquet(path + "/table")
-    write_delimited(out.orderBy(F.col("percent").desc_nulls_last(), "production_month", "manufacturing_unit_id",
-                                "product_id"), path + "/report")
-    return out
+    ordered = out.orderBy(F.col("percent").desc_nulls_last(), "production_month", "manufacturing_unit_id",
+                          "product_id")
+    write_delimited(ordered, path + "/report")
+    return ordered
 
 
 def _cost(spark: SparkSession, base_dir: str, kind: str, out_dir: str | None) -> DataFrame:

@@ -45,7 +45,7 @@ def text_tfidf(spark: SparkSession, base_dir: str, stem: bool = True, out_dir: s
     scored = text.tf_idf(_kept(spark, base_dir), use_stems=stem)
     path = out_dir or output_dir(spark, "text_tfidf")
     write_parquet(scored, path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(path).orderBy("word", F.col("tfidf").desc(), "doc_id")
 
 
 def text_vocabulary_cleanse(spark: SparkSession, base_dir: str) -> DataFrame:
