@@ -1,14 +1,13 @@
 """Data reduction: histograms, feature vectors, covariance, PCA, SVD, k-means.
 
-Everything that grows with the rows runs as Spark aggregates (moments and
-cross products in one pass); only d x d matrices, with d the number of
-features, reach the driver for the eigen-decomposition.
+Everything that grows with the rows runs as Spark aggregates (MLlib's
+vector summariser and correlation, combined in a tree); only d x d matrices,
+with d the number of features, reach the driver for the eigen-decomposition.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -64,42 +63,59 @@ def to_vectors(df: DataFrame, id_cols: Sequence[str], cols: Sequence[str], out:
     return df.select(*id_cols, F.array(*[F.col(c).cast("double") for c in cols]).alias(out))
 
 
-def _moments(df: DataFrame, cols: Sequence[str]) -> tuple[int, np.ndarray, np.ndarray]:
-    """Row count, means and population co-moment matrix in one aggregate."""
-    aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)]
-    pairs = list(combinations_with_replacement(range(len(cols)), 2))
-    aggs += [F.covar_pop(cols[i], cols[j]).alias(f"c{i}_{j}") for i, j in pairs]
-    row = df.agg(*aggs).first()
+def _moment_matrices(df: DataFrame, cols: Sequence[str]):
+    """Row count, means, sample variances and the Pearson correlation matrix.
+
+    Both are MLlib vector aggregations (one pass each, combined in a tree),
+    so the cost is one scan per pass and a d x d result, whatever the rows.
+    """
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.stat import Correlation, Summarizer
+
+    vec = VectorAssembler(inputCols=list(cols), outputCol="__v", handleInvalid="skip").transform(df).select("__v")
+    summary = vec.select(Summarizer.metrics("count", "mean", "variance").summary(F.col("__v")).alias("s")).first().s
+    n = int(summary["count"])
     d = len(cols)
-    n = row["n"]
-    means = np.array([row[f"m{i}"] if row[f"m{i}"] is not None else np.nan for i in range(d)], dtype=float)
-    cov = np.zeros((d, d))
-    for i, j in pairs:
-        val = row[f"c{i}_{j}"]
-        cov[i, j] = cov[j, i] = np.nan if val is None else val
+    if n == 0:
+        nan = np.full(d, np.nan)
+        return 0, nan, nan, np.full((d, d), np.nan)
+    means = np.array(summary["mean"].toArray(), dtype=float)
+    var = np.array(summary["variance"].toArray(), dtype=float) if n > 1 else np.full(d, np.nan)
+    corr = np.array(Correlation.corr(vec, "__v").first()[0].toArray(), dtype=float) if n > 1 else np.full((d, d), np.nan)
+    return n, means, var, corr
+
+
+def _covariance(var: np.ndarray, corr: np.ndarray) -> np.ndarray:
+    """Sample covariance from variances and correlations; a constant column
+    has zero covariance with everything."""
+    sd = np.sqrt(var)
+    cov = corr * np.outer(sd, sd)
+    const = var == 0
+    cov[const, :] = 0.0
+    cov[:, const] = 0.0
+    return cov
+
+
+def _moments(df: DataFrame, cols: Sequence[str]) -> tuple[int, np.ndarray, np.ndarray]:
+    """Row count, means and population co-moment matrix."""
+    n, means, var, corr = _moment_matrices(df, cols)
+    cov = _covariance(var, corr) * ((n - 1) / n if n else np.nan)
     return n, means, cov
 
 
 def covariance_correlation(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Sample covariance and Pearson correlation of every ordered pair of
     columns, diagonal included: ``(a, b, cov, corr)``.  Correlation is null
-    when either variance is zero."""
-    pairs = list(combinations_with_replacement(range(len(cols)), 2))
-    aggs = []
-    for i, j in pairs:
-        a, b = cols[i], cols[j]
-        corr = F.when((F.var_samp(a) > 0) & (F.var_samp(b) > 0), F.corr(a, b))
-        aggs += [F.covar_samp(a, b).alias(f"cov{i}_{j}"), corr.alias(f"corr{i}_{j}")]
-    wide = df.agg(*aggs)
-    entries = []
-    for i, j in pairs:
-        entries.append(F.struct(F.lit(cols[i]).alias("a"), F.lit(cols[j]).alias("b"),
-                                F.col(f"cov{i}_{j}").alias("cov"), F.col(f"corr{i}_{j}").alias("corr")))
-        if i != j:
-            entries.append(F.struct(F.lit(cols[j]).alias("a"), F.lit(cols[i]).alias("b"),
-                                    F.col(f"cov{i}_{j}").alias("cov"), F.col(f"corr{i}_{j}").alias("corr")))
-    return wide.select(F.inline(F.array(*entries)))
+    when either variance is zero.  The d x d result is built on the driver."""
+    n, _, var, corr = _moment_matrices(df, cols)
+    cov = _covariance(var, corr)
+    rows = []
+    for i, a in enumerate(cols):
+        for j, b in enumerate(cols):
+            c = None if n < 2 else float(cov[i, j])
+            r = None if n < 2 or var[i] == 0 or var[j] == 0 else float(1.0 if i == j else corr[i, j])
+            rows.append((a, b, c, r))
+    return df.sparkSession.createDataFrame(rows, "a string, b string, cov double, corr double")
 
 
 def _orient(vectors: np.ndarray) -> np.ndarray:
@@ -117,8 +133,8 @@ def pca(df: DataFrame, cols: Sequence[str], scale: bool = True) -> DataFrame:
     cumulative_share, loadings)`` in descending eigenvalue.
 
     Scaled: eigen-decomposition of the correlation matrix; unscaled: of the
-    covariance matrix with divisor N.  Moments come from one Spark
-    aggregate; only the d x d matrix is decomposed on the driver.
+    covariance matrix with divisor N.  Moments come from MLlib vector
+    aggregates; only the d x d matrix is decomposed on the driver.
     """
     n, _, cov = _moments(df, cols)
     if scale:
