@@ -97,24 +97,33 @@ STORE_JSON_SQL = """
 SELECT claim_id, policy_master_id, customer_id, age, claim_date, claim_amount, city FROM claims
 """
 
-STORE_WIDE_COLUMN_SQL = """
-WITH c AS (
-  SELECT CAST(transaction_id AS VARCHAR) AS row_key, 'transaction_details' AS family, 'transaction_date' AS qualifier, transaction_date AS value FROM retail_txns
-  UNION ALL SELECT CAST(transaction_id AS VARCHAR), 'customer_details', 'cust_id', cust_id FROM retail_txns
-  UNION ALL SELECT CAST(transaction_id AS VARCHAR), 'customer_details', 'age', age FROM retail_txns
-  UNION ALL SELECT CAST(transaction_id AS VARCHAR), 'customer_details', 'area', area FROM retail_txns
-  UNION ALL SELECT CAST(transaction_id AS VARCHAR), 'product_details', 'prod_subclass', CAST(prod_subclass AS VARCHAR) FROM retail_txns
-  UNION ALL SELECT CAST(transaction_id AS VARCHAR), 'product_details', 'prod_id', CAST(prod_id AS VARCHAR) FROM retail_txns
-  UNION ALL SELECT CAST(transaction_id AS VARCHAR), 'product_details', 'amt', CAST(amt AS VARCHAR) FROM retail_txns
-  UNION ALL SELECT CAST(transaction_id AS VARCHAR), 'product_details', 'asset', CAST(asset AS VARCHAR) FROM retail_txns
-  UNION ALL SELECT CAST(transaction_id AS VARCHAR), 'product_details', 'sales_price', CAST(sales_price AS VARCHAR) FROM retail_txns)
-SELECT row_key, family, qualifier, max(value) AS value FROM c WHERE value IS NOT NULL GROUP BY ALL
+_CELLS_SQL = """
+WITH t AS (SELECT *, row_number() OVER () AS rn FROM retail_txns),
+c AS (
+  SELECT CAST(transaction_id AS VARCHAR) AS row_key, 'transaction_details' AS family, 'transaction_date' AS qualifier, CAST(transaction_date AS VARCHAR) AS value, rn FROM t
+  UNION ALL SELECT CAST(transaction_id AS VARCHAR) AS row_key, 'customer_details' AS family, 'cust_id' AS qualifier, CAST(cust_id AS VARCHAR) AS value, rn FROM t
+  UNION ALL SELECT CAST(transaction_id AS VARCHAR) AS row_key, 'customer_details' AS family, 'age' AS qualifier, CAST(age AS VARCHAR) AS value, rn FROM t
+  UNION ALL SELECT CAST(transaction_id AS VARCHAR) AS row_key, 'customer_details' AS family, 'area' AS qualifier, CAST(area AS VARCHAR) AS value, rn FROM t
+  UNION ALL SELECT CAST(transaction_id AS VARCHAR) AS row_key, 'product_details' AS family, 'prod_subclass' AS qualifier, CAST(prod_subclass AS VARCHAR) AS value, rn FROM t
+  UNION ALL SELECT CAST(transaction_id AS VARCHAR) AS row_key, 'product_details' AS family, 'prod_id' AS qualifier, CAST(prod_id AS VARCHAR) AS value, rn FROM t
+  UNION ALL SELECT CAST(transaction_id AS VARCHAR) AS row_key, 'product_details' AS family, 'amt' AS qualifier, CAST(amt AS VARCHAR) AS value, rn FROM t
+  UNION ALL SELECT CAST(transaction_id AS VARCHAR) AS row_key, 'product_details' AS family, 'asset' AS qualifier, CAST(asset AS VARCHAR) AS value, rn FROM t
+  UNION ALL SELECT CAST(transaction_id AS VARCHAR) AS row_key, 'product_details' AS family, 'sales_price' AS qualifier, CAST(sales_price AS VARCHAR) AS value, rn FROM t)
+SELECT row_key, family, qualifier, arg_max(value, rn) AS value FROM c WHERE value IS NOT NULL GROUP BY ALL
 """
 
-LOAD_WIDE_COLUMN_SQL = """
-SELECT CAST(transaction_id AS VARCHAR) AS row_key, max(transaction_date) AS transaction_date, max(cust_id) AS cust_id,
-       TRY_CAST(max(age) AS INTEGER) AS age, max(amt) AS amt, max(sales_price) AS sales_price
-FROM retail_txns GROUP BY transaction_id
+STORE_WIDE_COLUMN_SQL = _CELLS_SQL
+
+LOAD_WIDE_COLUMN_SQL = f"""
+WITH cells AS ({_CELLS_SQL})
+SELECT row_key,
+       max(value) FILTER (WHERE qualifier = 'transaction_date') AS transaction_date,
+       max(value) FILTER (WHERE qualifier = 'cust_id') AS cust_id,
+       CAST(coalesce(TRY_CAST(max(value) FILTER (WHERE qualifier = 'age') AS INTEGER),
+                     TRY_CAST(TRY_CAST(max(value) FILTER (WHERE qualifier = 'age') AS DOUBLE) AS INTEGER)) AS INTEGER) AS age,
+       TRY_CAST(max(value) FILTER (WHERE qualifier = 'amt') AS INTEGER) AS amt,
+       TRY_CAST(max(value) FILTER (WHERE qualifier = 'sales_price') AS INTEGER) AS sales_price
+FROM cells GROUP BY row_key
 """
 
 STORE_LOAD_DOCUMENTS_SQL = "SELECT transaction_id, cust_id, amt, sales_price, transaction_date FROM retail_txns"
