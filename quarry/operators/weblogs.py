@@ -19,26 +19,38 @@ def daily_uniques(df: DataFrame, visitor: str, day: str, out: str = "visitors")
             .groupBy(day).agg(F.count_distinct(visitor).alias(out)))
 
 
-def compare_daily_uniques(a: DataFrame, b: DataFrame, visitor: str, day: str,
-                          threshold: int = 2600, limit: int | None = 5,
+def compare_daily_uniques(df: DataFrame, visitor: str, day: str, period_a: tuple[str, str],
+                          period_b: tuple[str, str], threshold: int = 2600, limit: int | None = 5,
                           label_format: str = "dd-MMM") -> DataFrame:
     """Distinct visitors per day in two periods, paired by day of month.
 
-    Keeps pairs where both counts are strictly above ``threshold``, sorted by
-    the day of period A and cut to ``limit`` rows (a top-k report).  Days are
-    labelled with ``label_format`` (``04-Jul``).  Output:
-    ``(date_a, count_a, date_b, count_b)``.
+    ``period_a`` and ``period_b`` are inclusive ``(first, last)`` ISO dates.
+    One pass counts distinct visitors per day of both periods; the two
+    periods' days are then lined up by day of month with a grouping of the
+    small per-day table, not a join.  Pairs where both counts are strictly
+    above ``threshold`` are kept, sorted by the day of period A and cut to
+    ``limit`` rows (a top-k report).  Days are labelled with ``label_format``
+    (``04-Jul``).  Output: ``(date_a, count_a, date_b, count_b)``.
     """
-    ua = daily_uniques(a, visitor, day, "count_a").withColumnRenamed(day, "day_a")
-    ub = daily_uniques(b, visitor, day, "count_b").withColumnRenamed(day, "day_b")
-    ua = ua.filter(F.col("count_a") > threshold)
-    ub = ub.filter(F.col("count_b") > threshold)
-    paired = ua.join(ub, F.dayofmonth("day_a") == F.dayofmonth("day_b"))
-    out = paired.orderBy("day_a", "day_b").select(
-        F.date_format("day_a", label_format).alias("date_a"),
-        F.col("count_a").cast("bigint").alias("count_a"),
-        F.date_format("day_b", label_format).alias("date_b"),
-        F.col("count_b").cast("bigint").alias("count_b"),
+    d = F.col(day)
+
+    def within(p):
+        return (d >= F.lit(p[0]).cast("date")) & (d <= F.lit(p[1]).cast("date"))
+
+    tagged = df.filter(within(period_a) | within(period_b)).withColumn(
+        "__period", F.when(within(period_a), F.lit("a")).otherwise(F.lit("b")))
+    per_day = (tagged.select("__period", day, visitor).where(F.col(visitor).isNotNull())
+               .groupBy("__period", day).agg(F.count_distinct(visitor).alias("__n")))
+    per_day = per_day.filter(F.col("__n") > threshold)
+    paired = per_day.groupBy(F.dayofmonth(day).alias("__dom")).agg(
+        F.collect_list(F.when(F.col("__period") == "a", F.struct(d.alias("day"), F.col("__n").alias("n")))).alias("a"),
+        F.collect_list(F.when(F.col("__period") == "b", F.struct(d.alias("day"), F.col("__n").alias("n")))).alias("b"))
+    rows = paired.select(F.explode("a").alias("a"), "b").select("a", F.explode("b").alias("b"))
+    out = rows.orderBy(F.col("a.day"), F.col("b.day")).select(
+        F.date_format("a.day", label_format).alias("date_a"),
+        F.col("a.n").cast("bigint").alias("count_a"),
+        F.date_format("b.day", label_format).alias("date_b"),
+        F.col("b.n").cast("bigint").alias("count_b"),
     )
     return out.limit(limit) if limit is not None else out
 

@@ -60,9 +60,8 @@ def daily_unique_visitors(spark: SparkSession, base_dir: str, threshold: int = 2
     """
     parsed = logs.parse_common_log(_lines(spark, base_dir, "access_log"), whole_line=True)
     visits = parsed.select(F.col("addr").alias("host"), logs.utc_day("time").alias("day"))
-    july = visits.filter((F.col("day") >= F.lit("2023-07-01").cast("date")) & (F.col("day") <= F.lit("2023-07-31").cast("date")))
-    august = visits.filter((F.col("day") >= F.lit("2023-08-01").cast("date")) & (F.col("day") <= F.lit("2023-08-31").cast("date")))
-    result = ops.compare_daily_uniques(july, august, "host", "day", threshold, limit)
+    result = ops.compare_daily_uniques(visits, "host", "day", ("2023-07-01", "2023-07-31"),
+                                       ("2023-08-01", "2023-08-31"), threshold, limit)
     path = out_dir or output_dir(spark, "daily_unique_visitors")
     write_delimited(result.coalesce(1), path, "\t")
     return (spark.read.schema(result.schema).option("sep", "\t").csv(path)

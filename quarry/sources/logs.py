@@ -27,6 +27,8 @@ SERVICE_LOG_PATTERN = (
     r"([0-9]{2}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}:[0-9]{3} [A-Za-z]+)"
 )
 LOG_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
+# English month abbreviations in calendar order, as they appear in log times.
+MONTH_ABBREVIATIONS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
 
 COMMON_COLUMNS = ["addr", "logname", "user", "time", "method", "uri", "proto", "status", "bytes"]
 
@@ -51,19 +53,35 @@ def _group(line: Column, pattern: str, idx: int) -> Column:
     return F.regexp_extract(line, pattern, idx)
 
 
-def _common_fields(line: Column, pattern: str) -> list[Column]:
-    request = _group(line, pattern, 5)
-    parts = F.split(request, " ")
-    bytes_text = _group(line, pattern, 7)
+# Separator for the one-pass field split: a space followed by a double
+# quote.  No captured field can hold it (host, ident, user, time, status and
+# bytes have no spaces; request, referer and agent have no quotes).
+_SEP = ' "'
+
+
+def _capture_all(line: Column, pattern: str, groups: int) -> Column:
+    """All capture groups of a line already known to match ``pattern``
+    (anchored at the start), as an array, with one regex evaluation: the
+    match is rewritten to its groups joined by the separator and split."""
+    joined = F.regexp_replace(line, f"(?s){pattern}.*", _SEP.join(f"${i}" for i in range(1, groups + 1)))
+    return F.split(joined, _SEP)
+
+
+def _common_fields(parts: Column, offset: int = 0) -> list[Column]:
+    def g(i: int) -> Column:
+        return parts.getItem(offset + i - 1)
+
+    request = F.split(g(5), " ")
+    bytes_text = g(7)
     return [
-        _group(line, pattern, 1).alias("addr"),
-        _group(line, pattern, 2).alias("logname"),
-        _group(line, pattern, 3).alias("user"),
-        F.try_to_timestamp(_group(line, pattern, 4), F.lit(LOG_TIME_FORMAT)).alias("time"),
-        F.try_element_at(parts, F.lit(1)).alias("method"),
-        F.try_element_at(parts, F.lit(2)).alias("uri"),
-        F.try_element_at(parts, F.lit(3)).alias("proto"),
-        _group(line, pattern, 6).try_cast("int").alias("status"),
+        g(1).alias("addr"),
+        g(2).alias("logname"),
+        g(3).alias("user"),
+        parse_log_time(g(4)).alias("time"),
+        F.try_element_at(request, F.lit(1)).alias("method"),
+        F.try_element_at(request, F.lit(2)).alias("uri"),
+        F.try_element_at(request, F.lit(3)).alias("proto"),
+        g(6).try_cast("int").alias("status"),
         F.when(bytes_text != "-", bytes_text.try_cast("bigint")).alias("bytes"),
     ]
 
@@ -78,16 +96,21 @@ def parse_common_log(df: DataFrame, line: str = "line", keep: tuple[str, ...] =
     ``time`` is the bracketed time as an instant; ``method``, ``uri`` and
     ``proto`` come from splitting the request on single spaces (missing parts
     are null); ``bytes`` is null for ``-``.  Columns named in ``keep`` are
-    carried through in front.
+    carried through in front.  Each line is matched once to filter and once
+    to capture all fields.
     """
     c = F.col(line)
-    anchored = "^" + COMMON_LOG_PATTERN
     if whole_line:
-        cond = full_match(c, COMMON_LOG_PATTERN) | full_match(c, COMBINED_LOG_PATTERN)
+        # Common, optionally followed by the Combined tail, to the end.
+        pattern = "^" + COMMON_LOG_PATTERN + r'(?: "[^"]*" "[^"]*")?$'
+        cond = c.rlike(r"\A" + COMMON_LOG_PATTERN + r'(?: "[^"]*" "[^"]*")?\z')
     else:
-        cond = c.rlike(anchored)
+        pattern = "^" + COMMON_LOG_PATTERN
+        cond = c.rlike(pattern)
     kept = [F.col(k) for k in keep if k in df.columns]
-    return df.filter(cond).select(*kept, *_common_fields(c, anchored))
+    parts = _capture_all(c, pattern, 7)
+    return df.filter(cond).select(*kept, parts.alias("__parts")).select(
+        *kept, *_common_fields(F.col("__parts")))
 
 
 def parse_combined_log(df: DataFrame, line: str = "line", keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
@@ -96,11 +119,12 @@ def parse_combined_log(df: DataFrame, line: str = "line", keep: tuple[str, ...]
     c = F.col(line)
     anchored = r"\A" + COMBINED_LOG_PATTERN + r"\z"
     kept = [F.col(k) for k in keep if k in df.columns]
-    return df.filter(c.rlike(anchored)).select(
+    parts = _capture_all(c, anchored, 9)
+    return df.filter(c.rlike(anchored)).select(*kept, parts.alias("__parts")).select(
         *kept,
-        *_common_fields(c, anchored),
-        _group(c, anchored, 8).alias("referer"),
-        _group(c, anchored, 9).alias("useragent"),
+        *_common_fields(F.col("__parts")),
+        F.col("__parts").getItem(7).alias("referer"),
+        F.col("__parts").getItem(8).alias("useragent"),
     )
 
 
@@ -123,6 +147,30 @@ def parse_service_log(df: DataFrame, line: str = "line", keep: tuple[str, ...] =
     return parse_regex(df, SERVICE_LOG_PATTERN, ["type", "service_name", "req_id", "datetime"], line, keep)
 
 
+def parse_log_time(text: Column) -> Column:
+    """The instant of a ``dd/MMM/yyyy:HH:mm:ss Z`` log time, or null when the
+    text is not a valid time.
+
+    The text has fixed width, so its fields are cut out by position and the
+    instant is computed from the validated local time minus the offset; this
+    gives the same result as ``try_to_timestamp`` with :data:`LOG_TIME_FORMAT`
+    (months in any case) at a fraction of the cost per line.
+    """
+    def num(pos: int, length: int) -> Column:
+        return F.substring(text, pos, length).try_cast("int")
+
+    months = F.create_map(*[x for i, m in enumerate(MONTH_ABBREVIATIONS, 1) for x in (F.lit(m), F.lit(i))])
+    day, month, year = num(1, 2), F.element_at(months, F.lower(F.substring(text, 4, 3))), num(8, 4)
+    hour, minute, second = num(13, 2), num(16, 2), num(19, 2)
+    off_h, off_m = num(23, 2), num(25, 2)
+    sign = F.when(F.substring(text, 22, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    local = F.try_make_timestamp_ntz(year, month, day, hour, minute, second)
+    offset = sign * (off_h * 3600 + off_m * 60)
+    epoch = (F.unix_date(F.to_date(local)).cast("bigint") * 86400 + hour * 3600 + minute * 60 + second - offset)
+    valid = (F.length(text) == 26) & local.isNotNull() & (second < 60) & (off_m < 60) & (off_h * 60 + off_m <= 18 * 60)
+    return F.when(valid, F.timestamp_seconds(epoch))
+
+
 def utc_day(ts) -> Column:
     """Calendar date of an instant in UTC, whatever the session time zone."""
     col = F.col(ts) if isinstance(ts, str) else ts

@@ -70,3 +70,12 @@ def test_job_matches_sql(spark, case, scale):
     base = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     job, sql = case
     assert_same(job(spark, base), base, sql)
+
+
+@pytest.mark.parametrize("threshold", [100, 250])
+def test_daily_visitor_pairs_with_lower_threshold(spark, threshold):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    sql = weblogs.DAILY_UNIQUE_VISITORS_SQL.replace("2600", str(threshold))
+    df = weblogs.daily_unique_visitors(spark, base, threshold=threshold)
+    assert df.count() > 0
+    assert_same(df, base, sql, ordered=True)
