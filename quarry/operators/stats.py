@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from quarry.session import shared_dir, shuffle_partitions
 
 # Largest side we broadcast after counting it.
-BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_ROW_LIMIT = 500_000
 
 
 def _c(c) -> Column:

@@ -15,8 +15,8 @@ from pyspark.sql.types import StringType
 
 from quarry.functions import tokenize
 from quarry.functions.porter import stem
-from quarry.operators.stats import assign_row_ids, maybe_broadcast
-from quarry.session import ship_package
+from quarry.operators.stats import assign_row_ids, attach_scalars, maybe_broadcast
+from quarry.session import shared_dir, ship_package
 
 # ASCII punctuation, ASCII whitespace and ASCII digits.
 CLEAN_PATTERN = r"[!-/:-@\[-`{-~ \t\n\x0B\f\r0-9]"
@@ -63,7 +63,10 @@ def stem_words(words: DataFrame, word: str = "word", out: str = "stem") -> DataF
     joined back, broadcast when a bounded count shows it small.
     """
     ship_package(words.sparkSession)
-    vocab = words.select(word).distinct().withColumn(out, porter_stem(F.col(word)))
+    shared_dir(words.sparkSession)
+    # Materialised once, so the stemmer runs once per word and the size
+    # check reads the stored table.
+    vocab = words.select(word).distinct().withColumn(out, porter_stem(F.col(word))).checkpoint()
     return words.join(maybe_broadcast(vocab), word)
 
 
@@ -90,11 +93,11 @@ def tf_idf(kept: DataFrame, use_stems: bool = True, doc_id: str = "doc_id") -> D
     else:
         counts = kept.groupBy(doc_id, F.col("word").alias("term")).agg(F.count(F.lit(1)).alias("count"))
     doc_len = counts.groupBy(doc_id).agg(F.sum("count").alias("doc_tokens"))
-    n_docs = doc_len.count()
+    n_docs = doc_len.agg(F.count(F.lit(1)).cast("double").alias("__docs"))
     df_ = counts.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    scored = (counts.join(doc_len, doc_id).join(df_, "term")
-              .select(F.col("term").alias("word"), doc_id,
-                      ((F.col("count") / F.col("doc_tokens")) * F.log(F.lit(float(n_docs)) / F.col("df"))).alias("tfidf")))
+    joined = attach_scalars(counts.join(doc_len, doc_id).join(df_, "term"), n_docs)
+    scored = joined.select(F.col("term").alias("word"), doc_id,
+                           ((F.col("count") / F.col("doc_tokens")) * F.log(F.col("__docs") / F.col("df"))).alias("tfidf"))
     return scored.orderBy("word", F.col("tfidf").desc(), doc_id)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions import (full_match, is_boolean_text, is_double_text, is_int_text, is_long_text,
                               is_text_with_letter)
-from quarry.operators.stats import assign_row_ids, exact_quantiles, maybe_broadcast
+from quarry.operators.stats import exact_quantiles, global_positions, maybe_broadcast
 
 REASON = "reason"
 
@@ -127,23 +127,37 @@ def smooth_by_bin_boundaries(df: DataFrame, col: str, bins: int = 10) -> DataFra
     """Replace each value by the nearer boundary (min or max) of its bin.
 
     Rows with a value are ranked 1..N by value and put in bin
-    ``(rank - 1) * bins div N``; ties go to the bin minimum.  Nulls stay null.
-    Ranks come from :func:`assign_row_ids`, so no task sees more than one
-    range of the data; the per-bin bounds are at most ``bins`` rows.
+    ``(rank - 1) * bins div N``; each value becomes the nearer of its bin's
+    minimum and maximum, the minimum on a tie.  Nulls stay null.
+
+    Only distinct values are ranked: a value holding ranks ``lo..hi`` lies
+    in bins ``b(lo)..b(hi)``.  If that spans several bins, the value is a
+    boundary of each of them and stays as it is; otherwise it takes the
+    nearer bound of its one bin.  So the work is on (value, count) pairs, the
+    bin bounds are at most ``bins`` rows, and rows are only joined back to a
+    value-to-smoothed table.
     """
-    present = df.filter(F.col(col).isNotNull())
-    n = present.count()
-    if n == 0:
+    counts = (df.select(F.col(col).alias("__v")).where(F.col("__v").isNotNull())
+              .groupBy("__v").agg(F.count(F.lit(1)).alias("__c")))
+    n = counts.agg(F.sum("__c")).first()[0]
+    if not n:
         return df
-    ranked = assign_row_ids(present, [col], out="__rank")
-    ranked = ranked.withColumn("__bin", F.floor((F.col("__rank") - 1) * bins / F.lit(n)).cast("int"))
-    bounds = ranked.groupBy("__bin").agg(F.min(col).alias("__lo"), F.max(col).alias("__hi"))
-    v = F.col(col)
-    smoothed = (ranked.join(F.broadcast(bounds), "__bin")
-                .withColumn(col, F.when(v - F.col("__lo") <= F.col("__hi") - v, F.col("__lo"))
-                            .otherwise(F.col("__hi")).cast(dict(df.dtypes)[col]))
-                .drop("__rank", "__bin", "__lo", "__hi"))
-    return smoothed.unionByName(df.filter(F.col(col).isNull()))
+    ranked = global_positions(counts, ["__v"], weight="__c", lo="__lo", hi="__hi")
+
+    def bin_of(rank):
+        return F.floor((rank - 1) * bins / F.lit(n)).cast("int")
+
+    ranked = ranked.select("__v", bin_of(F.col("__lo")).alias("__b0"), bin_of(F.col("__hi")).alias("__b1"))
+    bounds = (ranked.select("__v", F.explode(F.sequence("__b0", "__b1")).alias("__bin"))
+              .groupBy("__bin").agg(F.min("__v").alias("__min"), F.max("__v").alias("__max")))
+    single = ranked.where(F.col("__b0") == F.col("__b1")).join(F.broadcast(bounds), F.col("__b0") == F.col("__bin"))
+    v = F.col("__v")
+    nearer = F.when(v - F.col("__min") <= F.col("__max") - v, F.col("__min")).otherwise(F.col("__max"))
+    mapping = single.select("__v", nearer.alias("__s")).unionByName(
+        ranked.where(F.col("__b0") != F.col("__b1")).select("__v", F.col("__v").alias("__s")))
+    dtype = dict(df.dtypes)[col]
+    out = df.join(maybe_broadcast(mapping), F.col(col) == F.col("__v"), "left")
+    return out.withColumn(col, F.col("__s").cast(dtype)).drop("__v", "__s")
 
 
 def outlier_fences(df: DataFrame, col: str, k: float = 1.5) -> tuple[float, float] | None:
