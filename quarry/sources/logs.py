@@ -67,6 +67,23 @@ def _capture_all(line: Column, pattern: str, groups: int) -> Column:
     return F.split(joined, _SEP)
 
 
+def _captured(df: DataFrame, kept: list[Column], parts: Column) -> DataFrame:
+    """Attach the captured fields as ``__parts`` behind a generator.
+
+    Filters on columns derived from the fields (a day, a status) would
+    otherwise be pushed below this projection with the regex inlined once
+    per reference; they cannot be pushed through a generator, so the line is
+    still matched once.
+    """
+    return df.select(*kept, F.explode(F.array(parts)).alias("__parts"))
+
+
+def _materialised(df: DataFrame, kept: list[Column], fields: list[Column]) -> DataFrame:
+    """The typed fields, also produced by a generator so that later filters
+    on them (a time range, say) reuse the parsed values."""
+    return df.select(*kept, F.inline(F.array(F.struct(*fields))))
+
+
 def _common_fields(parts: Column, offset: int = 0) -> list[Column]:
     def g(i: int) -> Column:
         return parts.getItem(offset + i - 1)
@@ -108,9 +125,8 @@ def parse_common_log(df: DataFrame, line: str = "line", keep: tuple[str, ...] =
         pattern = "^" + COMMON_LOG_PATTERN
         cond = c.rlike(pattern)
     kept = [F.col(k) for k in keep if k in df.columns]
-    parts = _capture_all(c, pattern, 7)
-    return df.filter(cond).select(*kept, parts.alias("__parts")).select(
-        *kept, *_common_fields(F.col("__parts")))
+    staged = _captured(df.filter(cond), kept, _capture_all(c, pattern, 7))
+    return _materialised(staged, kept, _common_fields(F.col("__parts")))
 
 
 def parse_combined_log(df: DataFrame, line: str = "line", keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
@@ -119,13 +135,12 @@ def parse_combined_log(df: DataFrame, line: str = "line", keep: tuple[str, ...]
     c = F.col(line)
     anchored = r"\A" + COMBINED_LOG_PATTERN + r"\z"
     kept = [F.col(k) for k in keep if k in df.columns]
-    parts = _capture_all(c, anchored, 9)
-    return df.filter(c.rlike(anchored)).select(*kept, parts.alias("__parts")).select(
-        *kept,
+    staged = _captured(df.filter(c.rlike(anchored)), kept, _capture_all(c, anchored, 9))
+    return _materialised(staged, kept, [
         *_common_fields(F.col("__parts")),
         F.col("__parts").getItem(7).alias("referer"),
         F.col("__parts").getItem(8).alias("useragent"),
-    )
+    ])
 
 
 def parse_regex(df: DataFrame, pattern: str, columns: list[str], line: str = "line",
