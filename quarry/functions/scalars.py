@@ -125,8 +125,7 @@ def lenient_cast(col, data_type: str | DataType) -> Column:
     """Cast that yields null instead of failing on bad input.
 
     Text bound for an integer type that is not an integer literal but reads
-    as a number (``34.0``, ``3.4e1``) is truncated towards zero, as the
-    classic loaders do.
+    as a number (``34.0``, ``3.4e1``) is truncated towards zero.
     """
     c = _col(col)
     name = data_type if isinstance(data_type, str) else data_type.simpleString()

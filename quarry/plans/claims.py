@@ -178,7 +178,7 @@ _TRIM = "||".join(f"chr({i})" for i in range(1, 33))
 _IS_DOUBLE = f"regexp_full_match(trim(claim_amount, {_TRIM}), '{_DOUBLE_RE}')"
 _AMOUNT = f"CASE WHEN {_IS_DOUBLE} THEN TRY_CAST(trim(claim_amount, {_TRIM}) AS DOUBLE) END"
 
-# Reference SQL (DuckDB).
+# Results stated in SQL (DuckDB dialect), for tests.
 CLAIMS_REGEX_VALIDATION_SQL = f"""
 SELECT {_CLAIM_COLS},
   CASE WHEN NOT coalesce(regexp_full_match(policy_master_id, '[A-z][0-9]{{3}}'), false)

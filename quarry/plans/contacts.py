@@ -68,7 +68,7 @@ for _short, _full in TITLE_ABBREVIATIONS:
     _EXPAND = f"replace({_EXPAND}, '{_short}', '{_full}')"
 _TRIM = "||".join(f"chr({i})" for i in range(1, 33))
 
-# Reference SQL (DuckDB).
+# Results stated in SQL (DuckDB dialect), for tests.
 EXPAND_TITLE_ABBREVIATIONS_SQL = f"SELECT contact_id, name, trim({_EXPAND}, {_TRIM}) AS job_title FROM contacts"
 
 SIMILAR_TITLE_PAIRS_SQL = f"""

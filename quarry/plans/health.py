@@ -19,7 +19,7 @@ def topic_related_links(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("r.value").alias("related_title"), F.col("r.url").alias("related_url"))
 
 
-# Reference SQL (DuckDB).
+# Results stated in SQL (DuckDB dialect), for tests.
 TOPIC_RELATED_LINKS_SQL = """
 SELECT topic_id, CAST(generate_subscripts(related_topic, 1) AS INTEGER) AS position,
        unnest(related_topic).id AS related_id, unnest(related_topic).value AS related_title,

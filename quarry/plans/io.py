@@ -85,7 +85,7 @@ def store_transactions_xml(spark: SparkSession, base_dir: str, root_tag: str = "
             .schema(schema).load(path))
 
 
-# Reference SQL (DuckDB).
+# Results stated in SQL (DuckDB dialect), for tests.
 STORE_DELIMITED_SQL = """
 SELECT transaction_id, NULLIF(transaction_date, '') AS transaction_date, NULLIF(cust_id, '') AS cust_id,
        NULLIF(age, '') AS age, NULLIF(area, '') AS area, prod_subclass, prod_id, amt, asset, sales_price,

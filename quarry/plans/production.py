@@ -136,7 +136,7 @@ WITH e AS (
   JOIN mfg_units u ON p.manufacturing_unit_id = u.manufacturing_unit_id)
 """
 
-# Reference SQL (DuckDB).
+# Results stated in SQL (DuckDB dialect), for tests.
 CONVERT_UNIT_COSTS_SQL = """
 SELECT up.manufacturing_unit_id, up.product_id, u.currency,
        CASE WHEN u.currency = 'INR' THEN CAST(up.manufacturing_cost AS DOUBLE) / 60

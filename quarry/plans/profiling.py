@@ -124,7 +124,7 @@ def type_case_sql(col: str) -> str:
       ELSE 'chararray' END"""
 
 
-# Reference SQL (DuckDB).
+# Results stated in SQL (DuckDB dialect), for tests.
 INFER_DATATYPES_SQL = f"""
 WITH t AS (SELECT {type_case_sql('age')} AS type FROM retail_txns),
 c AS (SELECT type, count(*) AS count FROM t GROUP BY type)

@@ -115,7 +115,7 @@ SELECT transaction_id,
        CAST(prod_bin_age AS DOUBLE) AS prod_bin_age, CAST(cust_height AS DOUBLE) AS cust_height
 FROM retail_txns"""
 
-# Reference SQL (DuckDB).
+# Results stated in SQL (DuckDB dialect), for tests.
 FEATURE_VECTORS_SQL = f"""
 WITH f AS ({_FEATURES_SQL})
 SELECT transaction_id, [age, amt, asset, sales_price, service_rating, product_rating, curr_stock, payment_mode,

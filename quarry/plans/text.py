@@ -149,7 +149,7 @@ k AS (SELECT doc_id, CAST(position AS INTEGER) AS position, lower(token) AS word
       WHERE lower(token) NOT IN (SELECT stop FROM s WHERE stop <> ''))
 """
 
-# Reference SQL (DuckDB).
+# Results stated in SQL (DuckDB dialect), for tests.
 REMOVE_STOPWORDS_SQL = _TOKENS + "SELECT doc_id, position, word FROM k"
 
 TEXT_TFIDF_UNSTEMMED_SQL = _TOKENS + """

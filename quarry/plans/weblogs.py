@@ -92,7 +92,7 @@ def _fields_sql(p: str) -> str:
   TRY_CAST(NULLIF(regexp_extract(line, '{p}', 7), '-') AS BIGINT) AS bytes"""
 
 
-# Reference SQL (DuckDB) for the parsers.
+# The parsers' results stated in SQL (DuckDB dialect), for tests.
 PARSE_COMMON_LOG_SQL = f"""
 SELECT line_id, {_fields_sql(_COMMON)}
 FROM access_log WHERE regexp_matches(line, '{_COMMON}')

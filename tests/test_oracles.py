@@ -1,4 +1,4 @@
-"""Jobs compared with reference SQL run by DuckDB over the same tables, on the
+"""Jobs compared with their results stated in SQL, run by DuckDB over the same tables, on the
 regular tables and on the small copy with nulls, repeated rows and keys."""
 
 import os
