@@ -86,9 +86,10 @@ def confusion_matrix(df: DataFrame, label: str = "label", prediction: str = "pre
     accuracy is the share of all rows predicted right."""
     counts = df.groupBy(F.col(label).alias("label"), F.col(prediction).alias("prediction")).agg(
         F.count(F.lit(1)).alias("count"))
-    totals = counts.agg(F.sum("count").alias("__all"),
-                        F.sum(F.when(F.col("label") == F.col("prediction"), F.col("count")).otherwise(0)).alias("__hit"))
-    from quarry.operators.stats import attach_scalars
+    from quarry.operators.stats import scalars
 
-    return attach_scalars(counts, totals).select(
-        "label", "prediction", "count", (F.col("__hit") / F.col("__all")).alias("accuracy"))
+    totals = scalars(counts.agg(
+        F.sum("count").alias("all"),
+        F.sum(F.when(F.col("label") == F.col("prediction"), F.col("count")).otherwise(0)).alias("hit")))
+    accuracy = totals["hit"] / totals["all"] if totals["all"] else None
+    return counts.select("label", "prediction", "count", F.lit(accuracy).cast("double").alias("accuracy"))

@@ -50,6 +50,13 @@ def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     )
 
 
+def scalars(one_row: DataFrame) -> dict:
+    """The values of a one-row aggregate as a dict; each is one number, so
+    only that row reaches the driver."""
+    row = one_row.first()
+    return row.asDict() if row is not None else {c: None for c in one_row.columns}
+
+
 def global_positions(df: DataFrame, order: Sequence, weight: str | None = None,
                      lo: str = "pos_lo", hi: str = "pos_hi", buckets: int | None = None) -> DataFrame:
     """Give each row its 1-based span of positions in a total order.
@@ -166,10 +173,9 @@ def value_frequencies(df: DataFrame, col, name: str = "value") -> DataFrame:
     """
     counts = value_counts(df, col, name)
     counts = counts.withColumn("count", F.when(F.col(name).isNull(), F.lit(0).cast("bigint")).otherwise(F.col("count")))
-    total = counts.agg(F.sum("count").alias("__total"))
-    out = attach_scalars(counts, total)
-    pct = F.floor(F.lit(100.0) * F.col("count") / F.col("__total") + F.lit(0.5)).cast("int")
-    return out.select(name, "count", F.when(F.col("__total") > 0, pct).alias("percent"))
+    total = scalars(counts.agg(F.sum("count").alias("total")))["total"] or 0
+    pct = F.floor(F.lit(100.0) * F.col("count") / F.lit(total) + F.lit(0.5)).cast("int")
+    return counts.select(name, "count", (pct if total > 0 else F.lit(None).cast("int")).alias("percent"))
 
 
 def modes(df: DataFrame, col) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql.types import StringType
 
 from quarry.functions import tokenize
 from quarry.functions.porter import stem
-from quarry.operators.stats import assign_row_ids, attach_scalars, maybe_broadcast
+from quarry.operators.stats import assign_row_ids, maybe_broadcast, scalars
 from quarry.session import shared_dir, ship_package
 
 # ASCII punctuation, ASCII whitespace and ASCII digits.
@@ -93,11 +93,11 @@ def tf_idf(kept: DataFrame, use_stems: bool = True, doc_id: str = "doc_id") -> D
     else:
         counts = kept.groupBy(doc_id, F.col("word").alias("term")).agg(F.count(F.lit(1)).alias("count"))
     doc_len = counts.groupBy(doc_id).agg(F.sum("count").alias("doc_tokens"))
-    n_docs = doc_len.agg(F.count(F.lit(1)).cast("double").alias("__docs"))
+    n_docs = float(scalars(doc_len.agg(F.count(F.lit(1)).alias("n")))["n"])
     df_ = counts.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    joined = attach_scalars(counts.join(doc_len, doc_id).join(df_, "term"), n_docs)
+    joined = counts.join(doc_len, doc_id).join(df_, "term")
     scored = joined.select(F.col("term").alias("word"), doc_id,
-                           ((F.col("count") / F.col("doc_tokens")) * F.log(F.col("__docs") / F.col("df"))).alias("tfidf"))
+                           ((F.col("count") / F.col("doc_tokens")) * F.log(F.lit(n_docs) / F.col("df"))).alias("tfidf"))
     return scored.orderBy("word", F.col("tfidf").desc(), doc_id)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions import round_half_up
-from quarry.operators.stats import attach_scalars, maybe_broadcast
+from quarry.operators.stats import maybe_broadcast, scalars
 
 # Currency divisors that bring costs to one unit (INR costs are about 60x).
 DEFAULT_DIVISORS = {"INR": 60}
@@ -97,17 +97,20 @@ def normalize_min_max(df: DataFrame, cols: Sequence[str], pad: float = 1, offset
     ``(x - (min - pad)) / ((max + pad) - (min - pad)) + offset``.
 
     The defaults give values strictly between 1 and 2; ``pad=0, offset=0``
-    is the textbook 0-to-1 form.  The ranges are one aggregate row,
-    attached by a broadcast join.
+    is the textbook 0-to-1 form.  The ranges are one aggregate row whose
+    numbers become literals of the rescaling expression.
     """
-    ranges = df.agg(*[F.min(c).alias(f"__min_{i}") for i, c in enumerate(cols)],
-                    *[F.max(c).alias(f"__max_{i}") for i, c in enumerate(cols)])
-    out = attach_scalars(df, ranges)
+    ranges = scalars(df.agg(*[F.min(c).alias(f"min{i}") for i, c in enumerate(cols)],
+                            *[F.max(c).alias(f"max{i}") for i, c in enumerate(cols)]))
+    out = df
     for i, c in enumerate(cols):
-        lo = F.col(f"__min_{i}") - pad
-        hi = F.col(f"__max_{i}") + pad
-        out = out.withColumn(c, (F.col(c) - lo) / (hi - lo) + offset)
-    return out.drop(*[f"__min_{i}" for i in range(len(cols))], *[f"__max_{i}" for i in range(len(cols))])
+        if ranges[f"min{i}"] is None:
+            out = out.withColumn(c, F.lit(None).cast("double"))
+            continue
+        lo = F.lit(float(ranges[f"min{i}"]) - pad)
+        hi = F.lit(float(ranges[f"max{i}"]) + pad)
+        out = out.withColumn(c, (F.col(c) - lo) / (hi - lo) + F.lit(float(offset)))
+    return out
 
 
 def pairwise_distance(df: DataFrame, ids: Sequence[str], cols: Sequence[str], block: str | None = None) -> DataFrame:
