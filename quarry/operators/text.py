@@ -138,12 +138,22 @@ def term_vectors(docs: DataFrame, stops: DataFrame, doc_id: str = "doc_id", text
     return dictionary, vectors
 
 
-def expand_abbreviations(col, rules) -> Column:
+def expand_abbreviations(col, rules, whole_word: bool = False) -> Column:
     """Apply literal, case-sensitive replacements in order, then trim
-    characters up to U+0020 from both ends."""
+    characters up to U+0020 from both ends.
+
+    By default a short form is replaced wherever it occurs, even inside a
+    longer word (``AVP`` becomes ``AVice President``); ``whole_word=True``
+    replaces it only between word boundaries.
+    """
+    import re
+
     from quarry.functions import java_trim
 
     c = F.col(col) if isinstance(col, str) else col
     for short, full in rules:
-        c = F.replace(c, F.lit(short), F.lit(full))
+        if whole_word:
+            c = F.regexp_replace(c, rf"\b{re.escape(short)}\b", full.replace("\\", "\\\\").replace("$", "\\$"))
+        else:
+            c = F.replace(c, F.lit(short), F.lit(full))
     return java_trim(c)

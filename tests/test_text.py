@@ -125,3 +125,14 @@ def test_topic_mixtures_sum_to_one_and_subjects_separate(spark):
     for t in range(4):
         ws = [r.weight for r in sorted((r for r in terms if r.topic == t), key=lambda r: r.rank)]
         assert ws == sorted(ws, reverse=True) and len(ws) == 10
+
+
+def test_expand_abbreviations_in_order(spark):
+    from quarry.plans.contacts import TITLE_ABBREVIATIONS
+
+    # Made-up job titles.
+    df = spark.createDataFrame([("AVP Sales ",), ("SSE",), ("Sr VP",), (None,)], "t string")
+    plain = [r[0] for r in df.select(text.expand_abbreviations("t", TITLE_ABBREVIATIONS)).collect()]
+    assert plain == ["AVice President Sales", "SSoftware Engineer", "Senior Vice President", None]
+    words = [r[0] for r in df.select(text.expand_abbreviations("t", TITLE_ABBREVIATIONS, whole_word=True)).collect()]
+    assert words == ["AVP Sales", "Senior Software Engineer", "Senior Vice President", None]
