@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators import bloom, text, topics
+from quarry.operators import bloom, entities, text, topics
 from quarry.session import output_dir, read_table
 from quarry.sinks.files import write_parquet
 
@@ -170,3 +170,20 @@ SPELLING_CHECK_SQL = _TOKENS + r"""
         FROM (SELECT regexp_replace(word, '[!-/:-@\[-`{-~ \t\n\x0B\f\r0-9]', '', 'g') AS w FROM k))
 SELECT word, word NOT IN (SELECT word FROM lexicon WHERE list_name = 'dictionary') AS misspelt FROM v
 """
+
+
+def _gazetteer(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Known person names: the names of the address book's contacts."""
+    contacts = read_table(spark, base_dir, "contacts")
+    return contacts.where(F.col("name").isNotNull()).select(F.col("name"), F.lit("PERSON").alias("label"))
+
+
+def article_pos_tags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every token of every sentence of the corpus with a rule-based tag."""
+    return entities.tag_tokens(_corpus(spark, base_dir))
+
+
+def article_entities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Proper-noun mentions per sentence, labelled PERSON when they are a
+    contact's name."""
+    return entities.extract_entities(entities.tag_tokens(_corpus(spark, base_dir)), _gazetteer(spark, base_dir))

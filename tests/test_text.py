@@ -136,3 +136,18 @@ def test_expand_abbreviations_in_order(spark):
     assert plain == ["AVice President Sales", "SSoftware Engineer", "Senior Vice President", None]
     words = [r[0] for r in df.select(text.expand_abbreviations("t", TITLE_ABBREVIATIONS, whole_word=True)).collect()]
     assert words == ["AVP Sales", "Senior Software Engineer", "Senior Vice President", None]
+
+
+def test_tags_and_entity_runs(spark):
+    from quarry.operators import entities
+
+    # Made-up sentences and names.
+    docs = _docs(spark, [(1, "The report by Dalia Pendry was ready. Then Corrigan & Pell Labs agreed, quickly!"),
+                         (2, None)])
+    tagged = entities.tag_tokens(docs)
+    tags = {(r.sentence, r.token): r.tag for r in tagged.collect()}
+    assert tags[(1, "The")] == "DT" and tags[(1, "Dalia")] == "NNP" and tags[(1, "was")] == "VB"
+    assert tags[(2, "agreed")] == "VBD" and tags[(2, "quickly")] == "RB" and tags[(2, "!")] == "."
+    gaz = spark.createDataFrame([("Dalia Pendry", "PERSON")], "name string, label string")
+    got = sorted(tuple(r) for r in entities.extract_entities(tagged, gaz).collect())
+    assert got == [(1, 1, "Dalia Pendry", "PERSON"), (1, 2, "Corrigan", "ENTITY"), (1, 2, "Pell Labs", "ENTITY")]
