@@ -52,8 +52,10 @@ def ship_package(spark: SparkSession) -> None:
 
     Operators that run Python in tasks (pandas UDFs, ``mapInPandas``) call
     this, so workers never depend on the driver's working directory.  The
-    package is zipped and handed to ``addPyFile``, which distributes it.
+    package is zipped in memory, written to the shared folder and handed to
+    ``addPyFile``, which distributes it.
     """
+    import io
     import os
     import zipfile
 
@@ -62,13 +64,20 @@ def ship_package(spark: SparkSession) -> None:
     if app in _SHIPPED:
         return
     root = os.path.dirname(os.path.abspath(__file__))
-    folder = tempfile.mkdtemp(prefix="quarry-pkg-")
-    archive = os.path.join(folder, "quarry.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
         for base, _, files in os.walk(root):
-            for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
+            for name in sorted(files):
+                if name.endswith(".py"):
                     full = os.path.join(base, name)
                     zf.write(full, os.path.join("quarry", os.path.relpath(full, root)))
-    sc.addPyFile(archive)
+    target = f"{output_dir(spark, 'package')}/quarry.zip"
+    jvm = sc._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(target)
+    stream = hpath.getFileSystem(sc._jsc.hadoopConfiguration()).create(hpath, False)
+    try:
+        stream.write(bytearray(buf.getvalue()))
+    finally:
+        stream.close()
+    sc.addPyFile(target)
     _SHIPPED.add(app)
