@@ -131,11 +131,11 @@ def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float] = (0.25, 0.5
     """
     counts = (df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
               .groupBy("v").agg(F.count(F.lit(1)).alias("c")))
-    n = counts.agg(F.sum("c")).first()[0]
+    ranked = global_positions(counts, ["v"], weight="c", lo="lo", hi="hi")
+    n = ranked.agg(F.max("hi")).first()[0]
     if not n:
         return {p: None for p in probs}
     wanted = sorted({r for p in probs for r in quantile_ranks(n, p)})
-    ranked = global_positions(counts, ["v"], weight="c", lo="lo", hi="hi")
     cond = F.lit(False)
     for r in wanted:
         cond = cond | ((F.col("lo") <= r) & (F.col("hi") >= r))

@@ -139,10 +139,10 @@ def smooth_by_bin_boundaries(df: DataFrame, col: str, bins: int = 10) -> DataFra
     """
     counts = (df.select(F.col(col).alias("__v")).where(F.col("__v").isNotNull())
               .groupBy("__v").agg(F.count(F.lit(1)).alias("__c")))
-    n = counts.agg(F.sum("__c")).first()[0]
+    ranked = global_positions(counts, ["__v"], weight="__c", lo="__lo", hi="__hi")
+    n = ranked.agg(F.max("__hi")).first()[0]
     if not n:
         return df
-    ranked = global_positions(counts, ["__v"], weight="__c", lo="__lo", hi="__hi")
 
     def bin_of(rank):
         return F.floor((rank - 1) * bins / F.lit(n)).cast("int")
