@@ -59,23 +59,27 @@ def _group(line: Column, pattern: str, idx: int) -> Column:
 _SEP = ' "'
 
 
-def _capture_all(line: Column, pattern: str, groups: int) -> Column:
-    """All capture groups of a line already known to match ``pattern``
-    (anchored at the start), as an array, with one regex evaluation: the
-    match is rewritten to its groups joined by the separator and split."""
-    joined = F.regexp_replace(line, f"(?s){pattern}.*", _SEP.join(f"${i}" for i in range(1, groups + 1)))
-    return F.split(joined, _SEP)
+_MARK = "\u0001"
 
 
-def _captured(df: DataFrame, kept: list[Column], parts: Column) -> DataFrame:
-    """Attach the captured fields as ``__parts`` behind a generator.
+def _capture(df: DataFrame, kept: list[Column], line: Column, pattern: str, groups: int) -> DataFrame:
+    """Rows whose line matches ``pattern`` (anchored at the start), with all
+    capture groups in ``__parts``.
 
-    Filters on columns derived from the fields (a day, a status) would
-    otherwise be pushed below this projection with the regex inlined once
-    per reference; they cannot be pushed through a generator, so the line is
-    still matched once.
+    The match is rewritten to a marker and its groups joined by the
+    separator, so one regex evaluation both tests and captures a line: a
+    line the rewrite changed has matched, and only lines left unchanged (no
+    match, or a match that happens to rewrite to the same text) are tested
+    again.  The rewritten text sits behind a generator, so filters on later
+    columns (a day, a status) cannot be pushed below it with the regex
+    inlined once per reference.
     """
-    return df.select(*kept, F.explode(F.array(parts)).alias("__parts"))
+    rewritten = F.regexp_replace(line, f"(?s){pattern}.*",
+                                 _MARK + _SEP.join(f"${i}" for i in range(1, groups + 1)))
+    staged = df.select(*kept, line.alias("__line"), F.explode(F.array(rewritten)).alias("__out"))
+    matched = (F.col("__out") != F.col("__line")) | F.col("__line").rlike(pattern)
+    parts = F.split(F.substring(F.col("__out"), 2, 1 << 30), _SEP)
+    return staged.filter(matched).select(*kept, parts.alias("__parts"))
 
 
 def _materialised(df: DataFrame, kept: list[Column], fields: list[Column]) -> DataFrame:
@@ -113,19 +117,17 @@ def parse_common_log(df: DataFrame, line: str = "line", keep: tuple[str, ...] =
     ``time`` is the bracketed time as an instant; ``method``, ``uri`` and
     ``proto`` come from splitting the request on single spaces (missing parts
     are null); ``bytes`` is null for ``-``.  Columns named in ``keep`` are
-    carried through in front.  Each line is matched once to filter and once
-    to capture all fields.
+    carried through in front.  A matching line is matched once, to test it
+    and capture all fields.
     """
     c = F.col(line)
     if whole_line:
         # Common, optionally followed by the Combined tail, to the end.
-        pattern = "^" + COMMON_LOG_PATTERN + r'(?: "[^"]*" "[^"]*")?$'
-        cond = c.rlike(r"\A" + COMMON_LOG_PATTERN + r'(?: "[^"]*" "[^"]*")?\z')
+        pattern = "^" + COMMON_LOG_PATTERN + r'(?: "[^"]*" "[^"]*")?\z'
     else:
         pattern = "^" + COMMON_LOG_PATTERN
-        cond = c.rlike(pattern)
     kept = [F.col(k) for k in keep if k in df.columns]
-    staged = _captured(df.filter(cond), kept, _capture_all(c, pattern, 7))
+    staged = _capture(df.where(c.isNotNull()), kept, c, pattern, 7)
     return _materialised(staged, kept, _common_fields(F.col("__parts")))
 
 
@@ -133,9 +135,9 @@ def parse_combined_log(df: DataFrame, line: str = "line", keep: tuple[str, ...]
     """Parse lines that match the Combined Log Format in full into eleven
     columns: the Common ones plus ``referer`` and ``useragent`` as written."""
     c = F.col(line)
-    anchored = r"\A" + COMBINED_LOG_PATTERN + r"\z"
+    anchored = "^" + COMBINED_LOG_PATTERN + r"\z"
     kept = [F.col(k) for k in keep if k in df.columns]
-    staged = _captured(df.filter(c.rlike(anchored)), kept, _capture_all(c, anchored, 9))
+    staged = _capture(df.where(c.isNotNull()), kept, c, anchored, 9)
     return _materialised(staged, kept, [
         *_common_fields(F.col("__parts")),
         F.col("__parts").getItem(7).alias("referer"),
