@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.stats import value_counts
 
 
 def daily_uniques(df: DataFrame, visitor: str, day: str, out: str = "visitors") -> DataFrame:
@@ -80,4 +79,4 @@ def profile_measures(df: DataFrame, measures: list[str]) -> DataFrame:
     return wide.select(F.inline(rows))
 
 
-__all__ = ["daily_uniques", "compare_daily_uniques", "profile_measures", "value_counts"]
+__all__ = ["daily_uniques", "compare_daily_uniques", "profile_measures"]

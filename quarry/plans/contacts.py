@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import similarity as sim
-from quarry.operators.stats import maybe_broadcast
 from quarry.operators.text import expand_abbreviations
 from quarry.session import output_dir, read_table
 from quarry.sinks.files import write_parquet

@@ -8,7 +8,6 @@ the columns hold before anyone cleans them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quarry.operators import profiling as prof
 from quarry.operators.sampling import bernoulli_sample

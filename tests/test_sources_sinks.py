@@ -4,7 +4,6 @@ import bz2
 import os
 import tempfile
 
-import pytest
 from pyspark.sql import functions as F
 
 from quarry.sinks.files import write_delimited, write_documents, write_json, write_xml
