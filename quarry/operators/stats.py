@@ -19,6 +19,8 @@ from quarry.session import shared_dir, shuffle_partitions
 
 # Largest side we broadcast after counting it.
 BROADCAST_ROW_LIMIT = 500_000
+# Largest table of distinct keys ranked in a single window.
+SINGLE_RANGE_ROWS = 100_000
 
 
 def _c(c) -> Column:
@@ -70,13 +72,21 @@ def global_positions(df: DataFrame, order: Sequence, weight: str | None = None,
     result is checkpointed, so the range bounds are fixed once (the range
     sampler is not repeatable across evaluations) and the lineage is cut.
     Rows are then numbered inside each range, and each range is shifted by
-    the total of all earlier ranges (one small row per range).
+    the total of all earlier ranges (one small row per range).  A weighted
+    table of distinct keys that a bounded count shows to be small is ranked
+    by a single window instead.
     """
     spark = df.sparkSession
-    shared_dir(spark)
-    n = buckets or shuffle_partitions(spark)
     keys = [_c(c) for c in order]
     wt = F.lit(1).cast("bigint") if weight is None else F.col(weight).cast("bigint")
+    if weight is not None and df.limit(SINGLE_RANGE_ROWS + 1).count() <= SINGLE_RANGE_ROWS:
+        # A small table of distinct keys (checked above) is ranked by one
+        # window; its keys are unique, so the positions are repeatable.
+        running = Window.orderBy(*keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        out = df.withColumn(hi, F.sum(wt).over(running))
+        return out.withColumn(lo, F.col(hi) - wt + 1)
+    shared_dir(spark)
+    n = buckets or shuffle_partitions(spark)
     parted = df.repartitionByRange(n, *keys).withColumn("__bucket", F.spark_partition_id()).checkpoint()
     if weight is None:
         # After a local sort, the low bits of monotonically_increasing_id are
