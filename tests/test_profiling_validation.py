@@ -113,3 +113,14 @@ def test_outlier_bounds_are_valid(spark):
     flagged = {r.x: r.reason for r in val.check_outliers(df, "x").collect()}
     assert flagged[100.0] == "x identified as Outlier" and flagged[None] == "x identified as Outlier"
     assert flagged[1.0] is None and flagged[4.0] is None
+
+
+def test_smoothing_by_range_buckets_matches_brute_force(spark, monkeypatch):
+    from quarry.operators import stats
+
+    # Force the range-bucket path that large tables of distinct values take.
+    monkeypatch.setattr(stats, "SINGLE_RANGE_ROWS", 0)
+    values = [(i * 7919) % 97 for i in range(600)] + [50] * 300
+    df = spark.createDataFrame([(v,) for v in values], "age int")
+    got = sorted(r.age for r in val.smooth_by_bin_boundaries(df, "age", 10).collect())
+    assert got == _brute_smooth(values, 10)
