@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from quarry.operators.stats import assign_row_ids
 
@@ -40,7 +41,8 @@ def sample_with_replacement(df: DataFrame, n: int = 100_000, seed: int = 0, draw
     total = numbered.agg(F.max("__row")).first()[0] or 0
     spark = df.sparkSession
     if total == 0 or n <= 0:
-        return spark.createDataFrame([], df.schema).select(F.lit(None).cast("bigint").alias(draw), *df.columns).limit(0)
+        empty = StructType([StructField(draw, LongType())] + list(df.schema.fields))
+        return spark.createDataFrame([], empty)
     draws = spark.range(1, n + 1).select(
         F.col("id").alias(draw),
         (F.floor(hash_uniform(F.col("id"), seed=seed) * total) + 1).cast("bigint").alias("__row"))

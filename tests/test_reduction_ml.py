@@ -129,3 +129,9 @@ def test_row_ids_and_vectors_on_tables(spark):
     base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     ids = reduction.consecutive_row_ids(spark, base).collect()
     assert sorted(r.row_id for r in ids) == list(range(1, len(ids) + 1))
+
+
+def test_sample_of_empty_table_is_empty(spark):
+    df = spark.createDataFrame([], "id long")
+    out = sample_with_replacement(df, n=10, seed=1)
+    assert out.columns == ["draw", "id"] and out.count() == 0
