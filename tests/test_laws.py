@@ -49,3 +49,18 @@ def test_forest_fits_training_rows_at_least_as_well(spark):
     assert train >= test - 0.02
     trees = credit.credit_forest_train(spark, base).collect()
     assert len(trees) == 100 and all(r.nodes >= 1 for r in trees)
+
+
+def test_full_cleansing_partitions_the_claims(spark):
+    from quarry.plans import claims
+
+    base = _base()
+    out = claims.claims_full_cleansing(spark, base)
+    regex = claims.claims_regex_validation(spark, base)
+    rejected_by_pattern = regex.filter(F.col("reason").isNotNull()).count()
+    distinct_valid = regex.filter(F.col("reason").isNull()).drop("reason").distinct().count()
+    assert out.count() == rejected_by_pattern + distinct_valid
+    stages = {r.stage: r["count"] for r in out.groupBy("stage").count().collect()}
+    assert set(stages) <= {None, "regex", "constraint", "outlier"} and stages["regex"] == rejected_by_pattern
+    assert out.filter(F.col("stage").isNull() & F.col("reason").isNotNull()).count() == 0
+    assert out.filter(F.col("stage").isNotNull() & F.col("reason").isNull()).count() == 0
