@@ -71,10 +71,14 @@ def constraint_cleanse(claims: DataFrame, policies: DataFrame) -> DataFrame:
     ok = F.col(val.REASON).isNull()
     tagged = val.impute_median(tagged, "age", source=tagged.filter(ok), where=ok)
     tagged = val.impute_constant(tagged, "city", "XXXXX", where=ok)
-    tagged = val.check_reference(tagged, policies, "policy_master_id")
-    prices = maybe_broadcast(policies.select(F.col("policy_master_id").alias("__pid"), F.col("price").alias("__price")))
-    tagged = amount_as_double(tagged.join(prices, F.col("policy_master_id") == F.col("__pid"), "left"))
-    tagged = val.check_range(tagged, "claim_amount", F.col("__price") * PRICE_SHARE_LOW,
+    # One lookup per policy id serves the reference and the range check; it
+    # has one row per id, so no claim is multiplied.
+    prices = maybe_broadcast(policies.where(F.col("policy_master_id").isNotNull())
+                             .groupBy(F.col("policy_master_id").alias("__pid"))
+                             .agg(F.max("price").alias("__price")))
+    tagged = tagged.join(prices, F.col("policy_master_id") == F.col("__pid"), "left")
+    tagged = val.add_reason(tagged, F.col("__pid").isNull(), "Referential check Failed for policy_master_id")
+    tagged = val.check_range(amount_as_double(tagged), "claim_amount", F.col("__price") * PRICE_SHARE_LOW,
                              F.col("__price") * PRICE_SHARE_HIGH)
     return tagged.drop("__pid", "__price")
 
