@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quarry.functions import is_double_text
 from quarry.operators import validation as val
@@ -42,14 +43,27 @@ def amount_as_double(df: DataFrame, col: str = "claim_amount") -> DataFrame:
     return df.withColumn(col, F.col(col).cast("double"))
 
 
-def write_outcome(spark: SparkSession, tagged: DataFrame, path: str, flag: str = "reason") -> DataFrame:
-    """Write the tagged rows once, then the valid and the rejected rows as
-    separate folders read from that copy; return the tagged copy."""
-    write_parquet(tagged, f"{path}/all")
-    out = spark.read.parquet(f"{path}/all")
-    write_parquet(out.filter(F.col(flag).isNull()).drop(flag), f"{path}/valid")
-    write_parquet(out.filter(F.col(flag).isNotNull()), f"{path}/rejected")
-    return out
+def write_outcome(spark: SparkSession, tagged: DataFrame, path: str, flag: str = "reason",
+                  valid_name: str = "valid", rejected_name: str = "rejected",
+                  drop_from_valid: tuple[str, ...] = ()) -> DataFrame:
+    """Write the valid rows (without ``flag``) and the rejected rows to two
+    folders and return both read back as one tagged table.
+
+    The tagged rows come from projections over checkpointed or scanned data
+    and broadcast lookups, so producing them for each folder costs less than
+    storing a third copy.
+    """
+    schema = tagged.schema
+    dropped = (flag, *drop_from_valid)
+    write_parquet(tagged.filter(F.col(flag).isNull()).drop(*dropped), f"{path}/{valid_name}")
+    write_parquet(tagged.filter(F.col(flag).isNotNull()), f"{path}/{rejected_name}")
+    valid_schema = StructType([f for f in schema.fields if f.name not in dropped])
+    valid = spark.read.schema(valid_schema).parquet(f"{path}/{valid_name}")
+    for f in schema.fields:
+        if f.name in dropped:
+            valid = valid.withColumn(f.name, F.lit(None).cast(f.dataType))
+    rejected = spark.read.schema(schema).parquet(f"{path}/{rejected_name}")
+    return valid.select(schema.fieldNames()).unionByName(rejected)
 
 
 def pattern_cleanse(claims: DataFrame) -> DataFrame:
@@ -120,24 +134,17 @@ def claims_full_cleansing(spark: SparkSession, base_dir: str, out_dir: str | Non
     claims = _claims(spark, base_dir)
     cols = claims.columns
     regex = pattern_cleanse(claims)
-    write_parquet(regex, f"{path}/regex")
-    regex = spark.read.parquet(f"{path}/regex")
     regex_rejected = amount_as_double(regex.filter(F.col(val.REASON).isNotNull())).withColumn("stage", F.lit("regex"))
     constraint = constraint_cleanse(regex.filter(F.col(val.REASON).isNull()).drop(val.REASON),
                                     _policies(spark, base_dir))
-    write_parquet(constraint, f"{path}/constraint")
-    constraint = spark.read.parquet(f"{path}/constraint")
     constraint_rejected = constraint.filter(F.col(val.REASON).isNotNull()).withColumn("stage", F.lit("constraint"))
     outliers = smoothing_outlier_cleanse(constraint.filter(F.col(val.REASON).isNull()).drop(val.REASON))
     outliers = outliers.withColumn("stage", F.when(F.col(val.REASON).isNotNull(), F.lit("outlier")))
     order = cols + ["stage", val.REASON]
     tagged = (regex_rejected.select(order).unionByName(constraint_rejected.select(order))
               .unionByName(outliers.select(order)))
-    write_parquet(tagged, f"{path}/all")
-    out = spark.read.parquet(f"{path}/all")
-    write_parquet(out.filter(F.col("stage").isNull()).drop("stage", val.REASON), f"{path}/clean")
-    write_parquet(out.filter(F.col("stage").isNotNull()), f"{path}/rejects")
-    return out
+    return write_outcome(spark, tagged, path, flag=val.REASON, valid_name="clean", rejected_name="rejects",
+                         drop_from_valid=("stage",))
 
 
 def check_datatype(spark: SparkSession, base_dir: str, column: str = "age", type_name: str = "int") -> DataFrame:
