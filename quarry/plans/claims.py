@@ -135,8 +135,9 @@ def claims_full_cleansing(spark: SparkSession, base_dir: str, out_dir: str | Non
     cols = claims.columns
     regex = pattern_cleanse(claims)
     regex_rejected = amount_as_double(regex.filter(F.col(val.REASON).isNotNull())).withColumn("stage", F.lit("regex"))
+    # Materialised once: the outlier stage ranks and counts it several times.
     constraint = constraint_cleanse(regex.filter(F.col(val.REASON).isNull()).drop(val.REASON),
-                                    _policies(spark, base_dir))
+                                    _policies(spark, base_dir)).checkpoint()
     constraint_rejected = constraint.filter(F.col(val.REASON).isNotNull()).withColumn("stage", F.lit("constraint"))
     outliers = smoothing_outlier_cleanse(constraint.filter(F.col(val.REASON).isNull()).drop(val.REASON))
     outliers = outliers.withColumn("stage", F.when(F.col(val.REASON).isNotNull(), F.lit("outlier")))
