@@ -124,3 +124,15 @@ def test_smoothing_by_range_buckets_matches_brute_force(spark, monkeypatch):
     df = spark.createDataFrame([(v,) for v in values], "age int")
     got = sorted(r.age for r in val.smooth_by_bin_boundaries(df, "age", 10).collect())
     assert got == _brute_smooth(values, 10)
+
+
+def test_reference_check_without_broadcast_and_a_hot_key(spark, monkeypatch):
+    from quarry.operators import stats
+
+    # Force the shuffle join taken when the master side is not proven small.
+    monkeypatch.setattr(stats, "BROADCAST_ROW_LIMIT", 0)
+    rows = spark.createDataFrame([("HOT",)] * 500 + [(f"K{i}",) for i in range(1000)], "k string")
+    master = spark.createDataFrame([("HOT",)] + [(f"K{i}",) for i in range(0, 1000, 2)], "k string")
+    tagged = val.check_reference(rows, master, "k")
+    assert tagged.count() == 1500
+    assert tagged.filter(F.col("reason").isNotNull()).count() == 500
