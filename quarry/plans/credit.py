@@ -76,3 +76,21 @@ def credit_forest_predict(spark: SparkSession, base_dir: str, seed: int = 17, mo
 def forest_confusion_matrix(spark: SparkSession, base_dir: str, seed: int = 17) -> DataFrame:
     """Confusion matrix and accuracy of the forest on the test applications."""
     return ml.confusion_matrix(credit_forest_predict(spark, base_dir, seed))
+
+
+def credit_forest_quality(spark: SparkSession, base_dir: str, seed: int = 17) -> DataFrame:
+    """Accuracy of the saved forest on the training and on the held-out
+    applications, beside each set's majority-class share:
+    ``(dataset, rows, accuracy, majority_share)``."""
+    from pyspark.ml import PipelineModel
+
+    _, model_dir = train_credit_forest(spark, base_dir, seed)
+    model = PipelineModel.load(model_dir)
+    apps = _apps(spark, base_dir)
+    scored = ml.predict_forest(model, apps, "credit_class", keep=["dataset"])
+    per_set = scored.groupBy("dataset").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("accuracy"),
+        F.sum((F.col("label") == 1).cast("bigint")).alias("__good"))
+    share = F.greatest(F.col("__good"), F.col("rows") - F.col("__good")) / F.col("rows")
+    return per_set.select("dataset", "rows", "accuracy", share.alias("majority_share"))

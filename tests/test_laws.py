@@ -64,3 +64,10 @@ def test_full_cleansing_partitions_the_claims(spark):
     assert set(stages) <= {None, "regex", "constraint", "outlier"} and stages["regex"] == rejected_by_pattern
     assert out.filter(F.col("stage").isNull() & F.col("reason").isNotNull()).count() == 0
     assert out.filter(F.col("stage").isNotNull() & F.col("reason").isNull()).count() == 0
+
+
+def test_forest_quality_rows(spark):
+    rows = {r.dataset: r for r in credit.credit_forest_quality(spark, _base()).collect()}
+    assert set(rows) == {"train", "test"}
+    assert rows["train"].accuracy >= rows["test"].accuracy - 0.02
+    assert rows["test"].accuracy >= rows["test"].majority_share + 0.02
