@@ -62,7 +62,7 @@ def test_unknown_type_is_an_error(spark):
         val.check_type(df, "v", "decimal")
 
 
-def test_checks_keep_first_reason_and_partition_rows(spark):
+def test_rules_keep_first_reason_and_partition_rows(spark):
     df = spark.createDataFrame([("x", 5.0), ("1", 5.0), ("2", 50.0), ("3", None), ("4", 10.0)], "k string, v double")
     tagged = val.check_type(df, "k", "int")
     tagged = val.check_range(tagged, "v", F.lit(5.0), F.lit(10.0))
