@@ -10,13 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import chat, divergence, linededup, packing, personal, simhash, toxicity
+from quarry.llm import chat, divergence, language_model, linededup, packing, personal, pieces, simhash, topk, toxicity
 from quarry.session import read_table
 
 
-def _fold(folds: int):
+def _fold(folds: int, id_col: str = "doc_id"):
     """Fold of a document by its id, to keep some out of training."""
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+    return F.crc32(F.col(id_col).cast("string").cast("binary")) % folds
+
+
+def document_log_probability(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log-probability of every document under a language model; fold 1 of 5 took no part in training."""
+    scores = language_model.score(read_table(spark, base_dir, "documents"), _fold(5) == 1)
+    return scores.select("doc_id", (_fold(5) == 1).alias("held_out"), *scores.columns[1:])
 
 
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -42,7 +48,7 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     scores = toxicity.score(docs, toxicity_model(spark, base_dir))
     return scores.select(
         F.col("id").alias("doc_id"),
-        (F.crc32(F.col("id").cast("string").cast("binary")) % 4 == 2).alias("held_out"),
+        (_fold(4, "id") == 2).alias("held_out"),
         "score",
         (F.col("score") >= 0.3).cast("int").alias("predicted"),
     )
@@ -53,6 +59,17 @@ def repeated_document_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return linededup.removed_lines(read_table(spark, base_dir, "documents"))
 
 
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 nearest vectors, by integer inner product, of every vector whose id is divisible by 20."""
+    return topk.top_k(read_table(spark, base_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def encoded_vocabulary(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
+    """Every distinct word of the documents with its uses and SentencePiece ids."""
+    table = pieces.piece_table(spark, model_path or pieces.default_model())
+    return pieces.encoded_vocabulary(read_table(spark, base_dir, "documents"), table)
+
+
 def packed_documents(spark: SparkSession, base_dir: str, ranks_path: str | None = None) -> DataFrame:
     """All documents cut into training windows of 1024 tokens with a steady mix of sources."""
     return packing.pack(read_table(spark, base_dir, "documents"), ranks_path or packing.default_ranks())
