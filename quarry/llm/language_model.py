@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
@@ -240,25 +241,30 @@ def _score(sent):
         pairs, wanted = owner << 16 | context, at << 16 | contexts.astype(np.int64)
         pair = np.minimum(np.searchsorted(pairs, wanted), max(0, len(pairs) - 1))
         seen = pairs[pair] == wanted if len(pairs) else np.zeros(len(wanted), bool)
-        chance = np.zeros(len(at))
+        # Pairs met in training are worked out once, the others for each token.
+        chance, seldom = np.zeros(len(at)), np.flatnonzero(~seen)
+        after, named, listed = after[seldom], at[seldom], np.zeros(len(pairs))
         for sample, (tables, guests) in enumerate(zip(totals.tables, totals.guests)):
             rng = np.random.default_rng([sample, abs(int(word[0]))])
             own, _, _, parent = _seating(owner, context, count, rest, totals, sample, rng)
             new = (TOP_STRENGTH + TOP_DISCOUNT * tables[-1]) / (totals.words + 1) / (TOP_STRENGTH + guests)
             share = np.r_[(STRENGTH + DISCOUNT * tables[:-1]) / (STRENGTH + totals.visits), 1.0]
-            chance += share[after] * np.r_[parent, new][at]
-            if len(pairs):
-                chance += np.where(seen, ((count - DISCOUNT * own) / (STRENGTH + totals.visits[context]))[pair], 0)
+            chance[seldom] += share[after] * np.r_[parent, new][named]
+            listed += share[context] * parent[owner] + (count - DISCOUNT * own) / (STRENGTH + totals.visits[context])
+        if len(pairs):
+            chance[seen] = listed[pair[seen]]
         n = np.r_[known.column("n").to_numpy(zero_copy_only=False), 0][at]
         base = np.log10((n + 0.5) / (totals.tokens + 0.5 * (totals.words + 1)))
         return number[asked][row] << 16 | places, np.ones(len(at)), n > 0, base, np.log10(chance / len(totals.tables))
 
     def sums(found):
         keys, back = np.unique(np.concatenate([f[0] for f in found]), return_inverse=True)
-        columns = [np.bincount(back, np.concatenate([f[i] for f in found]), len(keys)) for i in range(1, 5)]
-        return pa.RecordBatch.from_arrays([pa.array(keys), pa.nulls(len(keys), pa.int64()), *map(pa.array, columns)], names)
+        each = np.stack([np.bincount(back, np.concatenate([f[i] for f in found]), len(keys)) for i in range(1, 5)], axis=1)
+        numbers, sizes = np.unique(keys >> 16, return_counts=True)
+        columns = [_pack(keys & RARE, sizes, "<u2"), _pack(each, 4 * sizes, "<f8"), pa.nulls(len(sizes), pa.binary())]
+        return pa.RecordBatch.from_arrays([pa.array(numbers), *columns], names)
 
-    names = ["key", "doc_id", "n_tokens", "n_known", "base_score", "score"]
+    names = ["batch", "places", "sums", "docs"]
 
     def run(batches):
         found, held = [], None
@@ -271,10 +277,10 @@ def _score(sent):
             held = batch.slice(own[-1], 1) if len(own) else None
             for part in slices(batch, "contexts", 8 << 20) if not len(own) else [batch]:
                 found.append(parts(part))
-            for row in batch.filter(pa.array([d.is_valid for d in batch.column("docs")])).to_pylist():
-                ids = np.frombuffer(row["docs"], "<i8")
-                zeros = [pa.array(np.zeros(len(ids)))] * 4
-                yield pa.RecordBatch.from_arrays([pa.array(row["batch"] << 16 | np.arange(len(ids))), pa.array(ids), *zeros], names)
+            ends = batch.filter(pc.is_valid(batch.column("docs")))
+            if ends.num_rows:
+                nothing = pa.nulls(ends.num_rows, pa.binary())
+                yield pa.RecordBatch.from_arrays([ends.column("batch"), nothing, nothing, ends.column("docs")], names)
             if sum(len(f[0]) for f in found) > BUFFERED:
                 yield sums(found)
                 found = []
@@ -284,6 +290,28 @@ def _score(sent):
     return run
 
 
+def _total(batches):
+    """One row for each text, from the sums of its batch; rows come sorted by batch."""
+
+    def rows(docs, sums):
+        columns = [docs, *sums[: len(docs)].T]
+        return pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["id", "n_tokens", "n_known", "base_score", "score"])
+
+    number, docs, sums = None, None, None
+    for batch in batches:
+        for row in batch.to_pylist():
+            if row["batch"] != number:
+                if number is not None:
+                    yield rows(docs, sums)
+                number, sums = row["batch"], np.zeros((RARE + 1, 4))
+            if row["docs"] is not None:
+                docs = np.frombuffer(row["docs"], "<i8")
+            else:
+                sums[np.frombuffer(row["places"], "<u2")] += np.frombuffer(row["sums"], "<f8").reshape(-1, 4)
+    if number is not None:
+        yield rows(docs, sums)
+
+
 def score(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text", burn_in: int = 3, samples: int = 3) -> DataFrame:
     """Score every text with a model of those that aren't ``held_out``.
 
@@ -312,8 +340,9 @@ def score(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: s
     sent = spark.broadcast(totals)
     asked = _by_word(rows.select("id", "text"), sent, True).withColumn("n", F.lit(0).cast("bigint"))
     both = models.unionByName(asked).repartition("word").sortWithinPartitions("word", "batch")
-    sums = map_arrow(both, _score(sent), "key bigint, doc_id bigint, n_tokens double, n_known double, base_score double, score double")
-    whole = sums.groupBy("key").agg(F.max("doc_id").alias("id"), *(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")))
+    sums = map_arrow(both, _score(sent), "batch bigint, places binary, sums binary, docs binary")
+    sums = sums.repartition("batch").sortWithinPartitions("batch")
+    whole = map_arrow(sums, _total, "id bigint, n_tokens double, n_known double, base_score double, score double")
     return whole.select(
         F.col("id").alias("doc_id"),
         F.col("n_tokens").cast("bigint").alias("n_tokens"),
