@@ -126,11 +126,13 @@ def distance(histogram: Column, total: Column, reference: list[float]) -> Column
 def references(measured: DataFrame) -> dict[str, tuple[list[float], list[float]]]:
     """Shares of the classes and common words in each listed language.
 
-    Sums over all documents that pass the base rules; at most one row for each
-    language of ``COMMON_WORDS`` reaches the driver.
+    Taken over all documents that pass the base rules: the median share of each
+    class, which junk hardly moves, and the sum of each common word.  At most
+    one row for each language of ``COMMON_WORDS`` reaches the driver.
     """
     sizes = {"classes": 6, "common": len(vocabulary())}
-    sums = [F.sum(F.col(c)[i]).alias(f"{c}{i}") for c, n in sizes.items() for i in range(n)]
+    sums = [F.percentile_approx(F.col("classes")[i] / F.col("n_chars"), 0.5, 1000).alias(f"classes{i}") for i in range(6)]
+    sums += [F.sum(F.col("common")[i]).alias(f"common{i}") for i in range(sizes["common"])]
     rows = measured.where(~F.col("base_failed") & F.col("lang").isin(list(COMMON_WORDS))).groupBy("lang").agg(*sums)
     shares = lambda values: [v / max(1, sum(values)) for v in values]
     return {r["lang"]: tuple(shares([r[f"{c}{i}"] for i in range(n)]) for c, n in sizes.items()) for r in rows.collect()}

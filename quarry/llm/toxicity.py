@@ -170,12 +170,17 @@ def score(docs: DataFrame, model: FactorizationMachine, id_col: str = "doc_id",
     Only distinct terms count, so repeated words and long texts need no
     special treatment.  An empty table gives an empty result.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(model)
+    slots = np.cumsum(model.used, dtype=np.int32) - 1
+    small = (model.buckets, model.bias, model.used, slots, model.weights[model.used], model.factors[model.used])
+    sent = docs.sparkSession.sparkContext.broadcast(small)
 
     def run(batches):
+        buckets, bias, used, slots, weights, factors = sent.value
+        own = FactorizationMachine(buckets, bias, used, weights, factors)
         for batch in batches:
             for part in slices(batch, "text"):
-                scores = sent.value.score(part.column("text"))
+                rows, terms = _terms(part.column("text"), buckets, used)
+                scores = _sigmoid(own.margins(rows, slots[terms], part.num_rows))
                 yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(scores)], ["id", "score"])
 
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"))
