@@ -77,17 +77,24 @@ def extract_entities(tagged: DataFrame, gazetteer: DataFrame, default_label: str
                      doc_id: str = "doc_id") -> DataFrame:
     """``(doc_id, sentence, entity, label)``: maximal runs of ``NNP`` tokens
     of a sentence, labelled from the gazetteer ``(name, label)`` when the run
-    is a known name, else ``default_label``.
+    is a known name, else ``default_label``.  A capitalised word that opens a
+    sentence belongs to a run only if the run is a known name with it.
 
     Runs are found per sentence (gaps and islands over positions), so each
     window holds one sentence.
     """
-    proper = tagged.where(F.col("tag") == "NNP")
+    opens = (F.col("position") == 1) & F.col("token").rlike(r"^\p{Lu}")
+    proper = tagged.where((F.col("tag") == "NNP") | opens)
     w = Window.partitionBy(doc_id, "sentence").orderBy("position")
     islands = proper.withColumn("__run", F.col("position") - F.row_number().over(w))
     mentions = islands.groupBy(doc_id, "sentence", "__run").agg(
-        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("position", "token"))),
-                                 lambda e: e["token"]), " ").alias("entity"))
+        F.transform(F.sort_array(F.collect_list(F.struct("position", "token"))), lambda e: e["token"]).alias("run"),
+        F.min("position").alias("start"))
+    mentions = mentions.withColumn("entity", F.array_join("run", " ")).withColumn(
+        "rest", F.when(F.col("start") == 1, F.array_join(F.slice("run", 2, F.greatest(F.size("run") - 1, F.lit(1))), " ")))
     names = maybe_broadcast(gazetteer.select(F.col("name").alias("entity"), "label").dropDuplicates(["entity"]))
-    return (mentions.join(names, "entity", "left")
-            .select(doc_id, "sentence", "entity", F.coalesce("label", F.lit(default_label)).alias("label")))
+    found = mentions.join(names, "entity", "left")
+    kept = found.where(F.col("label").isNotNull() | F.col("rest").isNull()).select(doc_id, "sentence", "entity", "label")
+    cut = found.where(F.col("label").isNull() & (F.col("rest") != "")).select(doc_id, "sentence", F.col("rest").alias("entity"))
+    both = kept.unionByName(cut.join(names, "entity", "left").select(doc_id, "sentence", "entity", "label"))
+    return both.withColumn("label", F.coalesce("label", F.lit(default_label)))

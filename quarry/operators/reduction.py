@@ -29,7 +29,8 @@ def equal_width_histogram(df: DataFrame, col: str, buckets: int = 20) -> DataFra
     if top is None:
         width = None
     else:
-        width = (int(np.ceil(top / buckets)) // 10 + 1) * 10
+        # The division by ten drops the fraction, also below zero.
+        width = (int(np.ceil(top / buckets) / 10) + 1) * 10
         if width <= 0:
             raise ValueError(f"bucket width {width} is not positive (maximum {top})")
     if width is None:
@@ -191,13 +192,19 @@ def truncated_svd(df: DataFrame, cols: Sequence[str], k: int = 7, keep: Sequence
 def kmeans(df: DataFrame, features: Sequence[str], k: int = 3, max_iter: int = 15, tol: float = 0.01,
            seed: int = 1, init_mode: str = "random"):
     """Euclidean k-means (MLlib) from random initial centres; every row gets
-    ``cluster``.  Returns ``(assigned rows, fitted model)``."""
+    ``cluster``.  Returns ``(assigned rows, fitted model)``.
+
+    The model is fitted on distinct points weighted by their rows, so that no
+    two initial centres are equal.
+    """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
-    vec = VectorAssembler(inputCols=list(features), outputCol="__features").transform(df)
-    model = KMeans(k=k, maxIter=max_iter, tol=tol, seed=seed, initMode=init_mode,
-                   featuresCol="__features", predictionCol="cluster").fit(vec)
+    assembler = VectorAssembler(inputCols=list(features), outputCol="__features")
+    vec = assembler.transform(df)
+    points = df.groupBy(*features).agg(F.count(F.lit(1)).cast("double").alias("__rows")).orderBy(*features)
+    model = KMeans(k=k, maxIter=max_iter, tol=tol, seed=seed, initMode=init_mode, weightCol="__rows",
+                   featuresCol="__features", predictionCol="cluster").fit(assembler.transform(points))
     assigned = model.transform(vec).drop("__features")
     return assigned.withColumn("cluster", F.col("cluster").cast("int")), model
 

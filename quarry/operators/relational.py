@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import contextlib
+import itertools
 import subprocess
+import threading
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -52,11 +55,23 @@ def pipe_through(df: DataFrame, command: Sequence[str], schema: str, sep: str =
             yield sep.join("" if r[c] is None else str(r[c]) for c in cols)
 
     def run(part):
-        data = "\n".join(lines(part))
-        if not data:
-            return iter(())
-        done = subprocess.run(list(command), input=data + "\n", capture_output=True, text=True, check=True)
-        return iter(done.stdout.splitlines())
+        first = next(part := lines(part), None)
+        if first is None:
+            return
+        with subprocess.Popen(list(command), stdin=subprocess.PIPE, stdout=subprocess.PIPE) as program:
+
+            def feed():
+                with contextlib.suppress(BrokenPipeError), program.stdin as sink:
+                    sink.writelines(f"{line}\n".encode() for line in itertools.chain([first], part))
+
+            # Written from a thread while the output is read, so neither is held whole.
+            feeder = threading.Thread(target=feed)
+            feeder.start()
+            for line in program.stdout:
+                yield line.decode().removesuffix("\n")
+            feeder.join()
+        if program.returncode:
+            raise subprocess.CalledProcessError(program.returncode, list(command))
 
     text = spark.createDataFrame(df.rdd.mapPartitions(run).map(lambda s: (s,)), "value string")
     return text.select(F.from_csv("value", schema, {"sep": sep}).alias("r")).select("r.*")

@@ -190,9 +190,10 @@ def value_frequencies(df: DataFrame, col, name: str = "value") -> DataFrame:
 
 def modes(df: DataFrame, col) -> DataFrame:
     """One row ``modes``: every non-null value tied at the highest frequency,
-    sorted, when that frequency is above one.  Null competes for the highest
-    frequency but is never listed."""
+    sorted, when that frequency is above one.  There are none when null is as
+    frequent."""
     counts = value_counts(df, col, "v")
-    top = counts.agg(F.max("count")).first()[0] or 0
-    return (counts.filter((F.col("count") == top) & F.col("v").isNotNull() & F.lit(top > 1))
+    most = counts.agg(F.max("count").alias("top"), F.max(F.when(F.col("v").isNull(), F.col("count"))).alias("nulls")).first()
+    top = most["top"] or 0
+    return (counts.filter((F.col("count") == top) & F.lit(top > max(1, most["nulls"] or 0)))
             .agg(F.sort_array(F.collect_list("v")).alias("modes")))

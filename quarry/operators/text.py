@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from quarry.functions import tokenize
-from quarry.functions.porter import stem
+from quarry.functions.stemming import stem
 from quarry.operators.stats import assign_row_ids, maybe_broadcast, scalars
 from quarry.session import shared_dir, ship_package
 
@@ -31,10 +31,12 @@ def porter_stem(words: pd.Series) -> pd.Series:
     return words.map(stem, na_action="ignore")
 
 
-def stop_words(lexicon: DataFrame, list_name: str = "stop", word: str = "word") -> DataFrame:
-    """Distinct stop words ``(stop)`` from a word list, split like text."""
-    return (lexicon.filter(F.col("list_name") == list_name)
-            .select(F.explode(tokenize(word)).alias("stop")).distinct())
+def stop_words(lexicon: DataFrame, list_name: str = "stop", word: str = "word", exact: bool = False) -> DataFrame:
+    """Distinct stop words ``(stop)`` from a word list: its entries split like
+    text, or with ``exact`` the entries as they are, blanks included."""
+    entries = lexicon.filter(F.col("list_name") == list_name)
+    stop = F.col(word) if exact else F.explode(tokenize(word))
+    return entries.select(stop.alias("stop")).distinct()
 
 
 def dictionary_words(lexicon: DataFrame, list_name: str = "dictionary", word: str = "word") -> DataFrame:

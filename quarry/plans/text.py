@@ -94,7 +94,7 @@ def spelling_check_bloom(spark: SparkSession, base_dir: str, out_dir: str | None
 
 
 def _term_vectors(spark: SparkSession, base_dir: str):
-    stops = text.stop_words(_lexicon(spark, base_dir))
+    stops = text.stop_words(_lexicon(spark, base_dir), exact=True)
     return text.term_vectors(_corpus(spark, base_dir), stops)
 
 
@@ -114,7 +114,7 @@ def fit_topics(spark: SparkSession, base_dir: str, k: int = 2, max_iter: int = 5
     dictionary, _ = _term_vectors(spark, base_dir)
     write_parquet(dictionary, path + "/dictionary")
     dictionary = spark.read.parquet(path + "/dictionary")
-    stops = text.stop_words(_lexicon(spark, base_dir))
+    stops = text.stop_words(_lexicon(spark, base_dir), exact=True)
     occ = text.terms(_corpus(spark, base_dir), stops)
     vectors, _ = topics.doc_term_vectors(occ, dictionary)
     write_parquet(vectors, path + "/vectors")

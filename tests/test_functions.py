@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions import (classify_type, full_match, int_text_to_int, is_double_text, java_trim,
                               lenient_cast, round_half_up, shape_mask, tokenize)
-from quarry.functions.porter import stem
+from quarry.functions.stemming import stem
 
 
 def _values(spark, values, expr, dtype="string"):

@@ -66,7 +66,7 @@ def test_modes_ties_and_null(spark):
     mostly_null = spark.createDataFrame([(None,), (None,), (None,), (4.0,), (4.0,)], "x double")
     assert modes(mostly_null, "x").first().modes == []
     tied_null = spark.createDataFrame([(None,), (None,), (4.0,), (4.0,)], "x double")
-    assert modes(tied_null, "x").first().modes == [4.0]
+    assert modes(tied_null, "x").first().modes == []
 
 
 def test_quartile_example(spark):
