@@ -15,7 +15,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.stats import maybe_broadcast
 
 # Closed-class English words and their Penn Treebank tags.
 DETERMINERS = ["a", "an", "the", "this", "that", "these", "those", "each", "every", "some", "any", "no", "all",
@@ -92,7 +91,7 @@ def extract_entities(tagged: DataFrame, gazetteer: DataFrame, default_label: str
         F.min("position").alias("start"))
     mentions = mentions.withColumn("entity", F.array_join("run", " ")).withColumn(
         "rest", F.when(F.col("start") == 1, F.array_join(F.slice("run", 2, F.greatest(F.size("run") - 1, F.lit(1))), " ")))
-    names = maybe_broadcast(gazetteer.select(F.col("name").alias("entity"), "label").dropDuplicates(["entity"]))
+    names = (gazetteer.select(F.col("name").alias("entity"), "label").dropDuplicates(["entity"]))
     found = mentions.join(names, "entity", "left")
     kept = found.where(F.col("label").isNotNull() | F.col("rest").isNull()).select(doc_id, "sentence", "entity", "label")
     cut = found.where(F.col("label").isNull() & (F.col("rest") != "")).select(doc_id, "sentence", F.col("rest").alias("entity"))

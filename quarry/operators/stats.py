@@ -15,29 +15,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.session import shared_dir, shuffle_partitions
-
-# Largest side we broadcast after counting it.
-BROADCAST_ROW_LIMIT = 500_000
-# Largest table of distinct keys ranked in a single window.
-SINGLE_RANGE_ROWS = 100_000
+from quarry.session import output_dir, shared_dir, shuffle_partitions
 
 
 def _c(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only when a bounded count proves it small.
-
-    The count reads at most ``max_rows + 1`` rows; a larger side is left to a
-    shuffle join.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Attach the columns of a one-row DataFrame to every row of ``df``.
 
@@ -72,19 +56,11 @@ def global_positions(df: DataFrame, order: Sequence, weight: str | None = None,
     result is checkpointed, so the range bounds are fixed once (the range
     sampler is not repeatable across evaluations) and the lineage is cut.
     Rows are then numbered inside each range, and each range is shifted by
-    the total of all earlier ranges (one small row per range).  A weighted
-    table of distinct keys that a bounded count shows to be small is ranked
-    by a single window instead.
+    the total of all earlier ranges (one small row per range).
     """
     spark = df.sparkSession
     keys = [_c(c) for c in order]
     wt = F.lit(1).cast("bigint") if weight is None else F.col(weight).cast("bigint")
-    if weight is not None and df.limit(SINGLE_RANGE_ROWS + 1).count() <= SINGLE_RANGE_ROWS:
-        # A small table of distinct keys (checked above) is ranked by one
-        # window; its keys are unique, so the positions are repeatable.
-        running = Window.orderBy(*keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        out = df.withColumn(hi, F.sum(wt).over(running))
-        return out.withColumn(lo, F.col(hi) - wt + 1)
     shared_dir(spark)
     n = buckets or shuffle_partitions(spark)
     parted = df.repartitionByRange(n, *keys).withColumn("__bucket", F.spark_partition_id()).checkpoint()
@@ -139,8 +115,11 @@ def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float] = (0.25, 0.5
     :func:`global_positions`, and only the rows covering the wanted ranks
     (at most two per probability) reach the driver.
     """
-    counts = (df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
-              .groupBy("v").agg(F.count(F.lit(1)).alias("c")))
+    path = output_dir(df.sparkSession, "value-counts")
+    (df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
+     .groupBy("v").agg(F.count(F.lit(1)).alias("c")).write.parquet(path))
+    # Written once: ranking reads the counts several times, the source never again.
+    counts = df.sparkSession.read.schema("v double, c bigint").parquet(path)
     ranked = global_positions(counts, ["v"], weight="c", lo="lo", hi="hi")
     n = ranked.agg(F.max("hi")).first()[0]
     if not n:

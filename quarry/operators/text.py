@@ -15,7 +15,7 @@ from pyspark.sql.types import StringType
 
 from quarry.functions import tokenize
 from quarry.functions.stemming import stem
-from quarry.operators.stats import assign_row_ids, maybe_broadcast, scalars
+from quarry.operators.stats import assign_row_ids, scalars
 from quarry.session import shared_dir, ship_package
 
 # ASCII punctuation, ASCII whitespace and ASCII digits.
@@ -54,7 +54,7 @@ def remove_stopwords(docs: DataFrame, stops: DataFrame, doc_id: str = "doc_id",
     """``(doc_id, position, word)`` for every token whose lower-case form is
     not a stop word; positions count all tokens before removal."""
     toks = tokens(docs, doc_id, text).withColumn("word", F.lower("token"))
-    kept = toks.join(maybe_broadcast(stops), F.col("word") == F.col("stop"), "left_anti")
+    kept = toks.join((stops), F.col("word") == F.col("stop"), "left_anti")
     return kept.select(doc_id, "position", "word")
 
 
@@ -69,7 +69,7 @@ def stem_words(words: DataFrame, word: str = "word", out: str = "stem") -> DataF
     # Materialised once, so the stemmer runs once per word and the size
     # check reads the stored table.
     vocab = words.select(word).distinct().withColumn(out, porter_stem(F.col(word))).checkpoint()
-    return words.join(maybe_broadcast(vocab), word)
+    return words.join((vocab), word)
 
 
 def stem_counts(kept: DataFrame, doc_id: str = "doc_id") -> DataFrame:
@@ -114,7 +114,7 @@ def clean_vocabulary(kept: DataFrame, placeholder: str = PLACEHOLDER) -> DataFra
 def check_spelling(vocab: DataFrame, dictionary: DataFrame) -> DataFrame:
     """``(word, misspelt)``: a word is misspelt when the dictionary lacks it."""
     known = dictionary.select(F.col("word").alias("__known")).distinct().withColumn("__hit", F.lit(True))
-    joined = vocab.join(maybe_broadcast(known), F.col("word") == F.col("__known"), "left")
+    joined = vocab.join((known), F.col("word") == F.col("__known"), "left")
     return joined.select("word", F.col("__hit").isNull().alias("misspelt"))
 
 
@@ -123,7 +123,7 @@ def terms(docs: DataFrame, stops: DataFrame, doc_id: str = "doc_id", text: str =
     that are not stop words."""
     found = docs.select(doc_id, F.explode(F.regexp_extract_all(text, F.lit(TERM_PATTERN), 0)).alias("t"))
     found = found.select(doc_id, F.lower("t").alias("term"))
-    return found.join(maybe_broadcast(stops), F.col("term") == F.col("stop"), "left_anti")
+    return found.join((stops), F.col("term") == F.col("stop"), "left_anti")
 
 
 def term_vectors(docs: DataFrame, stops: DataFrame, doc_id: str = "doc_id", text: str = "text"):
@@ -136,7 +136,7 @@ def term_vectors(docs: DataFrame, stops: DataFrame, doc_id: str = "doc_id", text
     counts = occ.groupBy(doc_id, "term").agg(F.count(F.lit(1)).alias("count"))
     dictionary = assign_row_ids(counts.select("term").distinct(), ["term"], start=0, out="term_index")
     dictionary = dictionary.withColumn("term_index", F.col("term_index").cast("int"))
-    vectors = counts.join(maybe_broadcast(dictionary), "term").select(doc_id, "term", "term_index", "count")
+    vectors = counts.join((dictionary), "term").select(doc_id, "term", "term_index", "count")
     return dictionary, vectors
 
 

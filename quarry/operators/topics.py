@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.stats import maybe_broadcast
 
 
 def doc_term_vectors(doc_terms: DataFrame, dictionary: DataFrame, doc_id: str = "doc_id"):
@@ -50,5 +49,5 @@ def topic_terms(model, dictionary: DataFrame, n: int = 10) -> DataFrame:
     ranked = exploded.select("topic", (F.col("pos") + 1).cast("int").alias("rank"),
                              F.col("tw.termIndices").cast("int").alias("term_index"),
                              F.col("tw.termWeights").alias("weight"))
-    return (ranked.join(maybe_broadcast(dictionary.select("term", "term_index")), "term_index")
+    return (ranked.join((dictionary.select("term", "term_index")), "term_index")
             .select("topic", "rank", "term", "weight"))

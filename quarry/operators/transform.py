@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions import round_half_up
-from quarry.operators.stats import maybe_broadcast, scalars
+from quarry.operators.stats import scalars
 
 # Currency divisors that bring costs to one unit (INR costs are about 60x).
 DEFAULT_DIVISORS = {"INR": 60}
@@ -67,8 +67,8 @@ def _enrich(runs: DataFrame, unit_products: DataFrame, units: DataFrame,
     up = unit_products.select("manufacturing_unit_id", "product_id", "capacity_per_hour",
                               F.col("manufacturing_cost").cast("double").alias("unit_cost"))
     un = units.select("manufacturing_unit_id", "currency")
-    joined = (runs.join(maybe_broadcast(up), ["manufacturing_unit_id", "product_id"])
-              .join(maybe_broadcast(un), "manufacturing_unit_id"))
+    joined = (runs.join((up), ["manufacturing_unit_id", "product_id"])
+              .join((un), "manufacturing_unit_id"))
     return convert_units(joined, "unit_cost", "currency", divisors)
 
 
@@ -85,6 +85,8 @@ def cost_summary(facts: DataFrame, unit_products: DataFrame, units: DataFrame, k
         "production_month", F.month("production_date"))
     enriched = enriched.withColumn("row_cost", F.col("unit_cost") * F.col("produced_quantity"))
     dims = ["manufacturing_unit_id", "product_id", "production_month"]
+    # Summed by all dimensions first, so the grouping sets multiply few rows.
+    enriched = enriched.groupBy(*dims).agg(F.sum("row_cost").alias("row_cost"))
     grouped = enriched.cube(*dims) if kind == "cube" else enriched.rollup(*dims)
     if kind not in ("cube", "rollup"):
         raise ValueError("kind must be 'cube' or 'rollup'")

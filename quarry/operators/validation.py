@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions import (full_match, is_boolean_text, is_double_text, is_int_text, is_long_text,
                               is_text_with_letter)
-from quarry.operators.stats import exact_quantiles, global_positions, maybe_broadcast
+from quarry.operators.stats import exact_quantiles, global_positions
 
 REASON = "reason"
 
@@ -101,7 +101,7 @@ def check_reference(df: DataFrame, master: DataFrame, key: str, master_key: str
     """
     mk = master_key or key
     keys = master.select(F.col(mk).alias("__master_key")).where(F.col("__master_key").isNotNull()).distinct()
-    keys = maybe_broadcast(keys.withColumn("__found", F.lit(True)))
+    keys = (keys.withColumn("__found", F.lit(True)))
     joined = df.join(keys, F.col(key) == F.col("__master_key"), "left")
     out = add_reason(joined, F.col("__found").isNull(), f"Referential check Failed for {key}")
     return out.drop("__master_key", "__found")
@@ -156,7 +156,7 @@ def smooth_by_bin_boundaries(df: DataFrame, col: str, bins: int = 10) -> DataFra
     mapping = single.select("__v", nearer.alias("__s")).unionByName(
         ranked.where(F.col("__b0") != F.col("__b1")).select("__v", F.col("__v").alias("__s")))
     dtype = dict(df.dtypes)[col]
-    out = df.join(maybe_broadcast(mapping), F.col(col) == F.col("__v"), "left")
+    out = df.join((mapping), F.col(col) == F.col("__v"), "left")
     return out.withColumn(col, F.col("__s").cast(dtype)).drop("__v", "__s")
 
 

@@ -14,7 +14,6 @@ from pyspark.sql.types import StructType
 
 from quarry.functions import is_double_text
 from quarry.operators import validation as val
-from quarry.operators.stats import maybe_broadcast
 from quarry.session import output_dir, read_table
 from quarry.sinks.files import write_parquet
 
@@ -87,7 +86,7 @@ def constraint_cleanse(claims: DataFrame, policies: DataFrame) -> DataFrame:
     tagged = val.impute_constant(tagged, "city", "XXXXX", where=ok)
     # One lookup per policy id serves the reference and the range check; it
     # has one row per id, so no claim is multiplied.
-    prices = maybe_broadcast(policies.where(F.col("policy_master_id").isNotNull())
+    prices = (policies.where(F.col("policy_master_id").isNotNull())
                              .groupBy(F.col("policy_master_id").alias("__pid"))
                              .agg(F.max("price").alias("__price")))
     tagged = tagged.join(prices, F.col("policy_master_id") == F.col("__pid"), "left")
@@ -101,7 +100,7 @@ def smoothing_outlier_cleanse(claims: DataFrame, bins: int = 10, k: float = 1.5)
     """Smooth age by bin boundaries, then reject amounts outside the
     interquartile fences.  Every input row is kept."""
     smoothed = val.smooth_by_bin_boundaries(claims, "age", bins)
-    return val.check_outliers(amount_as_double(smoothed), "claim_amount", k)
+    return val.check_outliers(amount_as_double(smoothed), "claim_amount", k, source=amount_as_double(claims))
 
 
 def claims_regex_validation(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -175,7 +174,7 @@ def range_check(spark: SparkSession, base_dir: str, low: float = PRICE_SHARE_LOW
                 high: float = PRICE_SHARE_HIGH) -> DataFrame:
     """Claim amounts outside a share of the joined policy price are rejected."""
     claims = _claims(spark, base_dir).select("claim_id", "policy_master_id", "claim_amount")
-    prices = maybe_broadcast(_policies(spark, base_dir).select("policy_master_id", "price"))
+    prices = (_policies(spark, base_dir).select("policy_master_id", "price"))
     joined = amount_as_double(claims.join(prices, "policy_master_id"))
     tagged = val.check_range(joined, "claim_amount", F.col("price") * low, F.col("price") * high)
     return tagged.select("claim_id", "claim_amount", "price", val.REASON)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.stats import maybe_broadcast
 from quarry.session import read_table
 from quarry.sinks.formats import write_avro
 from quarry.sources.formats import read_avro, read_xml
@@ -112,7 +111,7 @@ def topics_xml_to_avro(spark: SparkSession, src: str, dst: str) -> DataFrame:
     raw = read_xml(spark, src, TOPIC_ROW_TAG, TOPIC_XML_SCHEMA).withColumn(
         "__file", F.col("_metadata.file_path"))
     topics = topics_from_xml(raw, keep=("__file",))
-    roots = maybe_broadcast(root_attributes(spark, src))
+    roots = (root_attributes(spark, src))
     out = topics.join(roots, topics["__file"] == roots["file_path"], "left").drop("__file", "file_path")
     write_avro(out, dst)
     return read_avro(spark, dst)

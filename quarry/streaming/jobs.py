@@ -20,10 +20,13 @@ from quarry.sources.logs import COMMON_LOG_PATTERN, parse_common_log, utc_day
 BATCH = "batch_id"
 
 
-def file_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int = 1) -> DataFrame:
-    """A streaming DataFrame over the Parquet files arriving in ``path``."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(path))
+def file_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A streaming DataFrame over the Parquet files arriving in ``path``; a
+    micro-batch takes all new files unless a number is given."""
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(path)
 
 
 def _write_batch(df: DataFrame, table: str, batch_id: int) -> None:

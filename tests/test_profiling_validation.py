@@ -115,22 +115,14 @@ def test_outlier_bounds_are_valid(spark):
     assert flagged[1.0] is None and flagged[4.0] is None
 
 
-def test_smoothing_by_range_buckets_matches_brute_force(spark, monkeypatch):
-    from quarry.operators import stats
-
-    # Force the range-bucket path that large tables of distinct values take.
-    monkeypatch.setattr(stats, "SINGLE_RANGE_ROWS", 0)
+def test_smoothing_of_repeated_values_matches_brute_force(spark):
     values = [(i * 7919) % 97 for i in range(600)] + [50] * 300
     df = spark.createDataFrame([(v,) for v in values], "age int")
     got = sorted(r.age for r in val.smooth_by_bin_boundaries(df, "age", 10).collect())
     assert got == _brute_smooth(values, 10)
 
 
-def test_reference_check_without_broadcast_and_a_hot_key(spark, monkeypatch):
-    from quarry.operators import stats
-
-    # Force the shuffle join taken when the master side is not proven small.
-    monkeypatch.setattr(stats, "BROADCAST_ROW_LIMIT", 0)
+def test_reference_check_with_a_hot_key(spark):
     rows = spark.createDataFrame([("HOT",)] * 500 + [(f"K{i}",) for i in range(1000)], "k string")
     master = spark.createDataFrame([("HOT",)] + [(f"K{i}",) for i in range(0, 1000, 2)], "k string")
     tagged = val.check_reference(rows, master, "k")

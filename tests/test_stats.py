@@ -75,14 +75,10 @@ def test_quartile_example(spark):
     assert df.select(F.count("x")).first()[0] == 4
 
 
-def test_quantiles_by_range_buckets_match_brute_force(spark, monkeypatch):
-    from quarry.operators import stats
-
-    # Force the range-bucket path that large tables of distinct values take.
-    monkeypatch.setattr(stats, "SINGLE_RANGE_ROWS", 0)
+def test_quantiles_of_repeated_values_match_brute_force(spark):
     rng = random.Random(11)
     values = [float(rng.randint(0, 500)) for _ in range(2000)]
     df = spark.createDataFrame([(v,) for v in values], "x double")
-    got = stats.exact_quantiles(df, "x", (0.1, 0.25, 0.5, 0.75, 0.9))
+    got = exact_quantiles(df, "x", (0.1, 0.25, 0.5, 0.75, 0.9))
     for p, q in got.items():
         assert q == _brute_quantile(values, p)
