@@ -109,9 +109,12 @@ def _seating(owner, context, count, rest, totals: Totals, sample: int, rng) -> t
 
 def _unpack(column: pa.Array, kind: str) -> tuple[np.ndarray, np.ndarray]:
     """Numbers packed in binary values, and the row that each belongs to."""
-    values = [v or b"" for v in column.to_pylist()]
-    owner = np.repeat(np.arange(len(values)), [len(v) // np.dtype(kind).itemsize for v in values])
-    return np.frombuffer(b"".join(values), kind), owner
+    column = pc.fill_null(column, b"")
+    _, ends, data = column.buffers()
+    ends = np.frombuffer(ends, np.int32, len(column) + 1, 4 * column.offset) if len(column) else np.zeros(1, np.int32)
+    size = np.dtype(kind).itemsize
+    values = np.frombuffer(data, kind, (ends[-1] - ends[0]) // size, ends[0]) if ends[-1] > ends[0] else np.empty(0, kind)
+    return values, np.repeat(np.arange(len(column)), np.diff(ends) // size)
 
 
 def _pack(values: np.ndarray, sizes: np.ndarray, kind: str) -> pa.Array:
