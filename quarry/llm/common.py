@@ -18,10 +18,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` below the shared checkpoint folder and read it back.
 
     The table cuts the lineage, survives the loss of executors, and its known
-    size lets Spark choose the join.
+    size lets Spark choose the join.  What was shuffled for it is no longer
+    needed then; Spark deletes such files once the driver has collected its
+    garbage, which could otherwise be long after the disks are full.
     """
     path = output_dir(df.sparkSession, name)
     df.write.parquet(path)
+    df.sparkSession.sparkContext._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
