@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import contextlib
 import itertools
+import re
 import subprocess
 import threading
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def split_rows(df: DataFrame, predicates: Mapping[str, Column], otherwise: str = "otherwise") -> dict[str, DataFrame]:
@@ -45,14 +47,15 @@ def pipe_through(df: DataFrame, command: Sequence[str], schema: str, sep: str =
     lines and read its output lines back with ``schema``.
 
     The program must be installed on every executor; a non-zero exit fails
-    the task.  Nulls are sent as empty fields.
+    the task.  Nulls are sent as empty fields, and separators and line feeds
+    inside a value as blanks.  Empty fields come back as nulls.
     """
     spark = df.sparkSession
     cols = df.columns
 
     def lines(rows):
         for r in rows:
-            yield sep.join("" if r[c] is None else str(r[c]) for c in cols)
+            yield sep.join("" if r[c] is None else str(r[c]).replace(sep, " ").replace("\n", " ") for c in cols)
 
     def run(part):
         first = next(part := lines(part), None)
@@ -74,4 +77,7 @@ def pipe_through(df: DataFrame, command: Sequence[str], schema: str, sep: str =
             raise subprocess.CalledProcessError(program.returncode, list(command))
 
     text = spark.createDataFrame(df.rdd.mapPartitions(run).map(lambda s: (s,)), "value string")
-    return text.select(F.from_csv("value", schema, {"sep": sep}).alias("r")).select("r.*")
+    fields = F.split("value", re.escape(sep))
+    return text.select(*[
+        F.nullif(F.get(fields, F.lit(i)), F.lit("")).cast(f.dataType).alias(f.name) for i, f in enumerate(StructType.fromDDL(schema))
+    ])

@@ -160,6 +160,25 @@ def smooth_by_bin_boundaries(df: DataFrame, col: str, bins: int = 10) -> DataFra
     return out.withColumn(col, F.col("__s").cast(dtype)).drop("__v", "__s")
 
 
+def smooth_by_position(df: DataFrame, col: str, position: str, bins: int = 10) -> DataFrame:
+    """Replace each value by the nearer boundary of the bin that its position falls in.
+
+    With N the greatest position, a row's bin is ``(position - 1) * bins div
+    N``; rows without a position form one more bin.  The minimum is taken on a
+    tie, and nulls stay null and set no boundary.  N below 1 is an error.
+    """
+    n = df.agg(F.max(position)).first()[0]
+    if n is not None and n < 1:
+        raise ValueError(f"the greatest {position} must be at least 1, not {n}")
+    place = F.col(position).cast("decimal(20,0)") - 1
+    rows = df.withColumn("__bin", F.call_function("div", place * bins, F.lit(n or 1).cast("decimal(20,0)")))
+    bounds = rows.groupBy(F.col("__bin").alias("__of")).agg(F.min(col).alias("__min"), F.max(col).alias("__max"))
+    v, low, high = F.col(col), F.col("__min"), F.col("__max")
+    wide = lambda x: x.cast("double")
+    nearer = F.when(wide(v) - wide(low) <= wide(high) - wide(v), low).when(v.isNotNull(), high)
+    return rows.join(bounds, F.col("__bin").eqNullSafe(F.col("__of"))).withColumn(col, nearer).select(df.columns)
+
+
 def outlier_fences(df: DataFrame, col: str, k: float = 1.5) -> tuple[float, float] | None:
     """``(Q1 - k IQR, Q3 + k IQR)`` of the non-null values, or None."""
     q = exact_quantiles(df, col, (0.25, 0.75))

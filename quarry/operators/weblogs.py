@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -54,6 +54,42 @@ def compare_daily_uniques(df: DataFrame, visitor: str, day: str, period_a: tuple
     return out.limit(limit) if limit is not None else out
 
 
+def compare_visitors(df: DataFrame, visitor: str, day: str, period_a: tuple[str, str], period_b: tuple[str, str]) -> DataFrame:
+    """Visitors of two periods by day of month: how many came, came again, stayed away or are new."""
+    within = lambda p: F.col(day).between(F.lit(p[0]).cast("date"), F.lit(p[1]).cast("date"))
+    a, b = F.col("a"), F.col("b")
+    seen = (df.where((within(period_a) | within(period_b)) & F.col(visitor).isNotNull())
+            .groupBy(F.dayofmonth(day).alias("day"), F.col(visitor).alias("visitor"))
+            .agg(F.max(within(period_a)).alias("a"), F.max(within(period_b)).alias("b")))
+    return seen.groupBy("day").agg(
+        F.count_if(a).alias("visitors_a"), F.count_if(b).alias("visitors_b"), F.count_if(a & b).alias("returned"),
+        F.count_if(a & ~b).alias("lost"), F.count_if(~a & b).alias("gained"))
+
+
+def sessions(df: DataFrame, visitor: str, time: str, size: str, pause_minutes: int = 30) -> DataFrame:
+    """Visits of each visitor: requests with no pause of more than ``pause_minutes`` between them.
+
+    Requests are first summed by second and joined to visits within each day,
+    so that one busy visitor does not end up in one task; these are then
+    joined across midnight.
+    """
+    spans = (df.where(F.col(visitor).isNotNull() & F.col(time).isNotNull())
+             .groupBy(F.col(visitor).alias("addr"), F.col(time).alias("session_start"))
+             .agg(F.count("*").alias("requests"), F.coalesce(F.sum(size), F.lit(0)).alias("bytes"))
+             .withColumn("session_end", F.col("session_start")))
+
+    def joined(spans: DataFrame, keys: list) -> DataFrame:
+        order = Window.partitionBy(*keys).orderBy("session_start")
+        last = F.lag("session_end").over(order) + F.make_dt_interval(mins=F.lit(pause_minutes))
+        starts = spans.withColumn("new", (F.col("session_start") > last).cast("int"))
+        return (starts.withColumn("visit", F.sum(F.coalesce("new", F.lit(1))).over(order)).groupBy(*keys, "visit")
+                .agg(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+                     F.sum("requests").alias("requests"), F.sum("bytes").alias("bytes")))
+
+    by_day = joined(spans.withColumn("day", F.to_date("session_start")), ["addr", "day"])
+    return joined(by_day.drop("day", "visit"), ["addr"]).drop("visit")
+
+
 def profile_measures(df: DataFrame, measures: list[str]) -> DataFrame:
     """Per numeric column: row, null and distinct counts, min, max, mean and
     population variance, one output row per measure.
@@ -79,4 +115,4 @@ def profile_measures(df: DataFrame, measures: list[str]) -> DataFrame:
     return wide.select(F.inline(rows))
 
 
-__all__ = ["daily_uniques", "compare_daily_uniques", "profile_measures"]
+__all__ = ["daily_uniques", "compare_daily_uniques", "compare_visitors", "sessions", "profile_measures"]

@@ -129,8 +129,10 @@ def claims_full_cleansing(spark: SparkSession, base_dir: str, out_dir: str | Non
     that rejected a row (``regex``, ``constraint``, ``outlier``), null when
     the row is clean.  The clean and the reject tables are written.
     """
-    path = out_dir or output_dir(spark, "claims_full_cleansing")
-    claims = _claims(spark, base_dir)
+    return _cleansed(spark, _claims(spark, base_dir), base_dir, out_dir or output_dir(spark, "claims_full_cleansing"))
+
+
+def _cleansed(spark: SparkSession, claims: DataFrame, base_dir: str, path: str) -> DataFrame:
     cols = claims.columns
     regex = pattern_cleanse(claims)
     regex_rejected = amount_as_double(regex.filter(F.col(val.REASON).isNotNull())).withColumn("stage", F.lit("regex"))
@@ -147,6 +149,28 @@ def claims_full_cleansing(spark: SparkSession, base_dir: str, out_dir: str | Non
                          drop_from_valid=("stage",))
 
 
+def policies_with_rejected_claims(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Policies with at least one claim that the full cleansing rejects, as a worklist for review."""
+    rejected = claims_full_cleansing(spark, base_dir).where(F.col("stage").isNotNull())
+    return _policies(spark, base_dir).join(rejected.select("policy_master_id"), "policy_master_id", "left_semi")
+
+
+def policy_claims_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Claims, clean and rejected ones, and the clean amount of every policy; zeros for policies without claims."""
+    claims = _cleansed(spark, _claims(spark, base_dir).distinct(), base_dir, output_dir(spark, "policy_claims_summary"))
+    clean = F.col("stage").isNull()
+    sums = claims.groupBy("policy_master_id").agg(
+        F.count("*").alias("claims"), F.count_if(clean).alias("clean_claims"), F.count_if(~clean).alias("rejected_claims"),
+        F.sum(F.when(clean, F.col("claim_amount"))).alias("clean_amount"))
+    policies = _policies(spark, base_dir).select("policy_master_id", "make", "model")
+    return policies.join(sums, "policy_master_id", "left").fillna(0, sums.columns[1:])
+
+
+def smooth_age_by_position(spark: SparkSession, base_dir: str, position: str = "customer_id", bins: int = 10) -> DataFrame:
+    """Claimant ages smoothed within ranges of the customer number."""
+    return val.smooth_by_position(_claims(spark, base_dir).select("claim_id", "customer_id", "age"), "age", position, bins)
+
+
 def check_datatype(spark: SparkSession, base_dir: str, column: str = "age", type_name: str = "int") -> DataFrame:
     """Flag transaction values that are not of the declared type."""
     txns = read_table(spark, base_dir, "retail_txns")

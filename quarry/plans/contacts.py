@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import similarity as sim
+from quarry.operators.relational import pipe_through
 from quarry.operators.text import expand_abbreviations
 from quarry.session import output_dir, read_table
 from quarry.sinks.files import write_parquet
@@ -47,11 +48,11 @@ def similar_title_pairs(spark: SparkSession, base_dir: str, threshold: float = T
 
 
 def contact_title_clusters(spark: SparkSession, base_dir: str, threshold: float = TITLE_DISTANCE_THRESHOLD,
-                           out_dir: str | None = None) -> DataFrame:
+                           out_dir: str | None = None, metric: str = sim.OVERLAP) -> DataFrame:
     """Overlapping clusters of similar titles with the sorted names of the
     contacts holding them, written to a folder."""
     contacts = _expanded(spark, base_dir)
-    pairs = sim.similar_pairs(contacts, "job_title", threshold)
+    pairs = sim.similar_pairs(contacts, "job_title", threshold, metric)
     clusters = sim.star_clusters(pairs)
     members = clusters.select("titles", F.explode("titles").alias("job_title"))
     holders = contacts.where(F.col("name").isNotNull()).select("job_title", "name").distinct()
@@ -62,6 +63,18 @@ def contact_title_clusters(spark: SparkSession, base_dir: str, threshold: float
     return spark.read.parquet(path)
 
 
+def title_clusters_masi(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The title clusters by the MASI distance, which is stricter where neither title contains the other."""
+    return contact_title_clusters(spark, base_dir, metric=sim.MASI)
+
+
+def pipe_through_program(spark: SparkSession, base_dir: str, command: tuple[str, ...] = ("tr", "a-z", "A-Z"),
+                         schema: str = "contact_id bigint, name string, job_title string") -> DataFrame:
+    """Contacts sent through an external program on the workers, by default one that turns a-z into capitals."""
+    contacts = read_table(spark, base_dir, "contacts").select("contact_id", "name", "job_title")
+    return pipe_through(contacts, command, schema)
+
+
 _EXPAND = "job_title"
 for _short, _full in TITLE_ABBREVIATIONS:
     _EXPAND = f"replace({_EXPAND}, '{_short}', '{_full}')"

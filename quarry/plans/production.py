@@ -44,6 +44,24 @@ def production_integration(spark: SparkSession, base_dir: str, out_dir: str | No
     return ordered
 
 
+def production_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products made as listed, made though unlisted, and listed but never made, by unit."""
+    runs, up, units = _tables(spark, base_dir)
+    pair = ["manufacturing_unit_id", "product_id"]
+    made = runs.groupBy(pair).agg(F.count("*").alias("runs"), F.sum("produced_quantity").alias("produced_quantity")).alias("made")
+    listed = up.select(pair).distinct().withColumn("listed", F.lit(True)).alias("listed")
+    same = [F.col(f"made.{k}").eqNullSafe(F.col(f"listed.{k}")) for k in pair]
+    both = made.join(listed, same[0] & same[1], "full")
+    status = F.when(F.col("runs").isNull(), "idle").when(F.col("listed").isNull(), "unlisted").otherwise("matched")
+    known = units.select(F.col("manufacturing_unit_id").alias("known")).distinct()
+    return (both.select(*[F.coalesce(f"made.{k}", f"listed.{k}").alias(k) for k in pair], status.alias("status"),
+                        "runs", "produced_quantity")
+            .join(known, F.col("manufacturing_unit_id") == F.col("known"), "left")
+            .select(*pair, "status", F.col("known").isNotNull().alias("unit_known"),
+                    F.coalesce("runs", F.lit(0)).alias("runs"),
+                    F.coalesce("produced_quantity", F.lit(0)).alias("produced_quantity")))
+
+
 def _cost(spark: SparkSession, base_dir: str, kind: str, out_dir: str | None) -> DataFrame:
     runs, up, units = _tables(spark, base_dir)
     path = out_dir or output_dir(spark, f"production_cost_{kind}")

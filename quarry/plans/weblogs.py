@@ -68,6 +68,18 @@ def daily_unique_visitors(spark: SparkSession, base_dir: str, threshold: int = 2
             .orderBy("date_a"))
 
 
+def visitor_turnover(spark: SparkSession, base_dir: str, period_a: tuple[str, str] = ("2023-07-01", "2023-07-31"),
+                     period_b: tuple[str, str] = ("2023-08-01", "2023-08-31")) -> DataFrame:
+    """Hosts that returned, stayed away or are new, for each day of month of two periods."""
+    parsed = logs.parse_common_log(_lines(spark, base_dir, "access_log"), whole_line=True)
+    return ops.compare_visitors(parsed.select("addr", logs.utc_day("time").alias("day")), "addr", "day", period_a, period_b)
+
+
+def visitor_sessions(spark: SparkSession, base_dir: str, pause_minutes: int = 30) -> DataFrame:
+    """Visits of each host: requests without a pause of more than 30 minutes between them."""
+    return ops.sessions(logs.parse_common_log(_lines(spark, base_dir, None)), "addr", "time", "bytes", pause_minutes)
+
+
 def weblog_bytes_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Numeric profile of response bytes and status over parsed access lines."""
     parsed = logs.parse_common_log(_lines(spark, base_dir, None))
