@@ -64,10 +64,12 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     return topk.top_k(read_table(spark, base_dir, "embeddings"), F.col("vec_id") % 20 == 0)
 
 
-def encoded_vocabulary(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
-    """Every distinct word of the documents with its uses and SentencePiece ids."""
+def encoded_documents(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
+    """The SentencePiece ids of every document, and the text that they decode to."""
     table = pieces.piece_table(spark, model_path or pieces.default_model())
-    return pieces.encoded_vocabulary(read_table(spark, base_dir, "documents"), table)
+    coded = pieces.encode(read_table(spark, base_dir, "documents"), table)
+    # The encoder puts a blank in front of each text.
+    return coded.select("doc_id", "ids", F.regexp_replace(pieces.decoded(F.col("ids"), table), "^ ", "").alias("decoded"))
 
 
 def packed_documents(spark: SparkSession, base_dir: str, ranks_path: str | None = None) -> DataFrame:

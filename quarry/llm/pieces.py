@@ -3,7 +3,7 @@
 A word's possible pieces are the edges of a lattice: all its short substrings
 that the piece table holds.  They come from an explode and an equi-join, and a
 fold over the edges keeps the best path to each position.  Each distinct word
-of the corpus is encoded once.
+of the corpus is encoded once, and a join gives its ids to every text it is in.
 """
 
 from __future__ import annotations
@@ -113,7 +113,8 @@ def encoded_vocabulary(docs: DataFrame, pieces: DataFrame, text_col: str = "text
 def encode(docs: DataFrame, pieces: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(doc_id, ids)``: the piece ids of every text; null and empty texts have none."""
     rows = docs.select(F.col(id_col).alias("doc_id"), F.posexplode_outer(words_of_text(F.col(text_col).cast("string"))).alias("at", "word"))
-    codes = encoded_vocabulary(docs, pieces, text_col).select("word", "ids")
+    # Stored, so that Spark can split the many rows of a common word in the join below.
+    codes = stored(encoded_vocabulary(docs, pieces, text_col).select("word", "ids"), "word-pieces")
     ids = F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("at", "ids"))), lambda x: F.coalesce(x["ids"], F.array().cast("array<int>"))))
     return rows.join(codes, "word", "left").groupBy("doc_id").agg(ids.alias("ids"))
 

@@ -1,7 +1,7 @@
 import sentencepiece
 from pyspark.sql import functions as F
 
-from quarry.llm import pieces
+from quarry.llm import jobs, pieces
 
 TEXTS = [
     None,
@@ -45,3 +45,11 @@ def test_round_trip_and_best_path(spark, documents):
 
 def test_empty_table(spark, documents):
     assert pieces.encoded_vocabulary(documents([]), pieces.piece_table(spark, pieces.default_model())).collect() == []
+
+
+def test_job_encodes_and_decodes_every_document(spark, documents, tmp_path):
+    documents(list(enumerate(TEXTS))).write.parquet(str(tmp_path / "documents.parquet"))
+    library = sentencepiece.SentencePieceProcessor(model_file=pieces.default_model())
+    rows = {r["doc_id"]: r for r in jobs.encoded_documents(spark, str(tmp_path)).collect()}
+    assert {i: r["decoded"] for i, r in rows.items()} == {i: t or "" for i, t in enumerate(TEXTS)}
+    assert all(library.decode(r["ids"]) == r["decoded"] for r in rows.values())
