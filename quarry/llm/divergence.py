@@ -55,7 +55,7 @@ def measures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", la
 
     A null text counts as empty.  ``classes`` holds upper-case letters, digits,
     white space, sentence marks, symbols and all others; ``common`` the common
-    words in the order of :func:`vocabulary`.
+    words in the order of :func:`vocabulary`, then all other words as one.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     left = lambda pattern, value=F.col("text"): F.length(F.regexp_replace(value, pattern, "")).cast("bigint")
@@ -92,6 +92,7 @@ def measures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", la
     order = F.array_sort(F.transform("hashes", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
     df = df.withColumn("order", F.when(F.size("hashes") > F.size(F.array_distinct("hashes")), order))
     df = df.withColumn("common", F.array(*found))
+    other_words = F.col("n_words") - F.aggregate("common", F.lit(0).cast("bigint"), lambda a, x: a + x)
     return df.select(
         "doc_id",
         "lang",
@@ -101,9 +102,8 @@ def measures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", la
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint").alias("n_dup_lines"),
         F.when(F.col("order").isNotNull(), _repeated_words(F.col("order"))).otherwise(F.lit(0).cast("bigint")).alias("n_repeat_words"),
         F.array(F.col("upper"), F.col("digits"), spaces, F.col("marks"), F.col("n_symbols"), others).alias("classes"),
-        "common",
+        F.concat("common", F.array(other_words)).alias("common"),
         "n_chars",
-        F.aggregate("common", F.lit(0).cast("bigint"), lambda a, x: a + x).alias("n_common"),
     )
 
 
@@ -130,7 +130,7 @@ def references(measured: DataFrame) -> dict[str, tuple[list[float], list[float]]
     class, which junk hardly moves, and the sum of each common word.  At most
     one row for each language of ``COMMON_WORDS`` reaches the driver.
     """
-    sizes = {"classes": 6, "common": len(vocabulary())}
+    sizes = {"classes": 6, "common": len(vocabulary()) + 1}
     sums = [F.percentile_approx(F.col("classes")[i] / F.col("n_chars"), 0.5, 1000).alias(f"classes{i}") for i in range(6)]
     sums += [F.sum(F.col("common")[i]).alias(f"common{i}") for i in range(sizes["common"])]
     rows = measured.where(~F.col("base_failed") & F.col("lang").isin(list(COMMON_WORDS))).groupBy("lang").agg(*sums)
@@ -144,9 +144,9 @@ def quality(
     text_col: str = "text",
     lang_col: str = "lang",
     max_class_distance: float = 0.22,
-    max_word_distance: float = 0.7,
+    max_word_distance: float = 0.22,
     min_chars: int = 200,
-    min_common: int = 30,
+    min_words: int = 100,
 ) -> DataFrame:
     """Measures and verdict of every document.
 
@@ -154,7 +154,8 @@ def quality(
     of their words in repeated five-word windows.  Of the others, those are
     kept whose histograms lie near the reference of some language.  Character
     classes are judged from ``min_chars`` characters on and common words from
-    ``min_common`` occurrences on, since short texts scatter.  Where the corpus
+    ``min_words`` words on, since short texts scatter.
+    A word distance of 0.22 best parts good from bad among texts labelled by quality.  Where the corpus
     gives no reference (an empty table, no listed language), only the base
     rules decide.
     """
@@ -163,11 +164,11 @@ def quality(
     known = references(measured)
     near = lambda column, total, k: F.least(*(distance(F.col(column), F.col(total), r[k]) for r in known.values()), F.lit(1.0))
     if known:
-        result = measured.select("*", near("classes", "n_chars", 0).alias("class_distance"), near("common", "n_common", 1).alias("word_distance"))
+        result = measured.select("*", near("classes", "n_chars", 0).alias("class_distance"), near("common", "n_words", 1).alias("word_distance"))
     else:
         result = measured.select("*", F.lit(0.0).alias("class_distance"), F.lit(0.0).alias("word_distance"))
     odd = ((F.col("n_chars") >= min_chars) & (F.col("class_distance") > max_class_distance)) | (
-        (F.col("n_common") >= min_common) & (F.col("word_distance") > max_word_distance)
+        (F.col("n_words") >= min_words) & (F.col("word_distance") > max_word_distance)
     )
     return result.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",

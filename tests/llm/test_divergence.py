@@ -22,6 +22,14 @@ def measured(text):
     return len(words), sum(map(len, words)), sum((text or "").count(c) for c in "#*$%&|<>"), len(lines) - len(set(lines)), len(repeated)
 
 
+def test_long_text_without_common_words_is_dropped(spark):
+    """Document 500 is invented: 300 different words, none of them common."""
+    rows = [r for r in texts() if r[0] >= 10] + [(500, " ".join(f"{a}{b}{c}ov" for a in "bdfglm" for b in "aeiou" for c in "bdfglmnrst"), "en")]
+    got = {r["doc_id"]: r for r in divergence.quality(spark.createDataFrame(rows, "doc_id bigint, text string, lang string")).collect()}
+    assert not got[500]["base_failed"] and not got[500]["kept"]
+    assert got[11]["kept"]
+
+
 def test_measures_and_verdicts(spark):
     rows = texts()
     df = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
