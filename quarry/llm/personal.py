@@ -124,6 +124,10 @@ def _features(words: list[str]) -> list[list[str]]:
     ]
 
 
+#: Words of a line whose scores are held at once.
+STEPS = 400
+
+
 @dataclass
 class RandomField:
     """Weights of a linear chain over tags: outside, then first and later words of each kind."""
@@ -137,21 +141,30 @@ class RandomField:
         found = [[[self.index.get(f, 0) for f in word] for word in _features(words)] for words in lines]
         out = np.zeros((len(lines), max(map(len, found)), 6), np.int64)
         for k, line in enumerate(found):
-            out[k, : len(line)] = line
+            if line:
+                out[k, : len(line)] = line
         return out
 
+    def scores(self, lines: list[list[str]], start: int) -> np.ndarray:
+        """Scores of the tags of the next ``STEPS`` words from ``start`` on, which see their neighbours on both sides."""
+        before = min(start, 1)
+        rows = self.rows([line[start - before : start + STEPS + 1] for line in lines])
+        return self.emit[rows[:, before : before + STEPS]].sum(axis=2)
+
     def decode(self, lines: list[list[str]]) -> list[np.ndarray]:
         """The likeliest tags of each line, by the Viterbi algorithm over all lines at once."""
-        scores = self.emit[self.rows(lines)].sum(axis=2)
-        n, steps, tags = scores.shape
-        back = np.zeros((n, steps, tags), np.int8)
-        best = scores[:, 0] + self.move[0]
         ends = np.array([len(line) for line in lines])
+        n, steps = len(lines), ends.max()
+        back = np.zeros((n, steps, len(self.move)), np.int8)
+        scores = self.scores(lines, 0)
+        best = scores[:, 0] + self.move[0]
         last = np.where((ends == 1)[:, None], best, 0)
         for t in range(1, steps):
+            if t % STEPS == 0:
+                scores = self.scores(lines, t)
             each = best[:, :, None] + self.move
             back[:, t] = each.argmax(axis=1)
-            best = each.max(axis=1) + scores[:, t]
+            best = each.max(axis=1) + scores[:, t % STEPS]
             last = np.where((ends == t + 1)[:, None], best, last)
         tag = last.argmax(axis=1)
         out = np.zeros((n, steps), np.int8)
@@ -220,7 +233,7 @@ def _field_spans(texts: list[str], model: RandomField) -> list[list[tuple[int, i
     """Spans by the random field.
 
     Only lines with a digit, ``@`` or its spelling are decoded: every kind has
-    one, and a span without is dropped.  Lines are cut into runs of at most 400 words.
+    one, and a span without is dropped.  Lines are decoded whole, long ones fewer at a time.
     """
     found: list[list[tuple[int, int, int]]] = [[] for _ in texts]
     runs = []
@@ -231,11 +244,15 @@ def _field_spans(texts: list[str], model: RandomField) -> list[list[tuple[int, i
         for line in text.split("\n"):
             if _MARK.search(line):
                 words = [(offset + m.start(), m[0]) for m in _WORD.finditer(line)]
-                runs += [(k, words[i : i + 400]) for i in range(0, len(words), 400)]
+                runs.append((k, words))
             offset += len(line) + 1
     runs.sort(key=lambda run: len(run[1]))
-    for start in range(0, len(runs), 256):
-        part = runs[start : start + 256]
+    start = 0
+    while start < len(runs):
+        end = start + 1
+        while end < min(len(runs), start + 256) and (end + 1 - start) * len(runs[end][1]) <= 256 * STEPS:
+            end += 1
+        part, start = runs[start:end], end
         for (k, words), tags in zip(part, model.decode([[w for _, w in words] for _, words in part])):
             for i in np.flatnonzero(tags % 2).tolist():
                 j = i

@@ -71,3 +71,13 @@ def test_field_on_held_out_lines():
     for text, want in held_out.items():
         (_, spans), = personal.all_spans([text], model)
         assert [text[a:b] for a, _, b in spans] == ([want] if want else [])
+
+
+def test_field_finds_spans_anywhere_in_long_lines():
+    """The numbers are invented."""
+    model = personal.train(personal.read_labelled(personal.LABELLED_LINES))
+    for wanted, ahead in (("(031) 555-0177", "please ring"), ("4929 0000 1111 2223", "use card")):
+        for n in (*range(393, 401), 798):
+            text = "word " * n + f"{ahead} {wanted} tonight" + " word" * 500
+            (_, spans), = personal.all_spans([text], model)
+            assert [text[a:b] for a, _, b in spans] == [wanted]
