@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import chat, divergence, language_model, linededup, packing, personal, pieces, simhash, topk, toxicity
+from quarry.llm import chat, divergence, language_model, linededup, packing, personal, pieces, recompression, simhash, topk, toxicity
 from quarry.session import read_table
 
 
@@ -82,6 +82,12 @@ def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
     return personal.find(read_table(spark, base_dir, "documents"))
 
 
+def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of each document repeats passages of 50 words or more of an earlier one, and a digest of the rest."""
+    kept = recompression.without_repeats(read_table(spark, base_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
 def formatted_conversations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts and digests of all conversations after formatting for training.
 
