@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 from quarry.llm.common import map_arrow, slices, stored
 
 #: Rounds of pairing.  A round shortens a text by about a quarter.
-ROUNDS = 12
+ROUNDS = 6
 #: Words parsed at a time.
-CHUNK = 1 << 19
+CHUNK = 1 << 18
 #: Text bytes read at a time.
-SLICE = 4 << 20
+SLICE = 1 << 20
 
 _ODD = tuple(np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93))
 _BASES = (0x5851F42D4C957F2D, 0x2545F4914F6CDD1D)
@@ -109,10 +109,10 @@ def symbols(line: np.ndarray) -> list[tuple[np.ndarray, ...]]:
 def anchored(line: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
     """Group the windows of a line by the symbol that they choose.
 
-    A window chooses the first symbol of the highest level that its own words
-    decide; equal windows thus choose equal symbols.  Gives, for each run of
-    neighbouring windows with one choice, its first window, their number and
-    the symbol's name.
+    Of the symbols that its own words decide, a window takes the highest level
+    and there the least name, mixed anew; equal windows thus choose equal symbols,
+    and neighbours mostly the same one.  Gives, for each run of neighbouring
+    windows with one choice, its first window, their number and the symbol's name.
     """
     ends = np.flatnonzero(line == 0)
     at = np.arange(len(line))
@@ -125,10 +125,17 @@ def anchored(line: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
         fits = right - left <= window
         own, left, right = own[fits], left[fits], right[fits]
         if len(own) and len(todo):
-            near = np.searchsorted(left, starts[todo])
-            found = near < len(own)
-            found &= right[np.minimum(near, len(own) - 1)] <= starts[todo] + window
-            choice[todo[found]] = base + near[found]
+            first = np.searchsorted(left, starts[todo])
+            last = np.searchsorted(right, starts[todo] + window, "right") - 1
+            found = first <= last
+            first, last = first[found], last[found]
+            order = _mixed(own)
+            best, least = first.copy(), order[first]
+            for step in range(1, int((last - first).max(initial=0)) + 1):
+                at = np.minimum(first + step, last)
+                less = order[at] < least
+                best[less], least[less] = at[less], order[at[less]]
+            choice[todo[found]] = base + best
             todo = todo[~found]
             name.append(own)
             base += len(own)

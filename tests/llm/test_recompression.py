@@ -37,10 +37,9 @@ def made_up(seed, vocabulary):
 
 
 @pytest.mark.parametrize("vocabulary, chunk", [(2, 1 << 19), (16, 1 << 19), (5, 37)])
-def test_equals_comparison_of_all_windows(spark, documents, vocabulary, chunk, monkeypatch):
+def test_equals_comparison_of_all_windows(vocabulary, chunk, monkeypatch):
     rows = made_up(vocabulary, vocabulary)
-    found = [r for batch in [rows] for r in _local(batch, 10, chunk, monkeypatch)]
-    assert found == expected(rows, 10)
+    assert _local(rows, 10, chunk, monkeypatch) == expected(rows, 10)
 
 
 def _local(rows, window, chunk, monkeypatch):
@@ -91,4 +90,4 @@ def test_long_texts_meet_at_few_symbols():
     rng = np.random.default_rng(1)
     line = np.r_[0, rng.integers(1, 1 << 63, 20_000, np.uint64) | np.uint64(1), 0].astype(np.uint64)
     start, windows, _ = recompression.anchored(line, 50)
-    assert windows.sum() == 20_000 - 49 and len(start) < 20_000 / 8
+    assert windows.sum() == 20_000 - 49 and len(start) < 20_000 / 10
