@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.common import map_arrow, slices, stored
+from quarry.llm.common import discard, map_arrow, slices, stored
 
 #: Rounds of pairing.  A round shortens a text by about a quarter.
 ROUNDS = 6
@@ -216,11 +216,12 @@ def repeated_sections(docs: DataFrame, window: int = 50, id_col: str = "doc_id",
     found = stored(found, "sections")
     # One row for each distinct section, however many documents share it.
     distinct = found.groupBy("a", "b").agg(F.min("doc").alias("first"), F.max("doc").alias("last"), F.first("symbol").alias("symbol"))
-    distinct = stored(distinct, "distinct-sections")
+    sections = stored(distinct, "distinct-sections")
     # A symbol that stands in different sections may mark a repeat that ends within them.
-    met = distinct.groupBy("symbol").agg(F.min("first").alias("least"), F.max("first").alias("most")).where("least < most")
-    distinct = distinct.join(met, "symbol", "left").select("a", "b", "first", (F.col("first") < F.col("last")).alias("shared"), F.col("most").isNotNull().alias("open"))
+    met = sections.groupBy("symbol").agg(F.min("first").alias("least"), F.max("first").alias("most")).where("least < most")
+    distinct = sections.join(met, "symbol", "left").select("a", "b", "first", (F.col("first") < F.col("last")).alias("shared"), F.col("most").isNotNull().alias("open"))
     judged = stored(found.drop("symbol").join(distinct.where("shared or open"), ["a", "b"]).where("first < doc or open").drop("a", "b"), "judged-sections")
+    discard(found, sections)
     whole = judged.where("first < doc").select("doc", "tag", "start", "windows")
     listed = _listed(judged.where("first = doc"))
     singles = map_arrow(rows.join(listed, ["doc", "tag"]), lambda batches: _windows(batches, window), "a bigint, b bigint, doc bigint, tag int, start int")
