@@ -37,9 +37,8 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def toxicity_model(spark: SparkSession, base_dir: str) -> toxicity.FactorizationMachine:
     """Fit on labelled documents outside of fold 2 of 4."""
-    docs = read_table(spark, base_dir, "documents").where(_fold(4) != 2)
-    labels = read_table(spark, base_dir, "labels").select("doc_id", "toxic")
-    return toxicity.train(docs.select("doc_id", "text").join(labels, "doc_id"))
+    labels = read_table(spark, base_dir, "labels").where(_fold(4) != 2)
+    return toxicity.train(read_table(spark, base_dir, "documents"), labels)
 
 
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:

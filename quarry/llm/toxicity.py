@@ -142,14 +142,18 @@ def fit(
     return model
 
 
-def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", max_rows: int = 20_000, buckets: int = 1 << 20) -> FactorizationMachine:
-    """Fit on at most ``max_rows`` labelled rows, chosen by the hash of their text.
+def train(
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", max_rows: int = 20_000, buckets: int = 1 << 20
+) -> FactorizationMachine:
+    """Fit on at most ``max_rows`` labels, chosen by the hash of their document's id.
 
-    The bound keeps the driver's memory fixed.  Rows without a label of 0 or 1
-    are left out.
+    The bound keeps the driver's memory fixed.  Labels other than 0 and 1 are
+    left out, as are those without a document.  Texts are turned into terms
+    where they are read, and only the terms move.
     """
-    rows = labelled.select(F.col(text_col).cast("string").alias("text"), F.col(label_col).cast("int").alias("label"))
-    rows = rows.where("label in (0, 1)").orderBy(F.xxhash64("text"), "label").limit(max_rows)
+    chosen = labels.select(F.col(id_col).cast("bigint").alias("id"), F.col(label_col).cast("int").alias("label")).where("label in (0, 1)")
+    chosen = chosen.orderBy(F.xxhash64("id"), "id", "label").limit(max_rows)
+    rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text")).join(F.broadcast(chosen), "id")
 
     def run(batches):
         for batch in batches:
@@ -157,9 +161,11 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
                 at, terms = _terms(part.column("text"), buckets)
                 ends = np.r_[0, np.cumsum(np.bincount(at, minlength=part.num_rows))].astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(terms.astype(np.int32)))
-                yield pa.RecordBatch.from_arrays([lists, part.column("label")], ["terms", "label"])
+                yield pa.RecordBatch.from_arrays([part.column("id"), lists, part.column("label")], ["id", "terms", "label"])
 
-    found = map_arrow(rows, run, "terms array<int>, label int").toArrow()
+    # One document for each label, unless ids repeat.
+    found = map_arrow(rows, run, "id bigint, terms array<int>, label int").limit(2 * max_rows).toArrow()
+    found = found.sort_by([("id", "ascending"), ("label", "ascending")])
     lists = [x.values.to_numpy() for x in found.column("terms")]
     return fit(list(zip(lists, found.column("label").to_pylist())), buckets)
 
