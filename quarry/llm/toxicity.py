@@ -53,7 +53,7 @@ def _terms(texts: pa.Array, buckets: int, wanted: np.ndarray | None = None) -> t
 
 @dataclass
 class FactorizationMachine:
-    """Weights of the hashed terms; ``used`` marks buckets that were learned."""
+    """Weights of the hashed terms that were learned; ``used`` marks their buckets."""
 
     buckets: int
     bias: float
@@ -69,9 +69,9 @@ class FactorizationMachine:
             pairs += np.bincount(rows, each, n) ** 2 - np.bincount(rows, each * each, n)
         return self.bias + linear + pairs / 2
 
-    def score(self, texts: pa.Array) -> np.ndarray:
-        rows, terms = _terms(texts, self.buckets, self.used)
-        return _sigmoid(self.margins(rows, terms, len(texts)))
+    def slots(self) -> np.ndarray:
+        """The place of each used bucket among the weights."""
+        return np.cumsum(self.used, dtype=np.int32) - 1
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -111,13 +111,13 @@ def fit(
     labels = np.array([y for _, y in rows], float)
     share = (labels.sum() + 1e-3) / (len(labels) + 1) if len(labels) else 1e-9
     used = _telling(rows, labels, buckets, most_terms)
-    model = FactorizationMachine(
-        buckets, float(np.log(share / (1 - share))), used, np.zeros(buckets), np.where(used[:, None], rng.normal(0, 0.01, (buckets, factors)), 0)
-    )
+    known = int(used.sum())
+    model = FactorizationMachine(buckets, float(np.log(share / (1 - share))), used, np.zeros(known), rng.normal(0, 0.01, (known, factors)))
     if len(np.unique(labels)) < 2:
         return model
-    kept = [np.asarray(t, np.int64)[used[np.asarray(t, np.int64)]] for t, _ in rows]
-    squares, bias_square = np.full((buckets, factors + 1), 1e-6), 1e-6
+    slots = model.slots()
+    kept = [slots[t][used[t]] for t, _ in rows]
+    squares, bias_square = np.full((known, factors + 1), 1e-6), 1e-6
     for _ in range(passes):
         order = rng.permutation(len(kept))
         for chosen in np.array_split(order, max(1, len(order) // 256)):
@@ -176,16 +176,14 @@ def score(docs: DataFrame, model: FactorizationMachine, id_col: str = "doc_id",
     Only distinct terms count, so repeated words and long texts need no
     special treatment.  An empty table gives an empty result.
     """
-    slots = np.cumsum(model.used, dtype=np.int32) - 1
-    small = (model.buckets, model.bias, model.used, slots, model.weights[model.used], model.factors[model.used])
-    sent = docs.sparkSession.sparkContext.broadcast(small)
+    sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches):
-        buckets, bias, used, slots, weights, factors = sent.value
-        own = FactorizationMachine(buckets, bias, used, weights, factors)
+        own = sent.value
+        slots = own.slots()
         for batch in batches:
             for part in slices(batch, "text"):
-                rows, terms = _terms(part.column("text"), buckets, used)
+                rows, terms = _terms(part.column("text"), own.buckets, own.used)
                 scores = _sigmoid(own.margins(rows, slots[terms], part.num_rows))
                 yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(scores)], ["id", "score"])
 
