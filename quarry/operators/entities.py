@@ -4,8 +4,8 @@ The default tagger is rule-based (closed-class word lists, capitalisation,
 digits and suffixes) and written as native column expressions, so it runs
 inside the scan with no Python.  It is far less accurate than a trained
 model; any function from (token, position) columns to a tag column can be
-passed instead.  Entity mentions are maximal runs of proper-noun tokens in
-a sentence, labelled by joining a gazetteer of known names.
+passed instead.  Entity mentions are the known names of a gazetteer, found by
+longest match, and the runs of proper nouns around them.
 """
 
 from __future__ import annotations
@@ -72,28 +72,47 @@ def tag_tokens(docs: DataFrame, tagger: Callable[[Column, Column], Column] = rul
     return toks.withColumn("tag", tagger(F.col("token"), F.col("position")))
 
 
+def known_names(tagged: DataFrame, gazetteer: DataFrame, doc_id: str = "doc_id") -> DataFrame:
+    """Names of the gazetteer in running text: ``(doc_id, sentence, start, words, entity, label)``.
+
+    From left to right, the longest name that begins at a token is taken and its
+    tokens are used up.  The gazetteer's first words tell at which tokens, and
+    for how many words, a lookup is worth while; the lookup itself compares whole
+    names, so a first word that many names share costs no more than a rare one.
+    A name with several labels keeps the first one in order.
+    """
+    words = F.regexp_extract_all("name", F.lit(TOKEN_PATTERN), 0)
+    names = gazetteer.select(words.alias("words"), "label").where(F.size("words") > 0)
+    names = names.groupBy(F.array_join("words", " ").alias("entity"), F.element_at("words", 1).alias("token"), F.size("words").alias("words")).agg(F.min("label").alias("label"))
+    longest = names.agg(F.max("words")).first()[0] or 1
+    firsts = names.groupBy("token").agg(F.collect_set("words").alias("lengths"))
+    ahead = Window.partitionBy(doc_id, "sentence").orderBy("position").rowsBetween(0, longest - 1)
+    starts = tagged.withColumn("ahead", F.collect_list("token").over(ahead)).join(firsts, "token")
+    tried = starts.select(doc_id, "sentence", F.col("position").alias("start"), "ahead", F.explode("lengths").alias("words"))
+    tried = tried.where(F.size("ahead") >= F.col("words")).withColumn("entity", F.array_join(F.slice("ahead", 1, F.col("words")), " "))
+    found = tried.drop("ahead").join(names.select("entity", "words", "label"), ["entity", "words"])
+    # A sentence's candidates in order, longest first; each is taken if it begins after the last one taken.
+    ordered = found.groupBy(doc_id, "sentence").agg(F.sort_array(F.collect_list(F.struct("start", (-F.col("words")).alias("shorter"), "entity", "label"))).alias("found"))
+    none = F.filter("found", lambda _: F.lit(False))
+    end = lambda taken: F.when(F.size(taken) == 0, 0).otherwise(F.element_at(taken, -1)["start"] - F.element_at(taken, -1)["shorter"])
+    taken = F.aggregate("found", none, lambda taken, each: F.when(each["start"] >= end(taken), F.concat(taken, F.array(each))).otherwise(taken))
+    return ordered.select(doc_id, "sentence", F.inline(taken)).select(doc_id, "sentence", "start", (-F.col("shorter")).alias("words"), "entity", "label")
+
+
 def extract_entities(tagged: DataFrame, gazetteer: DataFrame, default_label: str = "ENTITY",
                      doc_id: str = "doc_id") -> DataFrame:
-    """``(doc_id, sentence, entity, label)``: maximal runs of ``NNP`` tokens
-    of a sentence, labelled from the gazetteer ``(name, label)`` when the run
-    is a known name, else ``default_label``.  A capitalised word that opens a
-    sentence belongs to a run only if the run is a known name with it.
+    """``(doc_id, sentence, entity, label)`` for every mention in running text.
 
-    Runs are found per sentence (gaps and islands over positions), so each
-    window holds one sentence.
+    Names of the gazetteer ``(name, label)`` are mentions wherever they stand,
+    also inside a longer run of capitalised words.  The proper nouns
+    (``NNP``) around them form mentions of their own, run by run, with
+    ``default_label``.
     """
-    opens = (F.col("position") == 1) & F.col("token").rlike(r"^\p{Lu}")
-    proper = tagged.where((F.col("tag") == "NNP") | opens)
+    known = known_names(tagged, gazetteer, doc_id)
+    used = known.select(doc_id, "sentence", F.explode(F.sequence("start", F.col("start") + F.col("words") - 1)).alias("position"))
+    rest = tagged.where(F.col("tag") == "NNP").join(used, [doc_id, "sentence", "position"], "left_anti")
     w = Window.partitionBy(doc_id, "sentence").orderBy("position")
-    islands = proper.withColumn("__run", F.col("position") - F.row_number().over(w))
-    mentions = islands.groupBy(doc_id, "sentence", "__run").agg(
-        F.transform(F.sort_array(F.collect_list(F.struct("position", "token"))), lambda e: e["token"]).alias("run"),
-        F.min("position").alias("start"))
-    mentions = mentions.withColumn("entity", F.array_join("run", " ")).withColumn(
-        "rest", F.when(F.col("start") == 1, F.array_join(F.slice("run", 2, F.greatest(F.size("run") - 1, F.lit(1))), " ")))
-    names = (gazetteer.select(F.col("name").alias("entity"), "label").dropDuplicates(["entity"]))
-    found = mentions.join(names, "entity", "left")
-    kept = found.where(F.col("label").isNotNull() | F.col("rest").isNull()).select(doc_id, "sentence", "entity", "label")
-    cut = found.where(F.col("label").isNull() & (F.col("rest") != "")).select(doc_id, "sentence", F.col("rest").alias("entity"))
-    both = kept.unionByName(cut.join(names, "entity", "left").select(doc_id, "sentence", "entity", "label"))
-    return both.withColumn("label", F.coalesce("label", F.lit(default_label)))
+    runs = rest.withColumn("run", F.col("position") - F.row_number().over(w)).groupBy(doc_id, "sentence", "run").agg(
+        F.sort_array(F.collect_list(F.struct("position", "token"))).alias("tokens"))
+    others = runs.select(doc_id, "sentence", F.array_join("tokens.token", " ").alias("entity"), F.lit(default_label).alias("label"))
+    return known.select(doc_id, "sentence", "entity", "label").unionByName(others)

@@ -10,12 +10,17 @@ single place.
 from __future__ import annotations
 
 import math
+import struct
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.session import output_dir, shared_dir, shuffle_partitions
+from quarry.session import shared_dir, shuffle_partitions
+
+#: Rows up to which the values of a cell are counted one by one.
+FEW_ROWS = 1 << 16
+_LOW_BITS = (1 << 63) - 1
 
 
 def _c(c) -> Column:
@@ -107,40 +112,60 @@ def quantile_ranks(n: int, p: float) -> tuple[int, int]:
     return r1, r2
 
 
+def ordered_bits(value: Column) -> Column:
+    """A number's 64 bits as a bigint that sorts like the number; NaN comes last."""
+    bits = F.java_method(F.lit("java.lang.Double"), F.lit("doubleToLongBits"), value.cast("double") + F.lit(0.0)).cast("bigint")
+    return F.when(bits >= 0, bits).otherwise(bits.bitwiseXOR(F.lit(_LOW_BITS)))
+
+
+def _number(key: int) -> float:
+    return struct.unpack("<d", struct.pack("<q", key if key >= 0 else key ^ _LOW_BITS))[0]
+
+
 def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float] = (0.25, 0.5, 0.75)) -> dict[float, float | None]:
     """Exact quantiles: for each ``p`` the mean of the values at ranks
     ``ceil(n p)`` and ``floor(n p) + 1`` of the sorted non-null values.
 
-    The values are first reduced to (value, count) pairs, ranked with
-    :func:`global_positions`, and only the rows covering the wanted ranks
-    (at most two per probability) reach the driver.
+    Found by counting, without a sort: the first pass counts rows by the top 16
+    bits of the number, and each further one splits the cells that hold a wanted
+    rank by the next 16 bits.  A cell with one value ends the search for its
+    ranks, so two passes are usual and four the most.  A pass returns at most
+    65,536 counts for each wanted cell.
     """
-    path = output_dir(df.sparkSession, "value-counts")
-    (df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
-     .groupBy("v").agg(F.count(F.lit(1)).alias("c")).write.parquet(path))
-    # Written once: ranking reads the counts several times, the source never again.
-    counts = df.sparkSession.read.schema("v double, c bigint").parquet(path)
-    ranked = global_positions(counts, ["v"], weight="c", lo="lo", hi="hi")
-    n = ranked.agg(F.max("hi")).first()[0]
+    keys = df.where(F.col(col).isNotNull()).select(ordered_bits(F.col(col)).alias("key"))
+
+    def cells(rows: DataFrame, shift: int) -> list:
+        cell = F.shiftright("key", shift).alias("cell")
+        return sorted(rows.groupBy(cell).agg(F.count("*").alias("n"), F.min("key").alias("low"), F.max("key").alias("high")).collect())
+
+    shift = 48
+    parts = {None: cells(keys, shift)}
+    n = sum(part.n for part in parts[None])
     if not n:
         return {p: None for p in probs}
-    wanted = sorted({r for p in probs for r in quantile_ranks(n, p)})
-    cond = F.lit(False)
-    for r in wanted:
-        cond = cond | ((F.col("lo") <= r) & (F.col("hi") >= r))
-    hits = ranked.filter(cond).select("v", "lo", "hi").collect()
-
-    def value_at(r: int) -> float:
-        for row in hits:
-            if row.lo <= r <= row.hi:
-                return row.v
-        raise AssertionError(f"rank {r} not found")
-
-    out = {}
-    for p in probs:
-        r1, r2 = quantile_ranks(n, p)
-        out[p] = (value_at(r1) + value_at(r2)) / 2.0
-    return out
+    # For each cell that was split: the ranks wanted in it, and which row of the cell each one is.
+    wanted = {None: {rank: rank for p in probs for rank in quantile_ranks(n, p)}}
+    found: dict[int, float] = {}
+    while wanted:
+        inside: dict[int, dict[int, int]] = {}
+        rows = 0
+        for cell, ranks in wanted.items():
+            for rank, left in ranks.items():
+                for part in parts[cell]:
+                    if left <= part.n:
+                        break
+                    left -= part.n
+                if part.low == part.high:
+                    found[rank] = _number(part.low)
+                else:
+                    rows += 0 if part.cell in inside else part.n
+                    inside.setdefault(part.cell, {})[rank] = left
+        if inside:
+            above, shift = shift, 0 if rows <= FEW_ROWS else shift - 16
+            split = cells(keys.where(F.shiftright("key", above).isin(list(inside))), shift)
+            parts = {cell: [part for part in split if part.cell >> (above - shift) == cell] for cell in inside}
+        wanted = inside
+    return {p: sum(found[rank] for rank in quantile_ranks(n, p)) / 2.0 for p in probs}
 
 
 def quantiles_frame(df: DataFrame, col: str, probs: Sequence[float] = (0.25, 0.5, 0.75)) -> DataFrame:

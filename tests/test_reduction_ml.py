@@ -135,3 +135,22 @@ def test_sample_of_empty_table_is_empty(spark):
     df = spark.createDataFrame([], "id long")
     out = sample_with_replacement(df, n=10, seed=1)
     assert out.columns == ["draw", "id"] and out.count() == 0
+
+
+def test_draws_from_files_do_not_depend_on_their_split(spark, tmp_path):
+    path = str(tmp_path / "rows")
+    spark.range(20_000).selectExpr("id", "cast(id as string) as text").repartition(7).write.option("parquet.block.size", 8192).parquet(path)
+    table = spark.read.parquet(path)
+    draws = sample_with_replacement(table, 3000, seed=4)
+    rows = sorted(map(tuple, draws.collect()))
+    assert [r[0] for r in rows] == list(range(1, 3001)) and len({r[1] for r in rows}) < 3000
+    plan = draws._jdf.queryExecution().optimizedPlan().toString()
+    assert "Repartition" not in plan and "strategy=broadcast" in plan
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20k")
+    try:
+        assert sorted(map(tuple, sample_with_replacement(spark.read.parquet(path), 3000, seed=4).collect())) == rows
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    # Rows that are left out have no part in the draws.
+    odd = sample_with_replacement(table.where("id % 2 = 1"), 500, seed=4).collect()
+    assert len(odd) == 500 and all(r.id % 2 for r in odd)

@@ -2,12 +2,15 @@
 
 import bz2
 import os
+
+import pytest
 import tempfile
 
 from pyspark.sql import functions as F
 
 from quarry.sinks.files import write_delimited, write_documents, write_json, write_xml
-from quarry.sinks.formats import pack_blobs, safe_name, to_cells, unpack_blobs, write_avro
+from quarry.sinks.blobs import unpack_blobs, write_blobs
+from quarry.sinks.formats import pack_blobs, to_cells, write_avro
 from quarry.sources import logs
 from quarry.sources.delimited import read_csv, read_delimited
 from quarry.sources.formats import (copybook_schema, read_avro, read_blobs, read_copybook, read_corpus,
@@ -152,7 +155,17 @@ def test_blobs_round_trip_and_unsafe_names(spark):
     status = {r.name: (r.written, r.size) for r in unpack_blobs(blobs.unionByName(bad), out).collect()}
     assert status == {"one.bin": (True, 2), "empty.bin": (True, 0), "../escape.bin": (False, 1), "/abs.bin": (False, 1)}
     assert sorted(os.listdir(out)) == ["empty.bin", "one.bin"]
-    assert not safe_name("..") and not safe_name("a/b") and safe_name("a.b")
+
+
+def test_failed_write_of_files_leaves_nothing(spark):
+    out = os.path.join(_folder(), "files")
+    rows = spark.createDataFrame([(f"{i}.bin", b"x") for i in range(50)] + [("a/b", b"y")], "name string, content binary")
+    with pytest.raises(Exception, match="is not a file name"):
+        write_blobs(rows.repartition(4), out)
+    assert os.listdir(out) == []
+    unsafe = ["..", ".", "", "a/b", "a\\b", "a..b", None]
+    names = spark.createDataFrame([(n, None) for n in [*unsafe, "a.b", "x y"]], "name string, content binary")
+    assert {r.name for r in unpack_blobs(names, "file://" + out).collect() if r.written} == {"a.b", "x y"} == set(os.listdir(out))
 
 
 def test_corpus_keeps_whole_text(spark):

@@ -82,3 +82,21 @@ def test_quantiles_of_repeated_values_match_brute_force(spark):
     got = exact_quantiles(df, "x", (0.1, 0.25, 0.5, 0.75, 0.9))
     for p, q in got.items():
         assert q == _brute_quantile(values, p)
+
+
+def test_quantiles_of_odd_numbers_match_a_sort(spark):
+    inf = float("inf")
+    rng = random.Random(2)
+    values = [-inf, inf, 0.0, -0.0, 5e-324, -1e308, 1e308, 1.0, 1.0000000000000002] + [rng.uniform(-1, 1) ** 9 for _ in range(500)]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    for p, q in exact_quantiles(df, "x", (0.01, 0.3, 0.5, 0.9, 0.99)).items():
+        assert q == _brute_quantile(values, p)
+    close = [1.0 + i * 2.0 ** -52 for i in range(3000)]
+    df = spark.createDataFrame([(v,) for v in close], "x double")
+    assert exact_quantiles(df, "x", (0.5,))[0.5] == _brute_quantile(close, 0.5)
+
+
+def test_quantiles_split_large_cells_by_all_their_bits(spark):
+    df = spark.range(200_000).select((F.lit(1.0) + F.col("id") * F.lit(2.0 ** -52)).alias("x"))
+    low, high = (1.0 + i * 2.0 ** -52 for i in (49_999, 50_000))
+    assert exact_quantiles(df, "x", (0.25,)) == {0.25: (low + high) / 2}

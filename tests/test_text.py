@@ -151,3 +151,18 @@ def test_tags_and_entity_runs(spark):
     gaz = spark.createDataFrame([("Dalia Pendry", "PERSON")], "name string, label string")
     got = sorted(tuple(r) for r in entities.extract_entities(tagged, gaz).collect())
     assert got == [(1, 1, "Dalia Pendry", "PERSON"), (1, 2, "Corrigan", "ENTITY"), (1, 2, "Pell Labs", "ENTITY")]
+
+
+def test_known_names_are_found_inside_longer_runs(spark):
+    from quarry.operators import entities
+
+    # Made-up sentences and names.
+    docs = _docs(spark, [(1, "We met Ann Lee Friday. Lee Ann Lee Smith came. Old Ann Lee-Smith and O'Hara left"), (2, "Ann Lee " * 300)])
+    names = ["Ann Lee", "Ann Lee Smith", "Lee Ann", "Lee Smith", "O'Hara", "Ann Lee Smith Jones", " "]
+    gaz = spark.createDataFrame([(n, "PERSON") for n in names] + [("Ann Lee", "ZED"), (None, "PERSON")], "name string, label string")
+    got = entities.extract_entities(entities.tag_tokens(docs), gaz).collect()
+    assert sorted(tuple(r)[1:] for r in got if r.doc_id == 1) == [
+        (1, "Ann Lee", "PERSON"), (1, "Friday", "ENTITY"), (2, "Lee Ann", "PERSON"), (2, "Lee Smith", "PERSON"),
+        (3, "Ann Lee", "PERSON"), (3, "O'Hara", "PERSON"), (3, "Smith", "ENTITY"),
+    ]
+    assert [tuple(r)[2:] for r in got if r.doc_id == 2] == [("Ann Lee", "PERSON")] * 300
