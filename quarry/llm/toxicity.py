@@ -80,10 +80,9 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 def _telling(rows: list, labels: np.ndarray, buckets: int, most: int) -> np.ndarray:
     """Marks the terms whose share of rows differs most between the labels, by at least four standard errors."""
-    counts = [
-        np.bincount(np.concatenate([np.empty(0, np.int64), *(np.asarray(t, np.int64) for (t, _), y in zip(rows, labels) if y == k)]), minlength=buckets)
-        for k in (0, 1)
-    ]
+    counts = np.zeros((2, buckets), np.int64)
+    for (terms, _), label in zip(rows, labels):
+        counts[int(label), np.asarray(terms, np.int64)] += 1
     sizes = [max(1, (labels == k).sum()) for k in (0, 1)]
     mean = (counts[0] + counts[1]) / sum(sizes)
     spread = np.sqrt(np.maximum(mean * (1 - mean), 1e-12) * (1 / sizes[0] + 1 / sizes[1]))
@@ -165,9 +164,9 @@ def train(
 
     # One document for each label, unless ids repeat.
     found = map_arrow(rows, run, "id bigint, terms array<int>, label int").limit(2 * max_rows).toArrow()
-    found = found.sort_by([("id", "ascending"), ("label", "ascending")])
-    lists = [x.values.to_numpy() for x in found.column("terms")]
-    return fit(list(zip(lists, found.column("label").to_pylist())), buckets)
+    order = pc.sort_indices(found.select(["id", "label"]), [("id", "ascending"), ("label", "ascending")]).to_pylist()
+    terms, known = found.column("terms"), found.column("label").to_pylist()
+    return fit([(terms[i].values.to_numpy(), known[i]) for i in order], buckets)
 
 
 def score(docs: DataFrame, model: FactorizationMachine, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
