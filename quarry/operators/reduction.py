@@ -10,10 +10,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from quarry.functions import int_text_to_int
+from quarry.operators.merging import triangular_factor
 
 
 def equal_width_histogram(df: DataFrame, col: str, buckets: int = 20) -> DataFrame:
@@ -165,15 +168,13 @@ def truncated_svd(df: DataFrame, cols: Sequence[str], k: int = 7, keep: Sequence
     Returns ``(projections, singular)``: per row the coordinates ``U Sigma``
     on the top k right singular vectors, and a small table of singular values
     and vectors.  Each vector's largest-magnitude entry is made positive.
-    ``X^T X`` is a d x d aggregate; the projection is a native linear
-    expression per row, so no row leaves its task.
+    They come from the d x d factor of a QR decomposition, so small singular
+    values keep their digits; the projection is a native linear expression
+    per row.
     """
-    n, means, comoment = _moments(df, cols)
-    gram = comoment * n
-    vals, vecs = np.linalg.eigh(gram)
-    order = np.argsort(vals)[::-1][:k]
-    sing = np.sqrt(np.clip(vals[order], 0.0, None))
-    vecs = _orient(vecs[:, order])
+    _, means, _ = _moments(df, cols)
+    _, sing, rows = np.linalg.svd(triangular_factor(df, list(cols), list(means)))
+    vecs = _orient(rows[:k].T)
     centred = [F.col(c) - F.lit(float(means[i])) for i, c in enumerate(cols)]
     comps: list[Column] = []
     for j in range(vecs.shape[1]):
@@ -220,3 +221,24 @@ def cluster_summary(df: DataFrame, cluster: str = "cluster", vector: str = "vect
         F.col("cluster").cast("int").alias("cluster"), "size",
         F.coalesce(F.transform("d", lambda e: e["mu"]), F.array().cast("array<double>")).alias("centre"),
         F.coalesce(F.transform("d", lambda e: e["sd"]), F.array().cast("array<double>")).alias("spread"))
+
+
+def sparse_vectors(cells: DataFrame, key: str, index: str, value: str, size: int) -> DataFrame:
+    """One sparse vector for each key, from cells ``(key, index, value)``: ``(key, size, indices, values)``.
+
+    Repeated cells are added up; absent ones are zero and not stored.
+    """
+    summed = cells.groupBy(key, F.col(index).cast("int").alias("i")).agg(F.sum(F.col(value).cast("double")).alias("v"))
+    found = summed.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("i", "v"))).alias("cells"))
+    return found.select(key, F.lit(size).cast("int").alias("size"), F.col("cells.i").alias("indices"), F.col("cells.v").alias("values"))
+
+
+def store_vectors(vectors: DataFrame, key: str, path: str, column: str = "features") -> DataFrame:
+    """Store sparse vectors and read them back as an MLlib vector column: ``(key, features)``.
+
+    The stored columns are those that MLlib keeps for a vector, so none passes through Python.
+    """
+    sparse = F.struct(F.lit(0).cast("tinyint").alias("type"), "size", "indices", "values")
+    vectors.select(key, sparse.alias(column)).write.parquet(path)
+    schema = StructType([vectors.schema[key], StructField(column, VectorUDT())])
+    return vectors.sparkSession.read.schema(schema).parquet(path)

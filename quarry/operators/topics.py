@@ -6,22 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-
-def doc_term_vectors(doc_terms: DataFrame, dictionary: DataFrame, doc_id: str = "doc_id"):
-    """Sparse count vectors per document from ``(doc_id, term)`` occurrences.
-
-    The term list of the dictionary (ordered by ``term_index``) becomes the
-    vectoriser vocabulary, so vector positions equal the dictionary
-    indices.  Returns ``(vectors, vocabulary)``.
-    """
-    from pyspark.ml.feature import CountVectorizerModel
-
-    vocab = [r.term for r in dictionary.orderBy("term_index").select("term").collect()]
-    grouped = doc_terms.groupBy(doc_id).agg(F.collect_list("term").alias("terms"))
-    model = CountVectorizerModel.from_vocabulary(vocab, inputCol="terms", outputCol="features")
-    return model.transform(grouped).select(doc_id, "features"), vocab
-
-
 def fit_lda(vectors: DataFrame, k: int = 2, max_iter: int = 5, seed: int = 1):
     """Fit LDA with the online variational optimiser over full batches."""
     from pyspark.ml.clustering import LDA

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from quarry.functions import is_double_text
 from quarry.operators import validation as val
+from quarry.operators.groups import linked_groups, shared_value_links
 from quarry.session import output_dir, read_table
 from quarry.sinks.files import write_parquet
 
@@ -284,3 +285,14 @@ SELECT a.*, CASE WHEN claim_amount BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (
                  ELSE 'claim_amount identified as Outlier' END AS reason
 FROM a, q
 """
+
+
+def linked_claims(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Claims that share a customer or a vehicle, directly or through others, as groups for fraud review."""
+    claims = _claims(spark, base_dir)
+    columns = ["customer_id", "registration_no", "engine_no", "chassis_no"]
+    groups = linked_groups(shared_value_links(claims, "claim_id", columns)).select(F.col("key").alias("claim_id"), "group")
+    found = claims.select("claim_id").distinct().join(groups, "claim_id", "left")
+    found = found.select("claim_id", F.coalesce("group", "claim_id").alias("group_id"))
+    sizes = found.groupBy("group_id").agg(F.count("*").alias("group_claims"))
+    return found.join(sizes, "group_id").select("claim_id", "group_id", "group_claims")

@@ -6,8 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import validation as val
+from quarry.operators.reduction import sparse_vectors
+from quarry.operators.stats import assign_row_ids
 from quarry.plans.claims import write_outcome
 from quarry.session import output_dir, read_table
+from quarry.sinks.files import write_parquet
 
 
 def day_of(text: str) -> Column:
@@ -18,10 +21,17 @@ def day_of(text: str) -> Column:
 
 
 def whole_number(text: str) -> Column:
-    """The int that a decimal or exponent number stands for, outer spaces ignored, else null."""
-    number = F.trim(text)
-    value = F.when(number.rlike(r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"), number.try_cast("decimal(38,18)"))
-    return F.when(value == F.floor(value), value.try_cast("int"))
+    """The int that a decimal or exponent number stands for, outer spaces ignored, else null.
+
+    Decided by the digits themselves, so no rounding makes a number whole.
+    """
+    part = lambda i: F.regexp_extract(F.trim(text), r"\A([+-]?)(?=\.?[0-9])([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?\z", i)
+    digits = F.concat(part(2), part(3))
+    kept = F.rtrim(digits, F.lit("0"))
+    exponent = F.when(part(4) == "", 0).otherwise(part(4).try_cast("int"))
+    zeros = exponent - F.length(part(3)) + F.length(digits) - F.length(kept)
+    number = F.concat(part(1), kept, F.repeat(F.lit("0"), zeros)).try_cast("int")
+    return F.when(digits == "", None).when(kept == "", 0).when(zeros.between(0, 10), number)
 
 
 def phone_number(text: str) -> Column:
@@ -83,3 +93,19 @@ def bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
     """Product subclasses that customers buy on one day; returned goods do not count."""
     rows = cleanse(read_table(spark, base_dir, "retail_txns"))
     return pairs_bought(rows.where(F.col(val.REASON).isNull() & (F.col("amt") > 0)))
+
+
+def customer_purchase_vectors(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each customer's bought amounts as one sparse vector over the product subclasses, stored as a table.
+
+    Returns and rejected transactions are left out.  A subclass's index is its
+    place among all that were bought, in ascending order.
+    """
+    sales = cleanse(read_table(spark, base_dir, "retail_txns")).where(F.col(val.REASON).isNull() & (F.col("amt") > 0))
+    sales = sales.where(F.col("cust_id").isNotNull() & F.col("prod_subclass").isNotNull())
+    cells = sales.groupBy("cust_id", "prod_subclass").agg(F.sum("amt").alias("amt"))
+    places = assign_row_ids(cells.select("prod_subclass").distinct(), ["prod_subclass"], start=0, out="place")
+    vectors = sparse_vectors(cells.join(places, "prod_subclass"), "cust_id", "place", "amt", places.count())
+    path = out_dir or output_dir(spark, "customer_purchase_vectors")
+    write_parquet(vectors, path)
+    return spark.read.parquet(path)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators import bloom, entities, text, topics
+from quarry.operators import bloom, entities, reduction, text, topics
 from quarry.session import output_dir, read_table
 from quarry.sinks.files import write_parquet
 
@@ -111,14 +111,11 @@ def fit_topics(spark: SparkSession, base_dir: str, k: int = 2, max_iter: int = 5
                out_dir: str | None = None):
     """Fit and save an LDA topic model; returns (model, vectors, dictionary)."""
     path = out_dir or output_dir(spark, "topic_model")
-    dictionary, _ = _term_vectors(spark, base_dir)
+    dictionary, counts = _term_vectors(spark, base_dir)
     write_parquet(dictionary, path + "/dictionary")
     dictionary = spark.read.parquet(path + "/dictionary")
-    stops = text.stop_words(_lexicon(spark, base_dir), exact=True)
-    occ = text.terms(_corpus(spark, base_dir), stops)
-    vectors, _ = topics.doc_term_vectors(occ, dictionary)
-    write_parquet(vectors, path + "/vectors")
-    vectors = spark.read.parquet(path + "/vectors")
+    sparse = reduction.sparse_vectors(counts, "doc_id", "term_index", "count", dictionary.count())
+    vectors = reduction.store_vectors(sparse, "doc_id", path + "/vectors")
     model = topics.fit_lda(vectors, k, max_iter, seed)
     model.save(path + "/model")
     return model, vectors, dictionary

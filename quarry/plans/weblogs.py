@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import weblogs as ops
+from quarry.operators.calls import call_outcomes
+from quarry.operators.merging import frequent_values
 from quarry.session import output_dir, read_table
 from quarry.sinks.files import write_delimited
 from quarry.sources import logs
@@ -42,6 +44,19 @@ def parse_service_log(spark: SparkSession, base_dir: str) -> DataFrame:
     return logs.parse_service_log(_lines(spark, base_dir, "service"))
 
 
+def service_call_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every service request with the response or error that answered it and the time it waited."""
+    lines = parse_service_log(spark, base_dir)
+    moment = logs.parse_service_time(F.col("datetime")).alias("moment")
+    return call_outcomes(lines.select(F.regexp_replace("type", r"^\s+", "").alias("type"), "service_name", "req_id", moment))
+
+
+def frequent_uris(spark: SparkSession, base_dir: str, k: int = 1000) -> DataFrame:
+    """The most requested URIs from summaries of ``k`` URIs, with the most by which each count can fall short."""
+    found = frequent_values(parse_common_log(spark, base_dir), "uri", k)
+    return found.select(F.col("value").alias("uri"), F.col("count").alias("requests"), "max_error")
+
+
 def filter_matching_lines(spark: SparkSession, base_dir: str,
                           pattern: str | None = SERVICE_LINE_PATTERN) -> DataFrame:
     """Raw lines that the pattern covers in full (all lines without one)."""

@@ -26,6 +26,8 @@ SERVICE_LOG_PATTERN = (
     r"(\s*[A-Za-z]+) ([A-Za-z]+) ([0-9]+) "
     r"([0-9]{2}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}:[0-9]{3} [A-Za-z]+)"
 )
+#: Hours from UTC of the zones in service lines.
+SERVICE_ZONES = {"UTC": 0, "CST": -6, "EST": -5}
 LOG_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 # English month abbreviations in calendar order, as they appear in log times.
 MONTH_ABBREVIATIONS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
@@ -188,6 +190,20 @@ def parse_log_time(text: Column) -> Column:
     return F.when(valid, F.timestamp_seconds(epoch))
 
 
+def parse_service_time(text: Column) -> Column:
+    """The instant of a ``MM/dd/yy HH:mm:ss:SSS TZ`` time of the years 2000 to 2099, or null.
+
+    Zones are UTC, CST (six hours behind it) and EST (five hours behind it), all year round.
+    """
+    def num(pos: int, length: int = 2) -> Column:
+        return F.substring(text, pos, length).try_cast("int")
+
+    hours = F.element_at(F.create_map(*(F.lit(x) for pair in SERVICE_ZONES.items() for x in pair)), F.substring(text, 23, 9))
+    local = F.try_make_timestamp_ntz(2000 + num(7), num(1), num(4), num(10), num(13), num(16))
+    seconds = F.unix_date(F.to_date(local)).cast("bigint") * 86400 + (num(10) - hours) * 3600 + num(13) * 60 + num(16)
+    return F.when(local.isNotNull() & (num(16) < 60), F.timestamp_millis(seconds * 1000 + num(19, 3)))
+
+
 def utc_day(ts) -> Column:
     """Calendar date of an instant in UTC, whatever the session time zone."""
     col = F.col(ts) if isinstance(ts, str) else ts
