@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import bloom, entities, reduction, text, topics
+from quarry.operators.suggestions import suggestions
 from quarry.session import output_dir, read_table
 from quarry.sinks.files import write_parquet
 
@@ -72,6 +73,14 @@ def spelling_check(spark: SparkSession, base_dir: str, out_dir: str | None = Non
                            out_dir or output_dir(spark, "spelling_check"))
 
 
+def spelling_suggestions(spark: SparkSession, base_dir: str, most: int = 2) -> DataFrame:
+    """The dictionary words that each misspelt word of the corpus probably stands for."""
+    vocab, dictionary = _vocab_and_dictionary(spark, base_dir)
+    misspelt = text.check_spelling(vocab, dictionary).where(F.col("misspelt") & (F.col("word") != text.PLACEHOLDER))
+    known = dictionary.select(F.regexp_replace(F.lower("word"), r"^\s+|\s+$", "").alias("word")).where("word <> ''")
+    return suggestions(misspelt, known, most)
+
+
 def bloom_build(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bloom filter of the dictionary words, stored as a one-row table."""
     dictionary = text.dictionary_words(_lexicon(spark, base_dir))
