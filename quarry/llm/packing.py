@@ -5,11 +5,14 @@ target share, in deficit round-robin: what rounding withholds from a queue is
 carried to later windows, so its total never falls a token behind.  Because the
 amount served up to any window follows from the shares alone, every document
 finds its windows by arithmetic, and all partitions agree without talking.
+A window can serve only so many queues, so the smallest sources are first mixed
+in the same way into a common queue.
 """
 
 from __future__ import annotations
 
 import base64
+import heapq
 import math
 import os
 import zlib
@@ -27,6 +30,8 @@ from quarry.llm.common import map_arrow, slices, stored
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words whose ids one worker keeps at hand.
 CACHED_WORDS = 400_000
+#: Text that the vocabulary has as one token of its own, numbered after all others.
+END_OF_TEXT = "<|endoftext|>"
 
 
 class WordCache(dict):
@@ -35,6 +40,7 @@ class WordCache(dict):
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
         self.encoder = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.end_of_text = np.array([len(ranks)], "<u2").tobytes()
 
     def pack(self, text: str) -> bytes:
         return np.array(self.encoder.encode_ordinary(text), "<u2").tobytes()
@@ -46,7 +52,11 @@ class WordCache(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
-        """Ids of a whole text.
+        """Ids of a whole text."""
+        return self.end_of_text.join(map(self._encode_plain, text.split(END_OF_TEXT)))
+
+    def _encode_plain(self, text: str) -> bytes:
+        """Ids of a text in which no token stands for itself.
 
         A blank between two characters that are not white space always starts a
         new piece, so such texts are encoded word by word from the cache.
@@ -157,6 +167,41 @@ class Schedule:
         return tuple(x[filled] for x in (run, windows, ahead, begins - starts[run], ends - starts[run]))
 
 
+def mixed(sizes: dict[str, int], window: int, targets: dict[str, int] | None = None) -> dict[str, list[tuple[Schedule, int]]]:
+    """Each source's way into the windows: the schedules that mix it, innermost first, and its queue in each.
+
+    A window has room for ``sqrt(window)`` queues that are served without
+    falling behind.  If there are more sources, the smallest are mixed into one
+    queue, again and again, so a source passes few schedules even among many.
+    """
+    most = max(2, math.isqrt(window))
+    ways = {name: [] for name in sizes}
+    queues = [((targets or {}).get(name, 0), n, name, [name]) for name, n in sizes.items()]
+    heapq.heapify(queues)
+    take = (len(queues) - 2) % (most - 1) + 2  # so that the last schedule is full
+    while queues:
+        some = [heapq.heappop(queues) for _ in range(min(take, len(queues)))]
+        weights, counts, names, members = zip(*some)
+        schedule = Schedule(list(counts), window, list(weights) if targets else None)
+        for queue, sources in enumerate(members):
+            for name in sources:
+                ways[name].append((schedule, queue))
+        if queues:
+            heapq.heappush(queues, (sum(weights), sum(counts), names[0], sum(members, [])))
+        take = most
+    return ways
+
+
+def placed_runs(way: list[tuple[Schedule, int]], starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
+    """As :meth:`Schedule.pieces`, through all schedules of a source."""
+    runs, begins = np.arange(len(starts)), np.zeros(len(starts), np.int64)
+    for schedule, queue in way:
+        own, windows, offsets, opened, closed = schedule.pieces(queue, starts, sizes)
+        runs, begins, sizes = runs[own], begins[own] + opened, closed - opened
+        starts = windows * schedule.window + offsets
+    return runs, windows, offsets, begins, begins + sizes
+
+
 def pack(
     docs: DataFrame,
     ranks_path: str,
@@ -170,40 +215,36 @@ def pack(
     """Cut all documents into pieces and place them in windows of ``window`` tokens.
 
     ``targets`` weighs the sources; without it each window has the mix of the
-    whole corpus.  A window has room for at most ``sqrt(window)`` queues that
-    are served without falling behind, so the sources beyond the largest ones
-    share the last queue.  All windows are full but the last.  Returns
+    whole corpus.  Every source is served all along; one too small for a token
+    in each window saves up its share.  The size of each source passes through the driver.
+    All windows are full but the last.  Returns
     ``(doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset)`` and,
     with ``with_ids``, the packed 16-bit ``ids``.  A null text is empty and has
     its end token only; null sources form a source; an empty table gives an
     empty result.
     """
     tokens = tokenized(docs, read_ranks(ranks_path), id_col, text_col, source_col)
-    most = math.isqrt(window)
-    sizes = tokens.groupBy("source").agg(F.sum("n").alias("n"))
-    large = {r["source"]: r["n"] for r in sizes.orderBy(F.desc("n"), "source").limit(most - 1).collect()}
-    total = tokens.agg(F.sum("n")).first()[0] or 0
-    names = [*large, None]
-    weights = [(targets or {}).get(name, 0) for name in names] if targets else None
-    schedule = Schedule([*large.values(), total - sum(large.values())], window, weights)
-    number = F.coalesce(*(F.when(F.col("source") == name, i) for i, name in enumerate(large)), F.lit(len(large)))
-    # Where the tokens of each source and task begin in their queue.
-    heads = tokens.groupBy("source", "part").agg(F.sum("n").alias("n")).withColumn("queue", number)
-    order = Window.partitionBy("queue").orderBy("source", "part")
-    heads = stored(heads.select("source", "part", "queue", (F.sum("n").over(order) - F.col("n")).alias("head")), "queue-heads")
-    placed = tokens.join(heads, ["source", "part"]).select("doc_id", "queue", (F.col("head") + F.col("start")).alias("at"), "n", "ids")
+    sizes = {r["source"]: r["n"] for r in tokens.groupBy("source").agg(F.sum("n").alias("n")).collect()}
+    ways = docs.sparkSession.sparkContext.broadcast(mixed(sizes, window, targets))
+    # Where the tokens of each task begin in the queue of their source.
+    heads = tokens.groupBy("source", "part").agg(F.sum("n").alias("n"))
+    order = Window.partitionBy("source").orderBy("part")
+    heads = stored(heads.select("source", "part", (F.sum("n").over(order) - F.col("n")).alias("head")), "queue-heads")
+    placed = tokens.join(heads, ["source", "part"]).select("doc_id", (F.col("head") + F.col("start")).alias("at"), "n", "ids", "source")
 
     def run(batches):
         for batch in batches:
-            doc, queue, at, n = (c.to_numpy() for c in batch.columns[:4])
-            for q in np.unique(queue).tolist():
-                rows = np.flatnonzero(queue == q)
-                own, windows, offsets, begins, ends = schedule.pieces(q, at[rows], n[rows])
+            doc, at, n = (c.to_numpy() for c in batch.columns[:3])
+            source = batch.column("source").dictionary_encode()
+            order = np.argsort(source.indices.to_numpy(), kind="stable")
+            ends_of = np.cumsum(np.bincount(source.indices.to_numpy(), minlength=len(source.dictionary)))
+            for name, rows in zip(source.dictionary.to_pylist(), np.split(order, ends_of[:-1])):
+                own, windows, offsets, begins, ends = placed_runs(ways.value[name], at[rows], n[rows])
                 own = rows[own]
                 ids, sums, held = [], [], -1
                 for row, begin, end in zip(own.tolist(), begins.tolist(), ends.tolist()):
                     if row != held:
-                        held, packed = row, batch.column(4)[row].as_py()
+                        held, packed = row, batch.column("ids")[row].as_py()
                         wide = np.frombuffer(packed, "<u2").astype("<u4").tobytes()
                     sums.append(zlib.crc32(wide[4 * begin : 4 * end]))
                     if with_ids:

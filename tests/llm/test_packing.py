@@ -13,7 +13,7 @@ from quarry.llm import packing
 def corpus():
     rng = random.Random(6)
     words = ["the", "River,", "naïve", "x=1", "don't", "42", "…", "日本"]
-    rows = [(0, None, None), (1, "", "a"), (2, "two  blanks \n and\ttabs ", "a"), (3, " x", "b"), (4, "it's <b>\nnew line", "c")]
+    rows = [(0, None, None), (1, "", "a"), (2, "two  blanks \n and\ttabs ", "a"), (3, " x", "b"), (4, "it's <b>\nnew line", "c"), (1000, "an <|endoftext|>end<|endoftext|><|endoftext|> here <|endof", "a")]
     for i in range(5, 260):
         text = " ".join(rng.choice(words) for _ in range(rng.randrange(1, 200)))
         rows.append((i, text, rng.choice(["hot"] * 4 + ["a", "b", "c"] + [f"small{k}" for k in range(40)])))
@@ -50,6 +50,20 @@ def test_pieces_hold_every_token_once(spark, targets):
         assert max(shares) - min(shares) <= 17
 
 
+def test_many_sources_are_served_all_along():
+    """None of 300 equal sources is ever over two runs of 32 tokens ahead of its share, or behind it."""
+    ways = packing.mixed({f"s{k}": 5_000 for k in range(300)}, 1024)
+    windows = np.zeros((300, -(-300 * 5_000 // 1024)), np.int64)
+    for k in range(300):
+        runs, at, offsets, begins, ends = packing.placed_runs(ways[f"s{k}"], np.arange(0, 5_000, 100), np.full(50, 100))
+        assert (ends - begins).sum() == 5_000
+        np.add.at(windows[k], at, ends - begins)
+    assert (windows.sum(axis=0)[:-1] == 1024).all()
+    served = np.cumsum(windows[:, :-1], axis=1)
+    due = np.arange(1, served.shape[1] + 1) * 1024 / 300
+    assert np.abs(served - due).max() <= 64
+
+
 def test_schedule_serves_everything_in_order():
     for sizes, weights in [([5000, 3, 0, 700], None), ([5000, 900, 40, 700], [1, 2, 0, 1]), ([7], None), ([3 << 40, 5 << 38], None)]:
         plan = packing.Schedule(sizes, 64, weights)
