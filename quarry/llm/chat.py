@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 #: Strings that chat templates use as marks; inside texts they are escaped.
 CONTROL = ("<|", "</s>", "<s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>")
@@ -58,6 +59,13 @@ def _paths(record: Column) -> Column:
     return F.array_sort(F.flatten(F.transform(fields, below)))
 
 
+def _typed_paths(kind: StructType) -> list[str]:
+    """As :func:`_paths`, of a struct column."""
+    inner = lambda f: f.dataType.elementType if isinstance(f.dataType, ArrayType) else None
+    below = lambda f: [f"{f.name}[].{g.name}" for g in inner(f)] if isinstance(inner(f), StructType) else [f.name]
+    return sorted(path for field in kind for path in below(field))
+
+
 def fingerprint(record: Column) -> Column:
     """Hash of the nested field paths of a JSON record; null if it isn't an object."""
     return F.xxhash64(F.array_join(_paths(record), "\n"))
@@ -66,26 +74,35 @@ def fingerprint(record: Column) -> Column:
 def canonical_turns(records: DataFrame, record_col: str = "record", layouts: tuple[Layout, ...] = LAYOUTS) -> DataFrame:
     """``records`` with an array ``turns`` of (role, text).
 
-    Records without a known layout get null.  Null texts become empty.
+    A record is a JSON text or a struct column.  Records without a known layout
+    get null, and so do JSON texts with a string of over 20 million characters,
+    which Spark does not parse; a struct has no such limit.  Null texts become empty.
     """
     record = F.col(record_col)
+    kind = records.schema[record_col].dataType
+    if isinstance(kind, StructType):
+        paths = _typed_paths(kind)
+        mark = F.when(record.isNotNull(), F.xxhash64(F.lit("\n".join(paths))))
+        layouts = tuple(x for x in layouts if sorted(x.paths) == paths)
+        value, messages = (lambda path: record[path].cast("string")), (lambda layout: record[layout.items])
+    else:
+        mark = fingerprint(record)
+        value = lambda path: F.get_json_object(record, f"$.{path}")
+        messages = lambda layout: F.from_json(value(layout.items), f"array<struct<`{layout.role}`:string,`{layout.text}`:string>>")
     found = F.lit(None).cast("array<struct<role:string,text:string>>")
     for layout in layouts:
         if layout.items:
-            items = F.from_json(
-                F.get_json_object(record, f"$.{layout.items}"), f"array<struct<`{layout.role}`:string,`{layout.text}`:string>>"
-            )
-            turns = _messages(items, layout)
+            turns = _messages(messages(layout), layout)
         else:
             turns = F.array(
                 *(
-                    F.struct(F.lit(role).alias("role"), F.coalesce(F.get_json_object(record, f"$.{path}"), F.lit("")).alias("text"))
+                    F.struct(F.lit(role).alias("role"), F.coalesce(value(path), F.lit("")).alias("text"))
                     for role, path in layout.turns
                 )
             )
         known = F.xxhash64(F.lit("\n".join(sorted(layout.paths))))
         found = F.when(F.col("__fingerprint") == known, turns).otherwise(found)
-    return records.withColumn("__fingerprint", fingerprint(record)).withColumn("turns", found).drop("__fingerprint")
+    return records.withColumn("__fingerprint", mark).withColumn("turns", found).drop("__fingerprint")
 
 
 def _messages(items: Column, layout: Layout) -> Column:
@@ -99,7 +116,7 @@ def _role(name: Column) -> Column:
 
 
 def records_of_turns(turns: DataFrame, id_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role", text_col: str = "text") -> DataFrame:
-    """One JSON record ``{"turns": [...]}`` for each conversation stored as a row per turn.
+    """One ``record`` with a list ``turns`` for each conversation stored as a row per turn.
 
     Rows go by turn number; equal numbers by role, then text.  A null text is
     empty.  A conversation is one training example and must fit into memory.
@@ -108,7 +125,7 @@ def records_of_turns(turns: DataFrame, id_col: str = "conv_id", turn_col: str =
     row = F.struct(F.col(turn_col).alias("n"), text(role_col).alias("role"), text(text_col).alias("text"))
     rows = turns.groupBy(F.col(id_col).alias("conv_id")).agg(F.array_sort(F.collect_list(row)).alias("rows"))
     parts = F.transform("rows", lambda r: F.struct(r["role"].alias("role"), r["text"].alias("text")))
-    return rows.select("conv_id", F.to_json(F.struct(parts.alias("turns"))).alias("record"))
+    return rows.select("conv_id", F.struct(parts.alias("turns")).alias("record"))
 
 
 def escape(text: Column) -> Column:

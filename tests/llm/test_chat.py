@@ -47,3 +47,13 @@ def test_round_trip(spark):
         assert texts[conv].count(chat.CLOSE) == len(turns) and got[conv]["formatted_chars"] == len(texts[conv])
         assert not any(mark in texts[conv] for mark in chat.CONTROL[1:])
     assert chat.digests(chat.formatted(chat.canonical_turns(chat.records_of_turns(df.limit(0))))).collect() == []
+
+
+def test_struct_records_and_very_long_turns(spark):
+    """An invented turn longer than what Spark parses as JSON is kept."""
+    df = spark.sql("SELECT 1L AS conv_id, 0L AS turn, 'assistant' AS role, repeat('long text ', 2100000) AS text")
+    got = chat.digests(chat.formatted(chat.canonical_turns(chat.records_of_turns(df)))).first()
+    assert (got["n_turns"], got["loss_chars"]) == (1, 21_000_000)
+    typed = spark.sql("SELECT struct('hi' AS prompt, NULL AS response) AS record UNION ALL SELECT NULL")
+    assert [r["turns"] and [tuple(t) for t in r["turns"]] for r in chat.canonical_turns(typed).collect()] == [[("user", "hi"), ("assistant", "")], None]
+    assert chat.canonical_turns(spark.sql("SELECT struct(1 AS other) AS record")).first()["turns"] is None
