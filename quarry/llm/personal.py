@@ -33,10 +33,10 @@ connect to [ip:192.0.2.14:443] first
 log in from [ip:198.51.100.7/24] only
 the card [card:4104 3214 7085 6401] was declined
 pay with [card:4556-1234-9876-5430] now
-number [card:4445617099674829] is blocked and
+number [card:4929103857264018] is blocked and
 card [card:5500000000000005] expired
 the card of [card:4000123412341230] ends here
-and [card:0445617099674829] anonea of that
+and [card:0629481730556274] anonea of that
 call [phone:(040) 555-0631] after six
 call [phone:040-555-0631] or write
 her phone is [phone:848-555-1373] at home
@@ -49,8 +49,8 @@ chapter 12 starts on page 345
 version 1.2.3 came out on 12.05.2020
 it costs 3.14 or 1,234,567 at most
 we met at 10:30 on 2021-04-30 in room 204
-the key is b44e15e09fd311c3cf3163b66d5a9875b883d8ce here
-set token = "3cf3163b66d5a987" before the start
+the key is 7a19c0e45d2bf8836e01a94c5b7d20f3e8c6419b here
+set token = "e5b20c7f91a84d36" before the start
 order 20210430 has 12 parts and 7 screws
 from 1990 to 1995 and 2001-2005 again
 about 50% of 300 g or 2 x 4 m
@@ -86,14 +86,15 @@ def _luhn(digits: str) -> bool:
 def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     """(start, kind number, end) of the well-formed data, sorted."""
     found = []
-    end, at = 0, text.find("@")
+    end, low, at = 0, 0, text.find("@")
     while at >= 0:
-        start = end + len(text[end:at].rstrip(_MAIL))
+        start = low + len(text[low:at].rstrip(_MAIL))
         domain = _DOMAIN.match(text, at + 1) if start < at else None
         if domain:
             end = domain.end()
             found.append((start, 0, end))
-        at = text.find("@", max(at + 1, end))
+        low = max(at + 1, end)  # a name cannot reach back over another @
+        at = text.find("@", low)
     if _DIGIT.search(text):
         for m in _IP.finditer(text):
             if m[1] and all(len(p.lstrip("0")) <= 3 and int(p.lstrip("0") or 0) <= 255 for p in m[0].split(".")):
