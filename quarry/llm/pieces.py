@@ -3,47 +3,80 @@
 A word's possible pieces are the edges of a lattice: all its short substrings
 that the piece table holds.  They come from an explode and an equi-join, and a
 fold over the edges keeps the best path to each position.  Each distinct word
-of the corpus is encoded once, and a join gives its ids to every text it is in.
+of the corpus is encoded once.  Texts take the ids of common words from a map
+of fixed size, and those of all others from a join.
 """
 
 from __future__ import annotations
 
+import math
 import os
+import re
+from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.common import stored
+from quarry.llm.common import discard, map_arrow, slices, stored
 
 #: Stands for a blank in pieces.
 BLANK = "▁"
-#: Longer words are cut, which bounds the lattice; decoding joins them again.
-LONGEST_WORD = 64
+#: Words of more characters are cut where no piece can reach across.
+LONG_WORD = 64
+#: A run of more characters without such a place is cut here, which bounds the lattice.
+LONGEST_RUN = 1024
+#: So many words, the most frequent, have their ids in the map that every worker gets.
+COMMON_WORDS = 50_000
+#: Merge ranks are taken for frequency ranks after this many more frequent pieces.
+RANK_SHIFT = 1000
+_WORD = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
 
 
 def piece_table(spark: SparkSession, model_path: str) -> DataFrame:
-    """``(piece, id, score)`` of a model's ordinary pieces and single bytes (``<0x41>``)."""
+    """``(piece, id, score, is_byte)`` of a model's ordinary pieces and single bytes (``<0x41>``).
+
+    Scores are logarithms of probabilities.  A model built by merges has ranks
+    instead, all whole numbers; their probabilities follow Zipf's law, by which
+    a piece's frequency falls with its rank.
+    """
     model = sentencepiece.SentencePieceProcessor(model_file=model_path)
     rows = [
         (model.id_to_piece(i), i, model.get_score(i), model.is_byte(i))
         for i in range(model.get_piece_size())
         if not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i))
     ]
+    if all(score == int(score) for _, _, score, _ in rows):
+        rows = [(piece, i, -math.log(RANK_SHIFT - score), is_byte) for piece, i, score, is_byte in rows]
     return spark.createDataFrame(rows, "piece string, id int, score double, is_byte boolean")
 
 
-def words_of_text(text: Column) -> Column:
+def neighbours(pieces: DataFrame) -> set[str]:
+    """All pairs of neighbouring characters inside pieces."""
+    names = [r["piece"] for r in pieces.where("not is_byte").select("piece").collect()]
+    return {name[k : k + 2] for name in names for k in range(len(name) - 1)}
+
+
+def words_of_text(text: str | None, joined: set[str]) -> list[str]:
     """A text as words that start with their blanks; their concatenation is the text.
 
     A blank is put in front, as the public encoder does.  A null text has none.
+    Long words are cut between characters that aren't in ``joined``.
     """
-    marked = F.concat(F.lit(BLANK), F.replace(text, F.lit(" "), F.lit(BLANK)))
-    words = F.split(marked, f"(?<=[^{BLANK}])(?={BLANK})")
-    cut = lambda w: F.transform(
-        F.sequence(F.lit(0), F.floor((F.length(w) - 1) / LONGEST_WORD).cast("int")), lambda i: F.substring(w, i * LONGEST_WORD + 1, F.lit(LONGEST_WORD))
-    )
-    return F.when(text != "", F.flatten(F.transform(words, cut))).otherwise(F.array().cast("array<string>"))
+    words = _WORD.findall(BLANK + text.replace(" ", BLANK)) if text else []
+    if not any(len(w) > LONG_WORD for w in words):
+        return words
+    return [part for w in words for part in (_parts(w, joined) if len(w) > LONG_WORD else [w])]
+
+
+def _parts(word: str, joined: set[str]) -> list[str]:
+    cuts = [0]
+    for k in range(1, len(word)):
+        if word[k - 1 : k + 1] not in joined or k - cuts[-1] == LONGEST_RUN:
+            cuts.append(k)
+    return [word[a:b] for a, b in zip(cuts, [*cuts[1:], len(word)])]
 
 
 def encode_words(words: DataFrame, pieces: DataFrame) -> DataFrame:
@@ -105,18 +138,59 @@ def decoded(ids: Column, pieces: DataFrame) -> Column:
 
 def encoded_vocabulary(docs: DataFrame, pieces: DataFrame, text_col: str = "text") -> DataFrame:
     """``(word, uses, ids)``: every distinct word of the texts, how often it occurs, and its pieces."""
-    words = docs.select(F.explode(words_of_text(F.col(text_col).cast("string"))).alias("word"))
-    counts = stored(words.groupBy("word").agg(F.count("*").alias("uses")), "vocabulary")
+    joined = neighbours(pieces)
+
+    def count(batches):
+        for batch in batches:
+            for part in slices(batch, "text"):
+                uses = Counter(w for text in part.column("text").to_pylist() for w in words_of_text(text, joined))
+                yield pa.RecordBatch.from_arrays([pa.array(uses.keys(), pa.string()), pa.array(uses.values(), pa.int64())], ["word", "uses"])
+
+    words = map_arrow(docs.select(F.col(text_col).cast("string").alias("text")), count, "word string, uses bigint")
+    counts = stored(words.groupBy("word").agg(F.sum("uses").alias("uses")), "vocabulary")
     return counts.join(encode_words(counts.select("word"), pieces), "word")
 
 
 def encode(docs: DataFrame, pieces: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(doc_id, ids)``: the piece ids of every text; null and empty texts have none."""
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.posexplode_outer(words_of_text(F.col(text_col).cast("string"))).alias("at", "word"))
-    # Stored, so that Spark can split the many rows of a common word in the join below.
-    codes = stored(encoded_vocabulary(docs, pieces, text_col).select("word", "ids"), "word-pieces")
-    ids = F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("at", "ids"))), lambda x: F.coalesce(x["ids"], F.array().cast("array<int>"))))
-    return rows.join(codes, "word", "left").groupBy("doc_id").agg(ids.alias("ids"))
+    codes = stored(encoded_vocabulary(docs, pieces, text_col), "word-pieces")
+    top = codes.orderBy(F.desc("uses"), "word").limit(COMMON_WORDS).select("word", "ids").collect()
+    sent = docs.sparkSession.sparkContext.broadcast({r["word"]: np.array(r["ids"], "<i4").tobytes() for r in top})
+    joined = neighbours(pieces)
+
+    def look_up(batches):
+        """The ids between words that aren't common, and these words."""
+        common = sent.value
+        for batch in batches:
+            for part in slices(batch, "text"):
+                ids, others, size = [], [], 0
+                gaps, texts, rest = [0], [0], [0]
+                for text in part.column("text").to_pylist():
+                    for word in words_of_text(text, joined):
+                        code = common.get(word)
+                        if code is None:
+                            others.append(word)
+                            gaps.append(size)
+                        else:
+                            ids.append(code)
+                            size += len(code) // 4
+                    gaps.append(size)
+                    texts.append(len(gaps) - 1)
+                    rest.append(len(others))
+                lists = lambda ends, values: pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
+                known = lists(texts, lists(gaps, pa.array(np.frombuffer(b"".join(ids), "<i4"))))
+                columns = [part.column("doc_id"), part.column("row"), known, lists(rest, pa.array(others, pa.string()))]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "row", "known", "others"])
+
+    rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.monotonically_increasing_id().alias("row"), F.col(text_col).cast("string").alias("text"))
+    rows = stored(map_arrow(rows, look_up, "doc_id bigint, row bigint, known array<array<int>>, others array<string>"), "common-ids")
+    found = rows.select("row", F.posexplode("others").alias("at", "word")).join(codes.select("word", "ids"), "word")
+    found = found.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("at", "ids")))["ids"].alias("found"))
+    found = stored(found, "other-ids")
+    discard(codes)
+    nothing = F.array().cast("array<int>")
+    fill = F.zip_with("known", F.coalesce("found", F.array(nothing)), lambda ids, more: F.concat(ids, F.coalesce(more, nothing)))
+    return rows.join(found, "row", "left").select("doc_id", F.flatten(fill).alias("ids"))
 
 
 def default_model() -> str:

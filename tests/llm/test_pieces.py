@@ -36,11 +36,31 @@ def test_round_trip_and_best_path(spark, documents):
     back = pieces.encode(df, table).select("doc_id", pieces.decoded(F.col("ids"), table).alias("t")).collect()
     assert {r["doc_id"]: r["t"] for r in back} == {i: " " + t if t else "" for i, t in enumerate(TEXTS)}
     scores = {r["piece"]: r["score"] for r in table.collect() if not r["is_byte"]}
+    by_id = {r["id"]: r["score"] for r in table.collect()}
     longest = max(map(len, scores))
     for r in pieces.encoded_vocabulary(df, table).collect():
         want = best_score(r["word"], scores, longest)
         if want is not None:
-            assert sum(library.get_score(i) for i in r["ids"]) == want
+            assert abs(sum(by_id[i] for i in r["ids"]) - want) < 1e-6
+
+
+def test_frequent_words_stay_whole_and_long_ones_lose_no_piece(spark, documents):
+    """The long word is invented: its pieces reach over any fixed cut."""
+    text = "the river and its banks were part of this country for the people"
+    library = sentencepiece.SentencePieceProcessor(model_file=pieces.default_model())
+    table = pieces.piece_table(spark, pieces.default_model())
+    got = {r["doc_id"]: r["ids"] for r in pieces.encode(documents([(1, text), (2, "information" * 40)]), table).collect()}
+    assert got[1] == library.encode(text)
+    assert library.decode(got[2]) == "information" * 40 and len(got[2]) <= len(library.encode("information" * 40))
+
+
+def test_words_outside_the_common_map_are_joined(spark, documents, monkeypatch):
+    table = pieces.piece_table(spark, pieces.default_model())
+    rows = lambda: {(r["doc_id"], tuple(r["ids"])) for r in pieces.encode(documents(list(enumerate(TEXTS))), table).collect()}
+    want = rows()
+    for size in (0, 2):
+        monkeypatch.setattr(pieces, "COMMON_WORDS", size)
+        assert rows() == want
 
 
 def test_empty_table(spark, documents):
