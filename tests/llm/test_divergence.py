@@ -1,5 +1,8 @@
+import math
 import random
 
+from pyspark.sql import functions as F
+
 from quarry.llm import divergence
 
 
@@ -41,3 +44,24 @@ def test_measures_and_verdicts(spark):
         assert got[i]["base_failed"] == failed
         assert got[i]["kept"] == (not failed and i % 10 > 0)
     assert divergence.quality(df.limit(0)).collect() == []
+
+
+def test_other_languages_have_references_of_their_own(spark):
+    """Invented texts in a language without a word list are kept, but for symbol junk; so is one of a language with few texts."""
+    rng = random.Random(3)
+    words = ["и", "в", "не", "на", "что", "он", "как", "это", "по", "но", "из", *(f"{a}{b}р" for a in "бвгдкмн" for b in "аеиоу")]
+    plain = [" ".join(rng.choice(words) for _ in range(200)) for _ in range(60)]
+    rows = texts() + [(1000 + i, text, "ru") for i, text in enumerate(plain)]
+    rows += [(2000, " ".join(f"{w}&&& #{n}$" for n, w in enumerate(plain[0].split())), "ru"), (2001, plain[1].upper(), "few")]
+    got = {r["doc_id"]: r["kept"] for r in divergence.quality(spark.createDataFrame(rows, "doc_id bigint, text string, lang string")).collect()}
+    assert all(got[1000 + i] for i in range(60)) and not got[2000] and got[2001]
+
+
+def test_distance_equals_plain_sums(spark):
+    def plain(p, q):
+        part = lambda x, m: x * math.log2(x / m) if x else 0.0
+        return math.sqrt(sum(part(x, (x + y) / 2) + part(y, (x + y) / 2) for x, y in zip(p, q)) / 2)
+
+    for counts, reference in [([1, 2, 5], [0.2, 0.3, 0.5]), ([0, 0, 4], [1.0, 0.0, 0.0]), ([3, 0, 1], [0.75, 0.0, 0.25])]:
+        row = spark.range(1).select(divergence.distance(F.lit(counts), F.lit(sum(counts)), reference).alias("d")).first()
+        assert abs(row["d"] - plain([c / sum(counts) for c in counts], reference)) < 1e-9
