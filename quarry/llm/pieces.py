@@ -132,7 +132,8 @@ def decoded(ids: Column, pieces: DataFrame) -> Column:
     names = [""] * (max(r["id"] for r in rows) + 1)
     for r in rows:
         names[r["id"]] = r["piece"][3:5] if r["is_byte"] else r["piece"].encode().hex()
-    text = F.decode(F.unhex(F.array_join(F.transform(ids, lambda i: F.get(F.lit(names), i)), "")), "UTF-8")
+    table = F.split(F.lit(",".join(names)), ",")  # one literal; an array of them takes long to plan
+    text = F.decode(F.unhex(F.array_join(F.transform(ids, lambda i: F.get(table, i)), "")), "UTF-8")
     return F.replace(text, F.lit(BLANK), F.lit(" "))
 
 
