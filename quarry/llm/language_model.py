@@ -1,39 +1,102 @@
 """Log-probabilities of texts under a hierarchical Pitman-Yor language model.
 
-Each frequent word is a context with a restaurant of its own, where the words
-that followed it sit at tables.  Every table sends one customer to the parent
-restaurant, which all contexts share and where words after rare contexts go
-directly.  Seating is sampled by Gibbs sweeps; a text's probability averages
-the predictions of several seatings.
-
-Everything about a word lives in one place: its restaurants are built, seated
-and asked where the word's hash sends them.  Only totals for each context, of
-which there are at most ``1 / CONTEXT_SHARE``, pass through the driver.
+Each word of the training texts is a context with a restaurant of its own,
+where the words that followed it sit at tables.  Every table sends one customer
+to the parent restaurant, which all contexts share.
+
+Seating is sampled by Gibbs sweeps in blocks.  Given the parent's distribution
+and one auxiliary number for each context, the tables of all (context, word)
+pairs are independent, so a sweep draws each pair's tables exactly, wherever its
+row lies, and then sums them up by context and by word.  With a discount of 1/2
+the distribution of the tables has a closed form, and a pair that was met
+millions of times costs no more than the spread of its tables.  A pair met once
+has one table.
+
+Random numbers are hashes of the words, so results don't depend on how Spark
+deals out the rows.  All tables about words and pairs stay in Spark.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.common import map_arrow, slices, stored, words_of
-
-#: A word is a context if it makes up at least this share of the training tokens.
-CONTEXT_SHARE = 1e-4
-#: Number for all other contexts.
-RARE = 65_535
-#: Discount and strength of the context restaurants and of their parent.
-DISCOUNT, STRENGTH, TOP_DISCOUNT, TOP_STRENGTH = 0.8, 5.0, 0.5, 10.0
-#: Tokens that are summed up before they leave a task.
-BUFFERED = 4_000_000
-_END = np.int64(xxhash.xxh64_intdigest(b"") - (1 << 63))
+from quarry.llm.common import discard, map_arrow, slices, stored, words_of
+
+#: Strength of the context restaurants; their discount is 1/2.
+STRENGTH = 5.0
+#: Discount and strength of the parent, where every word has one table.
+TOP_DISCOUNT, TOP_STRENGTH = 0.5, 10.0
+#: Texts are scored for one share of the contexts after another, so that only a share is on disk.
+ROUNDS = 4
+#: Hash of the token that ends each text and stands before the next.
+END = xxhash.xxh64_intdigest(b"") - (1 << 63)
+
+
+def uniform(keys: np.ndarray, salt: int) -> np.ndarray:
+    """Numbers between 0 and 1, exclusive, that depend on key and salt alone."""
+    x = keys.astype(np.uint64) + np.uint64((salt + 1) * 0x9E3779B97F4A7C15 % (1 << 64))
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+        x = (x ^ (x >> np.uint64(shift))) * np.uint64(factor)
+    return ((x >> np.uint64(12)).astype(float) + 0.5) / 2.0**52
+
+
+def gamma(shape: np.ndarray, keys: np.ndarray, salt: int) -> np.ndarray:
+    """Gamma variates by Marsaglia and Tsang's method; shapes must be positive."""
+    a = shape + 1 - 1 / 3
+    found, open_ = np.zeros(len(shape)), np.arange(len(shape))
+    for attempt in range(salt * 1000, salt * 1000 + 999, 3):
+        u, v, w = (uniform(keys[open_], attempt + i) for i in range(3))
+        normal = np.sqrt(-2 * np.log(u)) * np.cos(2 * np.pi * v)
+        cube = (1 + normal / np.sqrt(9 * a[open_])) ** 3
+        with np.errstate(invalid="ignore", divide="ignore"):
+            good = np.log(w) < normal**2 / 2 + a[open_] * (1 - cube + np.log(cube))
+        found[open_[good]] = a[open_[good]] * cube[good]
+        open_ = open_[~good]
+        if not len(open_):
+            break
+    return found * uniform(keys, salt * 1000 + 999) ** (1 / shape)
+
+
+def draw_tables(customers: np.ndarray, weight: np.ndarray, chance: np.ndarray) -> np.ndarray:
+    """Number of tables of each dish, where ``chance`` lies in its distribution.
+
+    The probability of t tables for n customers is proportional to
+    ``weight ** t * 4 ** t * (2n - t - 1)! / ((t - 1)! (n - t)!)``.  It has one
+    peak; values further away than twelve deviations are left out.
+    """
+    n, z = customers.astype(float), np.maximum(weight, 1e-300)
+    b = 2 * n - 1 + 4 * z
+    peak = np.clip(np.floor(8 * z * n / (b + np.sqrt(np.maximum(b * b - 16 * z * n, 0)))) + 1, 1, n)
+    spread = 12 / np.sqrt(1 / peak + 1 / (n - peak + 1) - 1 / (2 * n - peak)) + 20
+    low, high = np.maximum(1, np.floor(peak - spread)), np.minimum(n, np.ceil(peak + spread))
+    sizes = (high - low + 1).astype(np.int64)
+    tables = np.empty(len(n), np.int64)
+    ends = np.cumsum(sizes)
+    start = 0
+    while start < len(n):  # a few million values at a time
+        end = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + 4_000_000, "right")))
+        part, size = slice(start, end), sizes[start:end]
+        first = np.cumsum(size) - size
+        row = np.repeat(np.arange(end - start), size)
+        t = low[part][row] + np.arange(len(row)) - first[row]
+        before = np.maximum(t - 1, 1)
+        many = n[part][row]
+        with np.errstate(divide="ignore", invalid="ignore"):
+            step = np.log(4 * z[part][row] * (many - before) / (before * (2 * many - before - 1)))
+        step[first] = 0
+        logs = np.cumsum(step)
+        logs -= logs[first + (peak - low)[part].astype(np.int64)][row]
+        total = np.cumsum(np.exp(logs))
+        below = np.r_[0.0, total][first]
+        aim = below + chance[part] * (total[first + size - 1] - below)
+        tables[part] = low[part] + np.clip(np.searchsorted(total, aim) - first, 0, size - 1)
+        start = end
+    return tables
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -49,308 +112,187 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     plain = np.ones(len(owners), bool)
     plain[np.cumsum(counts + 1) - 1] = False
     codes[plain] = coded.indices.to_numpy() + 1
-    return np.r_[_END, hashes], codes, owners
+    return np.r_[np.int64(END), hashes], codes, owners
 
 
-@dataclass
-class Totals:
-    """What all tasks know: the contexts, and the customers and tables of each sample."""
+def _pairs(docs: DataFrame, part: int, with_texts: bool) -> DataFrame:
+    """Pairs of neighbouring tokens whose context is in ``part``, one row for each slice of texts.
 
-    contexts: np.ndarray  # sorted word hashes
-    visits: np.ndarray  # customers of each context
-    tokens: int
-    words: int
-    tables: list[np.ndarray]  # of each context, then of the parent; one array for each sample
-    guests: list[float]  # customers of the parent
+    ``n`` counts a pair in training texts.  ``with_texts`` gives instead the key
+    of the text of each occurrence.
+    """
 
-    def numbers(self, hashes: np.ndarray) -> np.ndarray:
-        """Context numbers of word hashes, ``RARE`` for others."""
-        if not len(self.contexts):
-            return np.full(len(hashes), RARE, np.uint16)
-        at = np.minimum(np.searchsorted(self.contexts, hashes), len(self.contexts) - 1)
-        return np.where(self.contexts[at] == hashes, at, RARE).astype(np.uint16)
+    def run(batches):
+        for batch in batches:
+            for some in slices(batch, "text", 16 << 20):
+                hashes, codes, owners = _tokens(some.column("text"))
+                before = np.r_[0, codes[:-1]]
+                mine = (hashes % ROUNDS == part)[before]
+                pairs, owners = (before * len(hashes) + codes)[mine], owners[mine]
+                if with_texts:
+                    order = np.argsort(pairs, kind="stable")
+                    pairs, starts = np.unique(pairs[order], return_index=True)
+                    keys = some.column("key").to_numpy()[owners[order]]
+                    last = pa.ListArray.from_arrays(pa.array(np.r_[starts, len(keys)].astype(np.int32)), pa.array(keys))
+                else:
+                    pairs, back = np.unique(pairs, return_inverse=True)
+                    learned = some.column("learned").to_numpy(zero_copy_only=False)[owners]
+                    last = pa.array(np.bincount(back, learned, len(pairs)).astype(np.int64))
+                columns = [pa.array(hashes[pairs // len(hashes)]), pa.array(hashes[pairs % len(hashes)]), last]
+                yield pa.RecordBatch.from_arrays(columns, ["context", "word", "texts" if with_texts else "n"])
 
+    return map_arrow(docs, run, "context bigint, word bigint, " + ("texts array<bigint>" if with_texts else "n bigint"))
 
-def seat(customers: np.ndarray, weight: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
-    """Tables after seating ``customers`` of one dish, when a new table draws with ``weight``.
 
-    The first 32 customers sit down one by one, later ones in groups of a
-    sixteenth of those seated, so a frequent word takes few steps.
-    """
-    tables = (customers > 0).astype(np.int64)
-    seated, active = 1, np.flatnonzero(customers > 1)
-    while len(active):
-        group = 1 if seated < 32 else seated // 16
-        own = tables[active]
-        chance = weight[active] / (weight[active] + seated - discount * own)
-        more = np.minimum(group, customers[active] - seated)
-        tables[active] += rng.binomial(more, chance) if group > 1 else rng.random(len(active)) < chance
-        seated += group
-        active = active[customers[active] > seated]
-    return tables
+def _numbers(batch: pa.RecordBatch, name: str, missing: float = 0.0) -> np.ndarray:
+    return pc.fill_null(batch.column(name).cast(pa.float64()), missing).to_numpy(zero_copy_only=False)
 
 
-def _seating(owner, context, count, rest, totals: Totals, sample: int, rng) -> tuple[np.ndarray, ...]:
-    """Seat each word's customers anew, given the totals of the other words.
+def _pair_keys(batch: pa.RecordBatch) -> np.ndarray:
+    context, word = (batch.column(c).to_numpy().astype(np.uint64) for c in ("context", "word"))
+    return context * np.uint64(0xD6E8FEB86659FD93) + word
+
+
+def _draw_levels(levels: DataFrame, sweep: int) -> DataFrame:
+    """Draw each context's auxiliary number and each word's mass in the parent, given the tables."""
+    names = levels.columns
 
-    Returns the tables of each (word, context), customers and tables of each
-    word in the parent, and the parent's probability of each word.
-    """
-    tables, guests = totals.tables[sample], totals.guests[sample]
-    top = TOP_STRENGTH + TOP_DISCOUNT * tables[-1]
-    own = np.ones(len(count), np.int64)
-    for _ in range(2):
-        customers = rest + np.bincount(owner, own, len(rest)).astype(np.int64)
-        above = seat(customers, np.full(len(rest), top / (totals.words + 1)), TOP_DISCOUNT, rng)
-        parent = (customers - TOP_DISCOUNT * above + top / (totals.words + 1)) / (TOP_STRENGTH + guests)
-        own = seat(count, (STRENGTH + DISCOUNT * tables[context]) * parent[owner], DISCOUNT, rng)
-    return own, customers, above, parent
-
-
-def _unpack(column: pa.Array, kind: str) -> tuple[np.ndarray, np.ndarray]:
-    """Numbers packed in binary values, and the row that each belongs to."""
-    column = pc.fill_null(column, b"")
-    _, ends, data = column.buffers()
-    ends = np.frombuffer(ends, np.int32, len(column) + 1, 4 * column.offset) if len(column) else np.zeros(1, np.int32)
-    size = np.dtype(kind).itemsize
-    values = np.frombuffer(data, kind, (ends[-1] - ends[0]) // size, ends[0]) if ends[-1] > ends[0] else np.empty(0, kind)
-    return values, np.repeat(np.arange(len(column)), np.diff(ends) // size)
-
-
-def _pack(values: np.ndarray, sizes: np.ndarray, kind: str) -> pa.Array:
-    """The inverse of ``_unpack`` for consecutive runs of the given sizes."""
-    ends = np.r_[0, np.cumsum(sizes) * np.dtype(kind).itemsize].astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(values.astype(kind).tobytes())])
-
-
-def _word_counts(docs: DataFrame) -> DataFrame:
     def run(batches):
         for batch in batches:
-            for part in slices(batch, "text", 16 << 20):
-                hashes, codes, _ = _tokens(part.column("text"))
-                counts = np.bincount(codes, minlength=len(hashes))
-                yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(counts)], ["word", "n"])
+            keys = batch.column("word").to_numpy()
+            rate = gamma(2 * STRENGTH + _numbers(batch, "tables"), keys, 2 * sweep)
+            mass = gamma(_numbers(batch, "guests") - TOP_DISCOUNT, keys, 2 * sweep + 1)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(rate), pa.array(mass)], [*names, "rate", "mass"])
 
-    counts = map_arrow(docs.where("not held_out").select("text"), run, "word bigint, n bigint")
-    return stored(counts.groupBy("word").agg(F.sum("n").alias("n")).where("n > 0"), "word-counts")
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in levels.schema)
+    return map_arrow(levels, run, schema + ", rate double, mass double")
 
 
-def _by_word(docs: DataFrame, totals, with_docs: bool) -> DataFrame:
-    """The tokens of each batch of texts, one row for each distinct word.
+def _sweep(repeated: DataFrame, levels: DataFrame, sweep: int) -> DataFrame:
+    """Draw the tables of all pairs and sum them up: ``(word, after, above)``.
 
-    ``contexts`` holds the context number of each occurrence.  With
-    ``with_docs``, ``places`` holds the text's number in the batch, and the row
-    of the end token, which every text has once, lists the document ids.
-    Without, occurrences after rare contexts are left out.
+    ``after`` counts tables in the word's own restaurant, ``above`` those that
+    serve it anywhere.
     """
-    names = ["word", "batch", "contexts", "places", "docs"]
 
     def run(batches):
-        number = TaskContext.get().partitionId() << 24
         for batch in batches:
-            for part in slices(batch, "text", 16 << 20):
-                for some in (part.slice(start, RARE) for start in range(0, part.num_rows, RARE)):
-                    hashes, codes, owners = _tokens(some.column("text"))
-                    contexts = totals.value.numbers(hashes)[np.r_[0, codes[:-1]]]
-                    if not with_docs:
-                        codes, contexts = codes[contexts != RARE], contexts[contexts != RARE]
-                    order = np.argsort(codes, kind="stable")
-                    sizes = np.bincount(codes, minlength=len(hashes))
-                    columns = [pa.array(hashes), pa.array(np.full(len(hashes), number)), _pack(contexts[order], sizes, "<u2")]
-                    if with_docs:
-                        ids = some.column("id").to_numpy().astype("<i8").tobytes()
-                        columns += [_pack(owners[order], sizes, "<u2"), pa.array([ids] + [None] * (len(hashes) - 1), pa.binary())]
-                    yield pa.RecordBatch.from_arrays(columns, names[: len(columns)]).filter(pa.array(sizes > 0))
-                    number += 1
-
-    schema = "word bigint, batch bigint, contexts binary" + ", places binary, docs binary" * with_docs
-    return map_arrow(docs, run, schema)
-
-
-def _merge(batches):
-    """Customers of each context for every word, from rows sorted by word."""
-
-    def rows(words, keys, counts):
-        sizes = np.bincount(keys >> 16, minlength=len(words))
-        columns = [pa.array(words), _pack(keys & RARE, sizes, "<u2"), _pack(counts, sizes, "<i8")]
-        return pa.RecordBatch.from_arrays(columns, ["word", "contexts", "customers"])
-
-    held = None  # the last word may go on in the next batch
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        words, place = np.unique(batch.column("word").to_numpy(), return_inverse=True)
-        contexts, owner = _unpack(batch.column("contexts"), "<u2")
-        keys, counts = np.unique(place[owner] << 16 | contexts.astype(np.int64), return_counts=True)
-        if held and held[0] == words[0]:
-            keys, back = np.unique(np.r_[held[1], keys], return_inverse=True)
-            counts = np.bincount(back, np.r_[held[2], counts]).astype(np.int64)
-        elif held:
-            yield rows(np.array([held[0]]), held[1], held[2])
-        last = keys >> 16 == len(words) - 1
-        held = words[-1], keys[last] & RARE, counts[last]
-        yield rows(words[:-1], keys[~last], counts[~last])
-    if held:
-        yield rows(np.array([held[0]]), held[1], held[2])
-
-
-def _restaurant(batch: pa.RecordBatch, places: str):
-    """Flat contents of restaurant rows: owner, context, customers, and those after rare contexts."""
-    contexts, owner = _unpack(batch.column("contexts"), "<u2")
-    customers, _ = _unpack(batch.column(places), "<i8")
-    rest = batch.column("n").to_numpy(zero_copy_only=False).astype(np.int64) - np.bincount(owner, customers, batch.num_rows).astype(np.int64)
-    return owner, contexts.astype(np.int64), customers, rest
-
-
-def _sweep(restaurants: DataFrame, totals: Totals, number: int) -> None:
-    """One Gibbs sweep over all restaurants; its totals are added to ``totals`` as a sample."""
-    sent = restaurants.sparkSession.sparkContext.broadcast(totals)
-    k = len(totals.contexts)
+            weight = _numbers(batch, "rate") * _numbers(batch, "share") / 2
+            tables = draw_tables(_numbers(batch, "n"), weight, uniform(_pair_keys(batch), sweep))
+            none = np.zeros(len(tables), np.int64)
+            keys = pa.concat_arrays([batch.column("context"), batch.column("word")])
+            yield pa.RecordBatch.from_arrays([keys, pa.array(np.r_[tables, none]), pa.array(np.r_[none, tables])], ["word", "after", "above"])
 
-    def run(batches):
-        sums = np.zeros(k + 2)
-        for batch in batches:
-            if batch.num_rows:
-                owner, context, count, rest = _restaurant(batch, "customers")
-                rng = np.random.default_rng([number, abs(batch.column("word")[0].as_py())])
-                own, customers, above, _ = _seating(owner, context, count, rest, sent.value, -1, rng)
-                sums += np.r_[np.bincount(context, own, k), above.sum(), customers.sum()]
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(k + 2)), pa.array(sums)], ["at", "n"])
-
-    sums = np.zeros(k + 2)
-    for at, n in map_arrow(restaurants, run, "at bigint, n double").groupBy("at").agg(F.sum("n")).collect():
-        sums[at] = n
-    totals.tables.append(sums[:-1])
-    totals.guests.append(float(sums[-1]))
-
-
-def _score(sent):
-    """Sums for each text, from restaurants (batch -1) and tokens sorted by word and batch."""
-
-    def parts(batch: pa.RecordBatch):
-        totals: Totals = sent.value
-        k = len(totals.contexts)
-        word, number = batch.column("word").to_numpy(), batch.column("batch").to_numpy()
-        known = batch.filter(pa.array(number < 0))
-        asked = np.flatnonzero(number >= 0)
-        tokens = batch.take(pa.array(asked))
-        owner, context, count, rest = _restaurant(known, "places")
-        contexts, row = _unpack(tokens.column("contexts"), "<u2")
-        places, _ = _unpack(tokens.column("places"), "<u2")
-        names = word[number < 0]
-        at = np.minimum(np.searchsorted(names, word[asked]), max(0, len(names) - 1))
-        at = np.where(names[at] == word[asked], at, len(names)) if len(names) else np.zeros(len(asked), np.int64)
-        at, after = at[row], np.minimum(contexts.astype(np.int64), k)
-        pairs, wanted = owner << 16 | context, at << 16 | contexts.astype(np.int64)
-        pair = np.minimum(np.searchsorted(pairs, wanted), max(0, len(pairs) - 1))
-        seen = pairs[pair] == wanted if len(pairs) else np.zeros(len(wanted), bool)
-        # Pairs met in training are worked out once, the others for each token.
-        chance, seldom = np.zeros(len(at)), np.flatnonzero(~seen)
-        after, named, listed = after[seldom], at[seldom], np.zeros(len(pairs))
-        for sample, (tables, guests) in enumerate(zip(totals.tables, totals.guests)):
-            rng = np.random.default_rng([sample, abs(int(word[0]))])
-            own, _, _, parent = _seating(owner, context, count, rest, totals, sample, rng)
-            new = (TOP_STRENGTH + TOP_DISCOUNT * tables[-1]) / (totals.words + 1) / (TOP_STRENGTH + guests)
-            share = np.r_[(STRENGTH + DISCOUNT * tables[:-1]) / (STRENGTH + totals.visits), 1.0]
-            chance[seldom] += share[after] * np.r_[parent, new][named]
-            listed += share[context] * parent[owner] + (count - DISCOUNT * own) / (STRENGTH + totals.visits[context])
-        if len(pairs):
-            chance[seen] = listed[pair[seen]]
-        n = np.r_[known.column("n").to_numpy(zero_copy_only=False), 0][at]
-        base = np.log10((n + 0.5) / (totals.tokens + 0.5 * (totals.words + 1)))
-        return number[asked][row] << 16 | places, np.ones(len(at)), n > 0, base, np.log10(chance / len(totals.tables))
-
-    def sums(found):
-        keys, back = np.unique(np.concatenate([f[0] for f in found]), return_inverse=True)
-        each = np.stack([np.bincount(back, np.concatenate([f[i] for f in found]), len(keys)) for i in range(1, 5)], axis=1)
-        numbers, sizes = np.unique(keys >> 16, return_counts=True)
-        columns = [_pack(keys & RARE, sizes, "<u2"), _pack(each, 4 * sizes, "<f8"), pa.nulls(len(sizes), pa.binary())]
-        return pa.RecordBatch.from_arrays([pa.array(numbers), *columns], names)
-
-    names = ["batch", "places", "sums", "docs"]
+    rows = repeated.join(levels.select(F.col("word").alias("context"), "rate"), "context").join(levels.select("word", "share"), "word")
+    return map_arrow(rows, run, "word bigint, after bigint, above bigint").groupBy("word").agg(F.sum("after").alias("after"), F.sum("above").alias("above"))
+
+
+def sample_seatings(pairs: DataFrame, burn_in: int, samples: int) -> tuple[DataFrame, list[float]]:
+    """Sample seatings for ``(context, word, n)``: a row for each word, and the unseen words' probability.
+
+    Sample i has the columns ``rate{i}`` and ``share{i}``, from which the
+    tables of each pair were drawn, ``tables{i}``, their number in the word's
+    restaurant, and ``mean{i}``, the word's expected probability in the parent.
+    """
+    seen = pairs.where("n > 0")
+    once = F.count_if(F.col("n") == 1)
+    after = seen.groupBy(F.col("context").alias("word")).agg(F.count("*").alias("tables"), once.alias("once_after"))
+    levels = seen.groupBy("word").agg(F.sum("n").alias("visits"), F.count("*").alias("guests"), once.alias("once_above")).join(after, "word")
+    levels = stored(_draw_levels(levels, 0), "seating")
+    repeated = stored(pairs.where("n > 1"), "repeated-pairs")
+    unseen: list[float] = []
+    for sweep in range(1, burn_in + samples + 1):
+        words, mass = levels.agg(F.count("*"), F.coalesce(F.sum("mass"), F.lit(0.0))).first()
+        rest = TOP_STRENGTH + TOP_DISCOUNT * words
+        mass += float(gamma(np.array([rest]), np.array([END]), 2 * sweep - 1)[0])
+        shared = levels.withColumn("share", F.col("mass") / mass)
+        i = sweep - burn_in - 1
+        kept = [c for c in levels.columns if c[-1].isdigit()]
+        fresh = shared.join(_sweep(repeated, shared, sweep), "word", "left").select(
+            "word", "visits", "once_after", "once_above", *kept, *([F.col("rate").alias(f"rate{i}"), F.col("share").alias(f"share{i}")] if i >= 0 else []),
+            (F.col("once_after") + F.coalesce("after", F.lit(0))).alias("tables"),
+            (F.col("once_above") + F.coalesce("above", F.lit(0))).alias("guests"),
+        )
+        if i >= 0:
+            fresh = fresh.withColumn(f"tables{i}", F.col("tables")).withColumn(f"guests{i}", F.col("guests"))
+        old, levels = levels, stored(_draw_levels(fresh, sweep), "seating")
+        discard(old)
+        if i >= 0:
+            guests = levels.agg(F.coalesce(F.sum("guests"), F.lit(0))).first()[0]
+            unseen.append(rest / (TOP_STRENGTH + guests))
+    discard(repeated)
+    # The totals of all samples are known now.
+    means = [((F.col(f"guests{i}") - TOP_DISCOUNT) * F.lit(unseen[i] / rest)).alias(f"mean{i}") for i in range(samples)]
+    kept = [f"{name}{i}" for i in range(samples) for name in ("rate", "share", "tables")]
+    return levels.select("word", "visits", *kept, *means), unseen
+
+
+def predict(pairs: DataFrame, seatings: DataFrame, unseen: list[float], burn_in: int) -> DataFrame:
+    """Probability of each pair's word after its context, as the mean over the seatings: ``(context, word, visits, chance)``.
+
+    ``visits`` is the word's count in training.  A context that was never seen
+    predicts like the parent, where all unseen words share one probability.
+    """
+    samples = range(len(unseen))
 
     def run(batches):
-        found, held = [], None
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            if held and held.column("word")[0] == batch.column("word")[0]:
-                batch = pa.Table.from_batches([held, batch]).combine_chunks().to_batches()[0]
-            own = np.flatnonzero(batch.column("batch").to_numpy() < 0)
-            held = batch.slice(own[-1], 1) if len(own) else None
-            for part in slices(batch, "contexts", 8 << 20) if not len(own) else [batch]:
-                found.append(parts(part))
-            ends = batch.filter(pc.is_valid(batch.column("docs")))
-            if ends.num_rows:
-                nothing = pa.nulls(ends.num_rows, pa.binary())
-                yield pa.RecordBatch.from_arrays([ends.column("batch"), nothing, nothing, ends.column("docs")], names)
-            if sum(len(f[0]) for f in found) > BUFFERED:
-                yield sums(found)
-                found = []
-        if found:
-            yield sums(found)
-
-    return run
-
-
-def _total(batches):
-    """One row for each text, from the sums of its batch; rows come sorted by batch."""
-
-    def rows(docs, sums):
-        columns = [docs, *sums[: len(docs)].T]
-        return pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["id", "n_tokens", "n_known", "base_score", "score"])
-
-    number, docs, sums = None, None, None
-    for batch in batches:
-        for row in batch.to_pylist():
-            if row["batch"] != number:
-                if number is not None:
-                    yield rows(docs, sums)
-                number, sums = row["batch"], np.zeros((RARE + 1, 4))
-            if row["docs"] is not None:
-                docs = np.frombuffer(row["docs"], "<i8")
-            else:
-                sums[np.frombuffer(row["places"], "<u2")] += np.frombuffer(row["sums"], "<f8").reshape(-1, 4)
-    if number is not None:
-        yield rows(docs, sums)
-
-
-def score(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text", burn_in: int = 3, samples: int = 3) -> DataFrame:
+            n, visits = _numbers(batch, "n"), _numbers(batch, "context_visits")
+            keys, again = _pair_keys(batch), np.flatnonzero(n > 1)
+            chance = np.zeros(len(n))
+            for i in samples:
+                tables = np.minimum(n, 1)
+                weight = _numbers(batch, f"rate{i}") * _numbers(batch, f"share{i}") / 2
+                tables[again] = draw_tables(n[again], weight[again], uniform(keys[again], burn_in + 1 + i))
+                parent = _numbers(batch, f"mean{i}", unseen[i])
+                chance += (n - tables / 2 + (STRENGTH + _numbers(batch, f"tables{i}") / 2) * parent) / (STRENGTH + visits)
+            columns = [batch.column("context"), batch.column("word"), pa.array(_numbers(batch, "visits")), pa.array(chance / len(unseen))]
+            yield pa.RecordBatch.from_arrays(columns, ["context", "word", "visits", "chance"])
+
+    restaurant = seatings.select(F.col("word").alias("context"), F.col("visits").alias("context_visits"), *(f"{c}{i}" for i in samples for c in ("rate", "tables")))
+    dish = seatings.select("word", "visits", *(f"{c}{i}" for i in samples for c in ("share", "mean")))
+    return map_arrow(pairs.join(restaurant, "context", "left").join(dish, "word", "left"), run, "context bigint, word bigint, visits double, chance double")
+
+
+def score(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text", burn_in: int = 2, samples: int = 3) -> DataFrame:
     """Score every text with a model of those that aren't ``held_out``.
 
     Returns ``(doc_id, n_tokens, n_known, train_tokens, base_score,
     score)``: the text's tokens with its end, how many of them occur in the
     training texts, the size of these, and the log10 probability under smoothed
     word counts and under the model.  Null and empty texts have their end token
-    only.  Without training texts every token is equally unlikely; an empty
-    table gives an empty result.
+    only.  Repeated rows give repeated results.  Without training texts every
+    token is equally likely; an empty table gives an empty result.
     """
-    rows = docs.select(F.col(id_col).cast("bigint").alias("id"), held_out.alias("held_out"), F.col(text_col).cast("string").alias("text"))
-    counts = _word_counts(rows)
-    tokens, words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    # At most 1 / CONTEXT_SHARE words reach this share.
-    frequent = counts.where(F.col("n") >= max(1, tokens * CONTEXT_SHARE)).orderBy("word").collect()
-    visits = np.array([r["n"] for r in frequent], float)
-    totals = Totals(np.array([r["word"] for r in frequent], np.int64), visits, tokens, words, [np.r_[visits / 2, words]], [tokens * 0.7])
-    spark = docs.sparkSession.sparkContext
-    seen = _by_word(rows.where("not held_out").select("text"), spark.broadcast(totals), False).drop("batch")
-    merged = map_arrow(seen.repartition("word").sortWithinPartitions("word"), _merge, "word bigint, contexts binary, customers binary")
-    restaurants = stored(counts.join(merged, "word", "left"), "restaurants")
-    for number in range(burn_in + samples):
-        _sweep(restaurants, totals, number)
-    totals.tables, totals.guests = totals.tables[-samples:], totals.guests[-samples:]
-    models = restaurants.select("word", F.lit(-1).cast("bigint").alias("batch"), "contexts", F.col("customers").alias("places"), F.lit(None).cast("binary").alias("docs"), "n")
-    sent = spark.broadcast(totals)
-    asked = _by_word(rows.select("id", "text"), sent, True).withColumn("n", F.lit(0).cast("bigint"))
-    both = models.unionByName(asked).repartition("word").sortWithinPartitions("word", "batch")
-    sums = map_arrow(both, _score(sent), "batch bigint, places binary, sums binary, docs binary")
-    sums = sums.repartition("batch").sortWithinPartitions("batch")
-    whole = map_arrow(sums, _total, "id bigint, n_tokens double, n_known double, base_score double, score double")
-    return whole.select(
+    rows = docs.select(
+        F.col(id_col).cast("bigint").alias("id"), F.coalesce(~held_out, F.lit(False)).alias("learned"), F.col(text_col).cast("string").alias("text")
+    ).withColumn("key", F.xxhash64("id", "text"))
+    counts = [stored(_pairs(rows.select("text", "learned"), part, False).groupBy("context", "word").agg(F.sum("n").alias("n")), "pairs") for part in range(ROUNDS)]
+    pairs = counts[0]
+    for more in counts[1:]:
+        pairs = pairs.unionByName(more)
+    seatings, unseen = sample_seatings(pairs, burn_in, samples)
+    tokens, words = seatings.agg(F.coalesce(F.sum("visits"), F.lit(0)), F.count("*")).first()
+    base = F.log10((F.col("visits") + 0.5) / (tokens + 0.5 * (words + 1)))
+    sums = []
+    for part, known in enumerate(counts):
+        found = _pairs(rows.select("text", "key"), part, True).join(predict(known, seatings, unseen, burn_in), ["context", "word"])
+        each = found.select(
+            F.explode("texts").alias("key"), (F.col("word") == END).cast("bigint").alias("ends"), (F.col("visits") > 0).cast("bigint").alias("known"),
+            base.alias("base"), F.log10("chance").alias("score"),
+        )
+        sums.append(stored(each.groupBy("key").agg(F.count("*").alias("n"), *(F.sum(c).alias(c) for c in ("ends", "known", "base", "score"))), "text-sums"))
+        discard(known)
+    total = sums[0]
+    for more in sums[1:]:
+        total = total.unionByName(more)
+    total = total.groupBy("key").agg(*(F.sum(c).alias(c) for c in ("n", "ends", "known", "base", "score")))
+    # Equal rows share a key; each has one end token, which tells how many there are.
+    return rows.select("id", "key").join(total, "key").select(
         F.col("id").alias("doc_id"),
-        F.col("n_tokens").cast("bigint").alias("n_tokens"),
-        F.col("n_known").cast("bigint").alias("n_known"),
+        (F.col("n") / F.col("ends")).cast("bigint").alias("n_tokens"),
+        (F.col("known") / F.col("ends")).cast("bigint").alias("n_known"),
         F.lit(tokens).cast("bigint").alias("train_tokens"),
-        "base_score",
-        "score",
+        (F.col("base") / F.col("ends")).alias("base_score"),
+        (F.col("score") / F.col("ends")).alias("score"),
     )
