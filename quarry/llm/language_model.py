@@ -33,6 +33,8 @@ STRENGTH = 5.0
 TOP_DISCOUNT, TOP_STRENGTH = 0.5, 10.0
 #: Texts are scored for one share of the contexts after another, so that only a share is on disk.
 ROUNDS = 4
+#: Words that make up at least this share of the training tokens are looked up from a broadcast table, which so has at most 2 ** 19 rows.
+FREQUENT = 2.0**-19
 #: Hash of the token that ends each text and stands before the next.
 END = xxhash.xxh64_intdigest(b"") - (1 << 63)
 
@@ -168,7 +170,20 @@ def _draw_levels(levels: DataFrame, sweep: int) -> DataFrame:
     return map_arrow(levels, run, schema + ", rate double, mass double")
 
 
-def _sweep(repeated: DataFrame, levels: DataFrame, sweep: int) -> DataFrame:
+def _look_up(rows: DataFrame, key: str, words: DataFrame, tokens: int, *columns: Column) -> DataFrame:
+    """Left join of ``columns`` of the word that ``key`` names.
+
+    Rows of frequent words stay in place, so no task gets all rows of a word
+    that stands everywhere; only the others are shuffled.
+    """
+    often = F.col("visits") >= max(1.0, tokens * FREQUENT)
+    frequent = F.broadcast(words.where(often).select(F.col("word").alias(key), *columns))
+    seldom = words.where(~often).select(F.col("word").alias(key), *columns)
+    others = rows.join(F.broadcast(frequent.select(key)), key, "left_anti").join(seldom, key, "left")
+    return rows.join(frequent, key).unionByName(others)
+
+
+def _sweep(repeated: DataFrame, levels: DataFrame, tokens: int, sweep: int) -> DataFrame:
     """Draw the tables of all pairs and sum them up: ``(word, after, above)``.
 
     ``after`` counts tables in the word's own restaurant, ``above`` those that
@@ -183,7 +198,7 @@ def _sweep(repeated: DataFrame, levels: DataFrame, sweep: int) -> DataFrame:
             keys = pa.concat_arrays([batch.column("context"), batch.column("word")])
             yield pa.RecordBatch.from_arrays([keys, pa.array(np.r_[tables, none]), pa.array(np.r_[none, tables])], ["word", "after", "above"])
 
-    rows = repeated.join(levels.select(F.col("word").alias("context"), "rate"), "context").join(levels.select("word", "share"), "word")
+    rows = _look_up(_look_up(repeated, "context", levels, tokens, F.col("rate")), "word", levels, tokens, F.col("share"))
     return map_arrow(rows, run, "word bigint, after bigint, above bigint").groupBy("word").agg(F.sum("after").alias("after"), F.sum("above").alias("above"))
 
 
@@ -202,13 +217,13 @@ def sample_seatings(pairs: DataFrame, burn_in: int, samples: int) -> tuple[DataF
     repeated = stored(pairs.where("n > 1"), "repeated-pairs")
     unseen: list[float] = []
     for sweep in range(1, burn_in + samples + 1):
-        words, mass = levels.agg(F.count("*"), F.coalesce(F.sum("mass"), F.lit(0.0))).first()
+        words, tokens, mass = levels.agg(F.count("*"), F.coalesce(F.sum("visits"), F.lit(0)), F.coalesce(F.sum("mass"), F.lit(0.0))).first()
         rest = TOP_STRENGTH + TOP_DISCOUNT * words
         mass += float(gamma(np.array([rest]), np.array([END]), 2 * sweep - 1)[0])
         shared = levels.withColumn("share", F.col("mass") / mass)
         i = sweep - burn_in - 1
         kept = [c for c in levels.columns if c[-1].isdigit()]
-        fresh = shared.join(_sweep(repeated, shared, sweep), "word", "left").select(
+        fresh = shared.join(_sweep(repeated, shared, tokens, sweep), "word", "left").select(
             "word", "visits", "once_after", "once_above", *kept, *([F.col("rate").alias(f"rate{i}"), F.col("share").alias(f"share{i}")] if i >= 0 else []),
             (F.col("once_after") + F.coalesce("after", F.lit(0))).alias("tables"),
             (F.col("once_above") + F.coalesce("above", F.lit(0))).alias("guests"),
@@ -227,10 +242,10 @@ def sample_seatings(pairs: DataFrame, burn_in: int, samples: int) -> tuple[DataF
     return levels.select("word", "visits", *kept, *means), unseen
 
 
-def predict(pairs: DataFrame, seatings: DataFrame, unseen: list[float], burn_in: int) -> DataFrame:
+def predict(pairs: DataFrame, seatings: DataFrame, tokens: int, unseen: list[float], burn_in: int) -> DataFrame:
     """Probability of each pair's word after its context, as the mean over the seatings: ``(context, word, visits, chance)``.
 
-    ``visits`` is the word's count in training.  A context that was never seen
+    ``visits`` is the word's count among the ``tokens`` of training.  A context that was never seen
     predicts like the parent, where all unseen words share one probability.
     """
     samples = range(len(unseen))
@@ -249,9 +264,10 @@ def predict(pairs: DataFrame, seatings: DataFrame, unseen: list[float], burn_in:
             columns = [batch.column("context"), batch.column("word"), pa.array(_numbers(batch, "visits")), pa.array(chance / len(unseen))]
             yield pa.RecordBatch.from_arrays(columns, ["context", "word", "visits", "chance"])
 
-    restaurant = seatings.select(F.col("word").alias("context"), F.col("visits").alias("context_visits"), *(f"{c}{i}" for i in samples for c in ("rate", "tables")))
-    dish = seatings.select("word", "visits", *(f"{c}{i}" for i in samples for c in ("share", "mean")))
-    return map_arrow(pairs.join(restaurant, "context", "left").join(dish, "word", "left"), run, "context bigint, word bigint, visits double, chance double")
+    restaurant = [F.col("visits").alias("context_visits"), *(F.col(f"{c}{i}") for i in samples for c in ("rate", "tables"))]
+    dish = [F.col("visits"), *(F.col(f"{c}{i}") for i in samples for c in ("share", "mean"))]
+    known = _look_up(_look_up(pairs, "context", seatings, tokens, *restaurant), "word", seatings, tokens, *dish)
+    return map_arrow(known, run, "context bigint, word bigint, visits double, chance double")
 
 
 def score(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text", burn_in: int = 2, samples: int = 3) -> DataFrame:
@@ -276,7 +292,7 @@ def score(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: s
     base = F.log10((F.col("visits") + 0.5) / (tokens + 0.5 * (words + 1)))
     sums = []
     for part, known in enumerate(counts):
-        found = _pairs(rows.select("text", "key"), part, True).join(predict(known, seatings, unseen, burn_in), ["context", "word"])
+        found = _pairs(rows.select("text", "key"), part, True).join(predict(known, seatings, tokens, unseen, burn_in), ["context", "word"])
         each = found.select(
             F.explode("texts").alias("key"), (F.col("word") == END).cast("bigint").alias("ends"), (F.col("visits") > 0).cast("bigint").alias("known"),
             base.alias("base"), F.log10("chance").alias("score"),

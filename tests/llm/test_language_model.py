@@ -98,7 +98,7 @@ def test_probabilities_after_each_context_add_up_to_one(spark):
     own = spark.createDataFrame(list(visits.items()), "word bigint, visits bigint")
     seatings = seatings.drop("visits").join(own, "word", "left")
     sums = Counter()
-    for r in language_model.predict(asked, seatings, unseen, 1).collect():
+    for r in language_model.predict(asked, seatings, 1 << 25, unseen, 1).collect():
         assert r["chance"] > 0
         sums[r["context"]] += r["chance"]
     assert set(sums) == contexts and all(math.isclose(s, 1, rel_tol=1e-9) for s in sums.values())
