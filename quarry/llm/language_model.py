@@ -18,6 +18,8 @@ deals out the rows.  All tables about words and pairs stay in Spark.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -202,53 +204,76 @@ def _sweep(repeated: DataFrame, levels: DataFrame, tokens: int, sweep: int) -> D
     return map_arrow(rows, run, "word bigint, after bigint, above bigint").groupBy("word").agg(F.sum("after").alias("after"), F.sum("above").alias("above"))
 
 
-def sample_seatings(pairs: DataFrame, burn_in: int, samples: int) -> tuple[DataFrame, list[float]]:
-    """Sample seatings for ``(context, word, n)``: a row for each word, and the unseen words' probability.
+@dataclass
+class Seatings:
+    """Sampled seatings of all restaurants.
+
+    ``words`` has a row for each training word: its count ``visits``, and for
+    sample i its tables ``tables{i}`` in its own restaurant and ``guests{i}`` in
+    the others.  ``rate{i}`` and ``share{i}`` are what the tables of repeated
+    pairs were drawn from.
+    """
+
+    words: DataFrame
+    tokens: int
+    #: Weight of all unseen words together in the parent, and of everything there for each sample.
+    unseen: float
+    totals: list[float]
+    burn_in: int
+
+
+def sample_seatings(pairs: DataFrame, burn_in: int, samples: int) -> Seatings:
+    """Sample seatings for ``(context, word, n)``.
 
-    Sample i has the columns ``rate{i}`` and ``share{i}``, from which the
-    tables of each pair were drawn, ``tables{i}``, their number in the word's
-    restaurant, and ``mean{i}``, the word's expected probability in the parent.
+    Only words in repeated pairs take part in the sweeps.  The tables of all
+    others are fixed, and their masses in the parent are drawn as one sum.
     """
     seen = pairs.where("n > 0")
     once = F.count_if(F.col("n") == 1)
     after = seen.groupBy(F.col("context").alias("word")).agg(F.count("*").alias("tables"), once.alias("once_after"))
-    levels = seen.groupBy("word").agg(F.sum("n").alias("visits"), F.count("*").alias("guests"), once.alias("once_above")).join(after, "word")
-    levels = stored(_draw_levels(levels, 0), "seating")
+    above = seen.groupBy("word").agg(F.sum("n").alias("visits"), F.count("*").alias("guests"), once.alias("once_above"))
+    everyone = stored(above.join(after, "word"), "words")
+    changing = F.expr("tables > once_after or guests > once_above")
+    steady = everyone.where(~changing)
+    words, tokens = everyone.agg(F.count("*"), F.coalesce(F.sum("visits"), F.lit(0))).first()
+    fixed, fixed_guests = steady.agg(F.count("*"), F.coalesce(F.sum("guests"), F.lit(0))).first()
+    unseen = TOP_STRENGTH + TOP_DISCOUNT * words
+    others = np.array([unseen + fixed_guests - TOP_DISCOUNT * fixed])
+    levels = stored(_draw_levels(everyone.where(changing), 0), "seating")
     repeated = stored(pairs.where("n > 1"), "repeated-pairs")
-    unseen: list[float] = []
+    totals: list[float] = []
     for sweep in range(1, burn_in + samples + 1):
-        words, tokens, mass = levels.agg(F.count("*"), F.coalesce(F.sum("visits"), F.lit(0)), F.coalesce(F.sum("mass"), F.lit(0.0))).first()
-        rest = TOP_STRENGTH + TOP_DISCOUNT * words
-        mass += float(gamma(np.array([rest]), np.array([END]), 2 * sweep - 1)[0])
+        mass = levels.agg(F.coalesce(F.sum("mass"), F.lit(0.0))).first()[0] + float(gamma(others, np.array([END]), 2 * sweep - 1)[0])
         shared = levels.withColumn("share", F.col("mass") / mass)
         i = sweep - burn_in - 1
-        kept = [c for c in levels.columns if c[-1].isdigit()]
+        tables = F.col("once_after") + F.coalesce("after", F.lit(0))
+        guests = F.col("once_above") + F.coalesce("above", F.lit(0))
+        kept = [F.col(c) for c in levels.columns if c[-1].isdigit()]
+        if i >= 0:
+            kept += [c.alias(f"{name}{i}") for name, c in (("rate", F.col("rate")), ("share", F.col("share")), ("tables", tables), ("guests", guests))]
         fresh = shared.join(_sweep(repeated, shared, tokens, sweep), "word", "left").select(
-            "word", "visits", "once_after", "once_above", *kept, *([F.col("rate").alias(f"rate{i}"), F.col("share").alias(f"share{i}")] if i >= 0 else []),
-            (F.col("once_after") + F.coalesce("after", F.lit(0))).alias("tables"),
-            (F.col("once_above") + F.coalesce("above", F.lit(0))).alias("guests"),
+            "word", "visits", "once_after", "once_above", *kept, tables.alias("tables"), guests.alias("guests")
         )
-        if i >= 0:
-            fresh = fresh.withColumn(f"tables{i}", F.col("tables")).withColumn(f"guests{i}", F.col("guests"))
         old, levels = levels, stored(_draw_levels(fresh, sweep), "seating")
         discard(old)
         if i >= 0:
-            guests = levels.agg(F.coalesce(F.sum("guests"), F.lit(0))).first()[0]
-            unseen.append(rest / (TOP_STRENGTH + guests))
+            totals.append(TOP_STRENGTH + fixed_guests + levels.agg(F.coalesce(F.sum("guests"), F.lit(0))).first()[0])
     discard(repeated)
-    # The totals of all samples are known now.
-    means = [((F.col(f"guests{i}") - TOP_DISCOUNT) * F.lit(unseen[i] / rest)).alias(f"mean{i}") for i in range(samples)]
-    kept = [f"{name}{i}" for i in range(samples) for name in ("rate", "share", "tables")]
-    return levels.select("word", "visits", *kept, *means), unseen
+    names = [f"{name}{i}" for i in range(samples) for name in ("rate", "share", "tables", "guests")]
+    alike = [(F.col(c[:-1]) if c[0] in "tg" else F.lit(0.0)).alias(c) for c in names]
+    whole = levels.select("word", "visits", *names).unionByName(steady.select("word", "visits", *alike))
+    return Seatings(whole, tokens, unseen, totals, burn_in)
 
 
-def predict(pairs: DataFrame, seatings: DataFrame, tokens: int, unseen: list[float], burn_in: int) -> DataFrame:
+def predict(pairs: DataFrame, model: Seatings, contexts: Column | None = None) -> DataFrame:
     """Probability of each pair's word after its context, as the mean over the seatings: ``(context, word, visits, chance)``.
 
-    ``visits`` is the word's count among the ``tokens`` of training.  A context that was never seen
+    ``visits`` is the word's count in training.  A context that was never seen
     predicts like the parent, where all unseen words share one probability.
+    ``contexts`` may tell which rows of the model are contexts of these pairs.
     """
-    samples = range(len(unseen))
+    samples = range(len(model.totals))
+    totals, unseen, burn_in = model.totals, model.unseen, model.burn_in
 
     def run(batches):
         for batch in batches:
@@ -259,14 +284,15 @@ def predict(pairs: DataFrame, seatings: DataFrame, tokens: int, unseen: list[flo
                 tables = np.minimum(n, 1)
                 weight = _numbers(batch, f"rate{i}") * _numbers(batch, f"share{i}") / 2
                 tables[again] = draw_tables(n[again], weight[again], uniform(keys[again], burn_in + 1 + i))
-                parent = _numbers(batch, f"mean{i}", unseen[i])
+                parent = (_numbers(batch, f"guests{i}", unseen + TOP_DISCOUNT) - TOP_DISCOUNT) / totals[i]
                 chance += (n - tables / 2 + (STRENGTH + _numbers(batch, f"tables{i}") / 2) * parent) / (STRENGTH + visits)
-            columns = [batch.column("context"), batch.column("word"), pa.array(_numbers(batch, "visits")), pa.array(chance / len(unseen))]
+            columns = [batch.column("context"), batch.column("word"), pa.array(_numbers(batch, "visits")), pa.array(chance / len(totals))]
             yield pa.RecordBatch.from_arrays(columns, ["context", "word", "visits", "chance"])
 
     restaurant = [F.col("visits").alias("context_visits"), *(F.col(f"{c}{i}") for i in samples for c in ("rate", "tables"))]
-    dish = [F.col("visits"), *(F.col(f"{c}{i}") for i in samples for c in ("share", "mean"))]
-    known = _look_up(_look_up(pairs, "context", seatings, tokens, *restaurant), "word", seatings, tokens, *dish)
+    dish = [F.col("visits"), *(F.col(f"{c}{i}") for i in samples for c in ("share", "guests"))]
+    restaurants = model.words if contexts is None else model.words.where(contexts)
+    known = _look_up(_look_up(pairs, "context", restaurants, model.tokens, *restaurant), "word", model.words, model.tokens, *dish)
     return map_arrow(known, run, "context bigint, word bigint, visits double, chance double")
 
 
@@ -287,12 +313,12 @@ def score(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: s
     pairs = counts[0]
     for more in counts[1:]:
         pairs = pairs.unionByName(more)
-    seatings, unseen = sample_seatings(pairs, burn_in, samples)
-    tokens, words = seatings.agg(F.coalesce(F.sum("visits"), F.lit(0)), F.count("*")).first()
+    model = sample_seatings(pairs, burn_in, samples)
+    tokens, words = model.tokens, model.words.count()
     base = F.log10((F.col("visits") + 0.5) / (tokens + 0.5 * (words + 1)))
     sums = []
     for part, known in enumerate(counts):
-        found = _pairs(rows.select("text", "key"), part, True).join(predict(known, seatings, tokens, unseen, burn_in), ["context", "word"])
+        found = _pairs(rows.select("text", "key"), part, True).join(predict(known, model, F.pmod("word", F.lit(ROUNDS)) == part), ["context", "word"])
         each = found.select(
             F.explode("texts").alias("key"), (F.col("word") == END).cast("bigint").alias("ends"), (F.col("visits") > 0).cast("bigint").alias("known"),
             base.alias("base"), F.log10("chance").alias("score"),

@@ -87,7 +87,7 @@ def test_probabilities_after_each_context_add_up_to_one(spark):
     seen.update((word, 0) for _, word in list(seen))  # every word is followed by another
     seen.update((context, word) for context in range(12) for word in range(12))
     pairs = spark.createDataFrame([(a, b, n) for (a, b), n in seen.items()], "context bigint, word bigint, n bigint")
-    seatings, unseen = language_model.sample_seatings(pairs, 1, 2)
+    model = language_model.sample_seatings(pairs, 1, 2)
     words = {b for _, b in seen} | {-1}  # one word stands for all unseen ones
     contexts = {a for a, _ in seen} | {-2}
     asked = spark.createDataFrame([(a, b, seen[a, b]) for a in contexts for b in words], pairs.schema)
@@ -96,9 +96,9 @@ def test_probabilities_after_each_context_add_up_to_one(spark):
     for (a, _), n in seen.items():
         visits[a] += n
     own = spark.createDataFrame(list(visits.items()), "word bigint, visits bigint")
-    seatings = seatings.drop("visits").join(own, "word", "left")
+    model.words, model.tokens = model.words.drop("visits").join(own, "word", "left"), 1 << 25
     sums = Counter()
-    for r in language_model.predict(asked, seatings, 1 << 25, unseen, 1).collect():
+    for r in language_model.predict(asked, model).collect():
         assert r["chance"] > 0
         sums[r["context"]] += r["chance"]
     assert set(sums) == contexts and all(math.isclose(s, 1, rel_tol=1e-9) for s in sums.values())
