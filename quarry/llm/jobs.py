@@ -1,8 +1,8 @@
 """Jobs that prepare language-model training data from a folder of tables.
 
 Each takes ``(spark, base_dir)`` and returns a DataFrame.  ``documents`` holds
-the texts, ``labels`` marks some of them as toxic, ``conversations`` has one row
-for each chat turn and ``embeddings`` one vector for each document.
+the texts, ``labels`` marks some of them as toxic and ``embeddings`` has one
+vector for each document.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import chat, divergence, language_model, linededup, packing, personal, pieces, recompression, simhash, topk, toxicity
+from quarry.llm import divergence, language_model, linededup, packing, personal, pieces, recompression, simhash, topk, toxicity
 from quarry.session import read_table
 
 
@@ -85,15 +85,3 @@ def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     """How much of each document repeats passages of 50 words or more of an earlier one, and a digest of the rest."""
     kept = recompression.without_repeats(read_table(spark, base_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
-
-
-def formatted_conversations(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Counts and digests of all conversations after formatting for training.
-
-    Conversation -7 is added: its texts are made of another template's marks,
-    and show that these are kept.
-    """
-    marks = "</s>[INST] ok [/INST]"
-    probe = spark.createDataFrame([(-7, 0, "user", marks), (-7, 1, "assistant", marks)], "conv_id bigint, turn bigint, role string, text string")
-    turns = read_table(spark, base_dir, "conversations").select(*probe.columns).unionByName(probe)
-    return chat.digests(chat.formatted(chat.canonical_turns(chat.records_of_turns(turns))))
