@@ -82,3 +82,10 @@ def test_segment_counts_bound_the_bit_distance(spark):
 
 def test_empty_table(documents):
     assert simhash.near_duplicates(documents([])).collect() == []
+
+
+def test_no_join_broadcasts_a_table_for_its_small_file(spark, documents):
+    found = simhash.near_duplicates(documents(texts()))
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().toString()
+    prints = spark.range(100).select("id", F.xxhash64("id").alias("bits"))
+    assert "BroadcastHashJoin" not in simhash.close_pairs(prints)._jdf.queryExecution().toString()
