@@ -11,11 +11,15 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.session import shuffle_partitions
+
 OVERLAP = "overlap"
 MASI = "masi"
+#: Texts with one token that are compared with as many others at a time.
+TOKEN_BLOCK = 500
 
 
 def _distance(a, b, metric: str):
@@ -46,21 +50,29 @@ def similar_pairs(df: DataFrame, col: str, threshold: float = 0.5, metric: str =
              .distinct()
              .withColumn("toks", F.array_distinct(F.array_remove(F.split("text", r"\s+"), ""))))
     freq = (texts.select(F.explode("toks").alias("tok")).groupBy("tok").agg(F.count(F.lit(1)).alias("f")))
-    ranked = (texts.select("text", "toks", F.explode("toks").alias("tok"))
-              .join(freq, "tok")
-              .withColumn("n", F.size("toks")))
-    order = Window.partitionBy("text").orderBy("f", "tok")
+    ordered = (texts.select("text", F.explode("toks").alias("tok")).join(freq, "tok")
+               .groupBy("text").agg(F.array_sort(F.collect_list(F.struct("f", "tok")))["tok"].alias("toks"))
+               .withColumn("n", F.size("toks")))
     prefix_len = (F.col("n") - F.floor(F.col("n") * F.lit(t))).cast("int")
-    prefixes = (ranked.withColumn("r", F.row_number().over(order))
-                .where(F.col("r") <= prefix_len)
-                .select("text", "toks", "n", "tok"))
-    a = prefixes.select(F.col("text").alias("title_a"), F.col("toks").alias("ta"), F.col("n").alias("na"), "tok")
-    b = prefixes.select(F.col("text").alias("title_b"), F.col("toks").alias("tb"), F.col("n").alias("nb"), "tok")
-    # Size filter: the smaller set must exceed t times the larger one.
-    cand = (a.join(b, "tok")
+    prefixes = ordered.withColumn("prefix", F.slice("toks", F.lit(1), prefix_len))
+    rows = prefixes.withColumn("tok", F.explode("prefix"))
+    # The texts of a frequent token are compared block by block, so that no task gets them all.
+    blocks = rows.groupBy("tok").agg(F.ceil(F.count(F.lit(1)) / TOKEN_BLOCK).alias("blocks"))
+    rows = rows.join(blocks, "tok").withColumn("own", F.pmod(F.xxhash64("text"), F.col("blocks")))
+    other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))
+    # A given number of partitions: these rows are few, but the pairs are not.
+    parts = shuffle_partitions(df.sparkSession)
+    a = rows.select("tok", F.col("own").alias("i"), other.alias("j"), F.col("text").alias("title_a"),
+                    F.col("toks").alias("ta"), F.col("n").alias("na"), F.col("prefix").alias("pa"))
+    b = rows.select("tok", other.alias("i"), F.col("own").alias("j"), F.col("text").alias("title_b"),
+                    F.col("toks").alias("tb"), F.col("n").alias("nb"), F.col("prefix").alias("pb"))
+    cells = ["tok", "i", "j"]
+    # Size filter: the smaller set must exceed t times the larger one.  A pair
+    # that shares several prefix tokens is taken at the first one only.
+    cand = (a.repartition(parts, *cells).join(b.repartition(parts, *cells).hint("merge"), cells)
             .where((F.col("title_a") < F.col("title_b"))
-                   & (F.least("na", "nb") > F.greatest("na", "nb") * F.lit(t) - F.lit(1e-9)))
-            .select("title_a", "ta", "title_b", "tb").dropDuplicates(["title_a", "title_b"]))
+                   & (F.least("na", "nb") > F.greatest("na", "nb") * F.lit(t) - F.lit(1e-9))
+                   & (F.get(F.array_intersect("pa", "pb"), F.lit(0)) == F.col("tok"))))
     dist = _distance(F.col("ta"), F.col("tb"), metric)
     return cand.select("title_a", "title_b", dist.alias("distance")).where(F.col("distance") < F.lit(threshold))
 

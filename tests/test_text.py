@@ -89,6 +89,16 @@ def test_similar_pairs_equal_brute_force(spark, metric):
         assert got[key] == pytest.approx(d)
 
 
+@pytest.mark.parametrize("metric", ["overlap", "masi"])
+def test_texts_with_a_frequent_word_are_compared_in_several_tasks(spark, monkeypatch, metric):
+    monkeypatch.setattr(similarity, "TOKEN_BLOCK", 7)
+    titles = [f"Head w{k % 20}" for k in range(40)] + [f"w{k} Head" for k in range(20)] + ["Head"]
+    df = spark.createDataFrame([(t,) for t in titles], "title string")
+    rows = similarity.similar_pairs(df, "title", 0.6, metric).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((r.title_a, r.title_b) for r in rows) == sorted(_brute_pairs(titles, 0.6, metric))
+    assert len({r.task for r in rows}) > 1
+
+
 def test_star_clusters_overlap(spark):
     pairs = spark.createDataFrame([("a b c", "b c d"), ("b c d", "c d e")], "title_a string, title_b string")
     got = sorted(r.titles for r in similarity.star_clusters(pairs).collect())
