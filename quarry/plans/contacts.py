@@ -53,11 +53,15 @@ def contact_title_clusters(spark: SparkSession, base_dir: str, threshold: float
     contacts holding them, written to a folder."""
     contacts = _expanded(spark, base_dir)
     pairs = sim.similar_pairs(contacts, "job_title", threshold, metric)
-    clusters = sim.star_clusters(pairs)
-    members = clusters.select("titles", F.explode("titles").alias("job_title"))
-    holders = contacts.where(F.col("name").isNotNull()).select("job_title", "name").distinct()
-    named = (members.join(holders, "job_title", "left")
-             .groupBy("titles").agg(F.sort_array(F.collect_set("name")).alias("names")))
+    stars = output_dir(spark, "title_stars")
+    write_parquet(sim.star_clusters(pairs), stars)
+    clusters = spark.read.parquet(stars).withColumn("first", F.col("titles")[0])
+    holders = contacts.where(F.col("name").isNotNull()).groupBy("job_title").agg(F.collect_set("name").alias("held"))
+    # Each title starts one cluster at most, so it stands for the whole list of titles.
+    names = (clusters.select("first", F.explode("titles").alias("job_title")).join(holders.hint("merge"), "job_title")
+             .groupBy("first").agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list("held")))).alias("names")))
+    named = (clusters.join(names.hint("merge"), "first", "left")
+             .select("titles", F.coalesce("names", F.array().cast("array<string>")).alias("names")))
     path = out_dir or output_dir(spark, "contact_title_clusters")
     write_parquet(named, path)
     return spark.read.parquet(path)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators import bloom, similarity, text, topics
+from quarry.plans import contacts
 from quarry.plans import text as text_jobs
 
 
@@ -105,6 +106,24 @@ def test_star_clusters_overlap(spark):
     assert got == [["a b c", "b c d"], ["b c d", "c d e"]]
 
 
+def test_names_of_title_clusters_are_gathered_by_one_title(spark, tmp_path):
+    # Made-up contacts.
+    rows = [(1, "Bo", "a b"), (2, "Al", "a b c"), (3, None, "b a"), (4, "Bo", "a b c"), (5, None, "x y"), (6, None, "y x")]
+    spark.createDataFrame(rows, "contact_id bigint, name string, job_title string").write.parquet(f"{tmp_path}/contacts.parquet")
+    plans = []
+    write = contacts.write_parquet
+
+    def noted(df, path):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return write(df, path)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(contacts, "write_parquet", noted)
+        got = sorted((r.titles, r.names) for r in contacts.contact_title_clusters(spark, str(tmp_path)).collect())
+    assert got == [(["a b", "a b c", "b a"], ["Al", "Bo"]), (["a b c", "b a"], ["Al", "Bo"]), (["x y", "y x"], [])]
+    assert not any("Aggregate [titles#" in plan for plan in plans)
+
+
 def test_term_vectors_indices_are_dense(spark):
     stops = spark.createDataFrame([("the",)], "stop string")
     dictionary, vectors = text.term_vectors(_docs(spark, [(1, "The Café, café! x2 the"), (2, None)]), stops)
