@@ -38,13 +38,15 @@ def write_lines(df: DataFrame, path: str, line: str = "line", order: str | None
 
 
 def write_xml(df: DataFrame, path: str, root_tag: str = "transactions", row_tag: str = "transaction",
-              null_value: str | None = "null") -> str:
+              null_value: str | None = "null", rows_per_file: int = 50_000) -> str:
     """Rows as XML documents: a root element, one row element per row and one
     child element per field holding its escaped text (null written as
     ``null_value``; ``None`` leaves null fields out).  ``root_tag`` may carry
-    attributes (``root a="1"``).  Each task writes its own document, so large
-    tables are written in parallel."""
-    writer = df.write.mode("errorifexists").format("xml").option("rootTag", root_tag).option("rowTag", row_tag)
+    attributes (``root a="1"``).  Each task writes its own documents, so large
+    tables are written in parallel.  A document is read by one task and
+    therefore holds at most ``rows_per_file`` rows."""
+    writer = (df.write.mode("errorifexists").format("xml").option("rootTag", root_tag).option("rowTag", row_tag)
+              .option("maxRecordsPerFile", rows_per_file))
     if null_value is not None:
         writer = writer.option("nullValue", null_value)
     writer.save(path)

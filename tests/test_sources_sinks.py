@@ -174,3 +174,11 @@ def test_corpus_keeps_whole_text(spark):
     _write(f"{d}/8.txt", "")
     got = sorted(tuple(r) for r in read_corpus(spark, d).collect())
     assert got == [("7", "line one\n\n\tline two é"), ("8", "")]
+
+
+def test_xml_documents_hold_a_limited_number_of_rows(spark):
+    path = f"{_folder()}/xml"
+    write_xml(spark.range(120_000).coalesce(1).selectExpr("cast(id as string) id"), path, "rows", "row")
+    back = spark.read.format("xml").option("rowTag", "row").schema("id string").load(path)
+    assert back.distinct().count() == 120_000
+    assert len(back.inputFiles()) == 3
