@@ -91,7 +91,8 @@ def daily_visitors(lines: DataFrame, pairs_table: str, checkpoint: str,
         seen = read_batches(spark, pairs_table, f"day date, addr string, {BATCH} bigint", keep_batch=True)
         seen = seen.filter((F.col(BATCH) < batch_id) & F.col("day").isin(touched)).select("day", "addr")
         fresh = pairs.join(seen, ["day", "addr"], "left_anti")
-        fresh.write.mode("overwrite").partitionBy("day").parquet(f"{pairs_table}/{BATCH}={batch_id}")
+        # Days are brought together, or each task would write a file for every day.
+        fresh.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(f"{pairs_table}/{BATCH}={batch_id}")
         pairs.unpersist()
 
     return _run(days, handle, checkpoint, available_now)

@@ -54,6 +54,16 @@ def test_daily_visitors_count_late_and_repeated_lines(spark):
     assert got == {"2023-07-10": 3, "2023-07-14": 1, "2023-07-07": 1, "2023-07-30": 1}
 
 
+def test_visitor_pairs_of_a_day_are_written_together(spark):
+    out = tempfile.mkdtemp(prefix="quarry-stream-")
+    pairs, ck = os.path.join(out, "pairs"), os.path.join(out, "ck")
+    # Made-up lines: a hundred hosts on each of three days.
+    lines = [_line(k, f"h{k}", f"1{k % 3}") for k in range(300)]
+    _waves(spark, [lines], lambda src: jobs.daily_visitors(jobs.file_stream(spark, src, SCHEMA), pairs, ck))
+    assert {r.visitors for r in jobs.visitors_per_day(spark, pairs).collect()} == {100}
+    assert len(spark.read.parquet(pairs).inputFiles()) == 3
+
+
 def test_validation_stream_quarantines_rejects(spark):
     out = tempfile.mkdtemp(prefix="quarry-stream-")
     valid, quarantine, ck = (os.path.join(out, n) for n in ("v", "q", "ck"))
