@@ -106,7 +106,12 @@ def test_star_clusters_overlap(spark):
     assert got == [["a b c", "b c d"], ["b c d", "c d e"]]
 
 
-def test_names_of_title_clusters_are_gathered_by_one_title(spark, tmp_path):
+@pytest.mark.parametrize("job,expected", [
+    (contacts.contact_title_clusters,
+     [(["a b", "a b c", "b a"], ["Al", "Bo"]), (["a b c", "b a"], ["Al", "Bo"]), (["x y", "y x"], [])]),
+    (contacts.title_clusters_masi, [(["a b", "b a"], ["Bo"]), (["x y", "y x"], [])]),
+])
+def test_names_of_title_clusters_are_gathered_by_one_title(spark, tmp_path, job, expected):
     # Made-up contacts.
     rows = [(1, "Bo", "a b"), (2, "Al", "a b c"), (3, None, "b a"), (4, "Bo", "a b c"), (5, None, "x y"), (6, None, "y x")]
     spark.createDataFrame(rows, "contact_id bigint, name string, job_title string").write.parquet(f"{tmp_path}/contacts.parquet")
@@ -119,8 +124,8 @@ def test_names_of_title_clusters_are_gathered_by_one_title(spark, tmp_path):
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(contacts, "write_parquet", noted)
-        got = sorted((r.titles, r.names) for r in contacts.contact_title_clusters(spark, str(tmp_path)).collect())
-    assert got == [(["a b", "a b c", "b a"], ["Al", "Bo"]), (["a b c", "b a"], ["Al", "Bo"]), (["x y", "y x"], [])]
+        got = sorted((r.titles, r.names) for r in job(spark, str(tmp_path)).collect())
+    assert got == expected
     assert not any("Aggregate [titles#" in plan for plan in plans)
 
 
