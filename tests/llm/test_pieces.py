@@ -63,6 +63,12 @@ def test_words_outside_the_common_map_are_joined(spark, documents, monkeypatch):
         assert rows() == want
 
 
+def test_texts_are_encoded_without_a_shuffle(spark, documents):
+    coded = pieces.encode(documents(list(enumerate(TEXTS))), pieces.piece_table(spark, pieces.default_model()))
+    plan = coded._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Scan parquet" not in plan
+
+
 def test_empty_table(spark, documents):
     assert pieces.encoded_vocabulary(documents([]), pieces.piece_table(spark, pieces.default_model())).collect() == []
 
