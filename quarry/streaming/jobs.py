@@ -61,11 +61,10 @@ def ingest_logs(lines: DataFrame, table: str, quarantine: str, checkpoint: str,
     anchored = "^" + COMMON_LOG_PATTERN
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        # The lines are read twice from their source, which takes less than keeping them in memory.
         _write_batch(parse_common_log(batch), table, batch_id)
         bad = batch.filter(~F.coalesce(F.col("line").rlike(anchored), F.lit(False)))
         _write_batch(bad.select("line_id", "line"), quarantine, batch_id)
-        batch.unpersist()
 
     return _run(lines.select("line_id", "line"), handle, checkpoint, available_now)
 

@@ -37,6 +37,21 @@ def test_log_ingest_restart_has_no_loss_or_copies(spark):
     assert sorted(r.line_id for r in bad.collect()) == [2, 5]
 
 
+def test_log_ingest_keeps_no_lines_in_memory(spark, monkeypatch):
+    out = tempfile.mkdtemp(prefix="quarry-stream-")
+    table, quarantine, ck = (os.path.join(out, n) for n in ("t", "q", "ck"))
+    write, kept = jobs._write_batch, []
+
+    def watched(df, *args):
+        write(df, *args)
+        kept.append("InMemoryRelation" in df._jdf.queryExecution().withCachedData().toString())
+
+    monkeypatch.setattr(jobs, "_write_batch", watched)
+    _waves(spark, [[_line(1, "a", "01"), (2, "junk")]],
+           lambda src: jobs.ingest_logs(jobs.file_stream(spark, src, SCHEMA), table, quarantine, ck))
+    assert kept == [False, False]
+
+
 def test_daily_visitors_count_late_and_repeated_lines(spark):
     out = tempfile.mkdtemp(prefix="quarry-stream-")
     pairs, ck = os.path.join(out, "pairs"), os.path.join(out, "ck")
